@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retail_warehouse.operators import arrivals as AR
+from retail_warehouse.operators import billing as BL
+from retail_warehouse.operators import clients as CL
+from retail_warehouse.operators import exports as EX
 from retail_warehouse.operators import reports as R
+from retail_warehouse.operators import sales as SA
+from retail_warehouse.operators import stock as ST
 from retail_warehouse.operators import warehouse as W
 from retail_warehouse.plans import build as B
-from retail_warehouse.session import new_run_dir
+from retail_warehouse.session import new_run_dir, shared_work_dir
+from retail_warehouse.sources import catalog as CAT
 from retail_warehouse.sources import documents as D
 from retail_warehouse.sources import landing as L
 
@@ -152,3 +159,251 @@ def currency_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, tables_dir)
     return R.vendor_address_history(wh.receipts, wh.invoices)
+
+
+# ---------------------------------------------------------------- shop side: documents
+
+
+def _baskets(spark, tables_dir):
+    return table(spark, tables_dir, "baskets"), table(spark, tables_dir, "basket_lines"), table(spark, tables_dir, "shops")
+
+
+def number_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.number_documents(table(spark, tables_dir, "baskets"))
+
+
+def label_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.label_items(table(spark, tables_dir, "basket_lines"))
+
+
+def format_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.format_addresses(table(spark, tables_dir, "shops"), table(spark, tables_dir, "baskets"))
+
+
+def price_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return BL.price_receipt_lines(b, lines).select(
+        "basket_id", "line_no", "item_barcode", "item_quantity", "price_ind", "total_value", "item_vat", "currency"
+    )
+
+
+def price_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return BL.price_invoice_lines(b, lines).select(
+        "basket_id", "line_no", "item_barcode", "item_meta_quantity", "item_quantity", "price_ind_net",
+        "value_net", "price_ind_gross", "value_gross", "item_vat", "currency",
+    )
+
+
+def assemble_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.assemble_receipts(*_baskets(spark, tables_dir))
+
+
+def assemble_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.assemble_invoices(*_baskets(spark, tables_dir))
+
+
+def name_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.name_export_files(table(spark, tables_dir, "baskets"))
+
+
+def sanitize_edifact_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.sanitize_edifact_fields(table(spark, tables_dir, "baskets"), table(spark, tables_dir, "shops"))
+
+
+def export_receipts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.export_receipts_json(*_baskets(spark, tables_dir))
+
+
+def export_receipts_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.export_receipts_xml(*_baskets(spark, tables_dir))
+
+
+def export_invoices_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.export_invoices_xml(*_baskets(spark, tables_dir))
+
+
+def export_invoices_edifact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.export_invoices_edifact(*_baskets(spark, tables_dir))
+
+
+def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All files of all baskets, written into one folder per shop."""
+    files = EX.export_documents(*_baskets(spark, tables_dir))
+    out = new_run_dir(spark, "documents")
+    files.write.partitionBy("shop_code").parquet(out)
+    return spark.read.parquet(out).select("basket_id", "format", "file_name", "content")
+
+
+# ---------------------------------------------------------------- shop side: stock and catalog
+
+
+def _catalog(spark, tables_dir):
+    return CAT.read_catalog_csv(table(spark, tables_dir, "shoe_catalog"))
+
+
+def read_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog(spark, tables_dir)
+
+
+def low_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.low_stock(table(spark, tables_dir, "stock_levels"))
+
+
+def restock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.restock(table(spark, tables_dir, "stock_levels"))
+
+
+def sellable_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.sellable_stock(table(spark, tables_dir, "stock_levels"), _catalog(spark, tables_dir))
+
+
+def expand_size_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.expand_size_grid(_catalog(spark, tables_dir))
+
+
+def apply_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return ST.apply_sales(table(spark, tables_dir, "stock_levels"), b, lines)
+
+
+def restock_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sales batch and restock; writes the new stock snapshot."""
+    b, lines, _ = _baskets(spark, tables_dir)
+    cycle = ST.restock_cycle(table(spark, tables_dir, "stock_levels"), b, lines)
+    out = new_run_dir(spark, "stock")
+    cycle.write.parquet(out)
+    return spark.read.parquet(out).select("shop_code", "product_id", "old_quantity", "sold", "new_quantity")
+
+
+def sample_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.sample_products(sellable_stock(spark, tables_dir))
+
+
+def stock_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stock_valuation(sellable_stock(spark, tables_dir))
+
+
+def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return ST.stock_cover_days(table(spark, tables_dir, "stock_levels"), b, lines)
+
+
+def replay_stock_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return ST.replay_stock_history(table(spark, tables_dir, "stock_levels"), b, lines)
+
+
+def export_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed catalog as one CSV file and read its records back as text."""
+    out = new_run_dir(spark, "catalog-csv")
+    CAT.export_catalog_csv(_catalog(spark, tables_dir), out)
+    return CAT.load_catalog_file(spark, out)
+
+
+def seed_if_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed a new catalog table (missing at first) from the catalog file rows."""
+    target = new_run_dir(spark, "catalog-table")
+    return CAT.seed_if_empty(spark, target, _catalog(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- landing folder reports
+
+# Defaults of the landing reports' parameters.
+DEFAULT_CUTOFF = "2025-06-01 00:00:00"
+DEFAULT_RUN_TIME = "2025-06-01 00:30:00"
+DEFAULT_BACKFILL = ("2025-01-01 00:00:00", "2025-12-31 23:00:00")
+
+
+def files_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.files_since(_landing(spark, tables_dir), DEFAULT_CUTOFF)
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.late_file_report(_landing(spark, tables_dir))
+
+
+def duplicate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.duplicate_landing_files(_landing(spark, tables_dir))
+
+
+def hourly_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.hourly_file_arrivals(_landing(spark, tables_dir))
+
+
+def landing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.landing_summary(_landing(spark, tables_dir))
+
+
+def pull_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.pull_cutoffs(table(spark, tables_dir, "shops"), DEFAULT_RUN_TIME)
+
+
+def backfill_missed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run hour's selection written as its own partition; returns per-hour totals."""
+    first, last = DEFAULT_BACKFILL
+    selection = AR.backfill_selection(_landing(spark, tables_dir), table(spark, tables_dir, "shops"), first, last)
+    out = new_run_dir(spark, "backfill")
+    selection.write.partitionBy("run_hour").parquet(out)
+    written = spark.read.parquet(out)
+    return AR.backfill_missed_hours(written.withColumn("run_hour", written["run_hour"].cast("timestamp_ntz")))
+
+
+# ---------------------------------------------------------------- sales analytics
+
+
+def brand_share_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return SA.brand_share_per_shop(b, lines)
+
+
+def cross_shop_item_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return SA.cross_shop_item_overlap(b, lines)
+
+
+def size_demand_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SA.size_demand_by_model(table(spark, tables_dir, "basket_lines"))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return SA.basket_size_distribution(b, lines)
+
+
+def approx_basket_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return SA.approx_basket_value_quantiles(b, lines)
+
+
+def approx_item_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SA.approx_item_frequency(table(spark, tables_dir, "basket_lines"))
+
+
+def revenue_trend_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return SA.revenue_trend_per_shop(b, lines)
+
+
+def forecast_item_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, lines, _ = _baskets(spark, tables_dir)
+    return SA.forecast_item_demand(b, lines, table(spark, tables_dir, "stock_levels"))
+
+
+# ---------------------------------------------------------------- customers and buyers
+
+
+def merge_client_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.merge_client_accounts(table(spark, tables_dir, "client_accounts"))
+
+
+def client_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.client_segments(table(spark, tables_dir, "client_accounts"))
+
+
+def link_buyer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyer groups; the buyer dimension is written once, rounds are checkpointed."""
+    out = new_run_dir(spark, "buyers")
+    _warehouse(spark, tables_dir).table("dim_buyer").write.parquet(out)
+    shared_work_dir(spark)
+    return CL.link_buyer_identities(spark.read.parquet(out), checkpoint=lambda df: df.checkpoint())

@@ -180,7 +180,7 @@ def document_total_mismatches(chosen_receipts: DataFrame, chosen_invoices: DataF
     def line_sum(items, field):
         amounts = F.transform(items, lambda it: it.getField(field))
         has_null = F.exists(amounts, lambda a: a.isNull())
-        total = F.aggregate(amounts, F.lit(0).cast("decimal(28,2)"), lambda acc, a: acc + a)
+        total = F.aggregate(amounts, F.lit(0).cast("decimal(28,2)"), lambda acc, a: (acc + a).cast("decimal(28,2)"))
         return F.when(~has_null, total.cast(C.MONEY))
 
     def check(df, doc_type, name, header, field):
