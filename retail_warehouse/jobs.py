@@ -8,18 +8,25 @@ tables put them in a fresh folder under the session's shared work folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_warehouse.operators import arrivals as AR
 from retail_warehouse.operators import billing as BL
+from retail_warehouse.operators import checks as CH
 from retail_warehouse.operators import clients as CL
 from retail_warehouse.operators import exports as EX
+from retail_warehouse.operators import quality as Q
 from retail_warehouse.operators import reports as R
 from retail_warehouse.operators import sales as SA
 from retail_warehouse.operators import stock as ST
 from retail_warehouse.operators import warehouse as W
 from retail_warehouse.plans import build as B
+from retail_warehouse.plans import load as LD
 from retail_warehouse.session import new_run_dir, shared_work_dir
+from retail_warehouse.sources import archives as AZ
 from retail_warehouse.sources import catalog as CAT
 from retail_warehouse.sources import documents as D
 from retail_warehouse.sources import landing as L
@@ -407,3 +414,150 @@ def link_buyer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     _warehouse(spark, tables_dir).table("dim_buyer").write.parquet(out)
     shared_work_dir(spark)
     return CL.link_buyer_identities(spark.read.parquet(out), checkpoint=lambda df: df.checkpoint())
+
+
+# ---------------------------------------------------------------- document quality
+
+
+def coerce_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.coerce_numbers(D.parse_landing_files(_landing(spark, tables_dir)))
+
+
+def parse_document_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.parse_document_dates(D.parse_landing_files(_landing(spark, tables_dir)))
+
+
+def normalize_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.normalize_currencies(D.parse_landing_files(_landing(spark, tables_dir)))
+
+
+def edifact_segment_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.edifact_segment_count_check(D.parse_landing_with_text(_landing(spark, tables_dir)))
+
+
+def format_copy_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = D.parse_landing_files(_landing(spark, tables_dir))
+    return Q.format_copy_conflicts(W.receipt_documents(parsed), W.invoice_documents(parsed))
+
+
+# ---------------------------------------------------------------- constraint checks
+
+SHOP_TABLES = ("shops", "shoe_catalog", "stock_levels", "client_accounts", "baskets", "basket_lines",
+               "landing_files", "shop_archives")
+
+
+def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shop = {n: table(spark, tables_dir, n) for n in SHOP_TABLES}
+    return CH.check_keys(shop, _warehouse(spark, tables_dir).tables())
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shop = {n: table(spark, tables_dir, n) for n in SHOP_TABLES}
+    return CH.check_foreign_keys(_warehouse(spark, tables_dir).tables(), shop)
+
+
+# ---------------------------------------------------------------- archives
+
+
+def unpack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of readable pulled archives; unreadable ones are listed apart."""
+    out = new_run_dir(spark, "unpacked")
+    expanded = AZ.expand_archives(table(spark, tables_dir, "shop_archives"))
+    expanded.write.parquet(out)
+    written = spark.read.parquet(out)
+    AZ.unreadable_archives(written).write.parquet(f"{out}-unreadable")
+    return AZ.unpack_archives(written)
+
+
+def archive_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack pulled archives, build the warehouse from their distinct files,
+    write it, and return one outcome row per pull."""
+    archives = table(spark, tables_dir, "shop_archives")
+    run = new_run_dir(spark, "archive-run")
+    AZ.expand_archives(archives).write.parquet(f"{run}/expanded")
+    expanded = spark.read.parquet(f"{run}/expanded")
+    outcomes = AZ.archive_outcomes(archives, expanded)
+    outcomes.write.parquet(f"{run}/pulls")
+    landing = AZ.members_as_landing(AZ.unpack_archives(expanded), archives)
+    B.build_warehouse(landing, f"{run}/warehouse")
+    return spark.read.parquet(f"{run}/pulls")
+
+
+def pack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = EX.export_documents(*_baskets(spark, tables_dir))
+    grouped = files.select(
+        "shop_code",
+        F.when(F.col("doc_kind") == "receipt", F.lit("receipts")).otherwise(F.lit("invoices")).alias("doc_type"),
+        F.date_trunc("hour", "sold_at").cast("timestamp_ntz").alias("hour"),
+        "file_name",
+        F.encode("content", "UTF-8").alias("content"),
+    )
+    return AZ.pack_archives(grouped)
+
+
+def issue_sale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both files of every basket (one folder per shop) and the updated stock."""
+    b, lines, shops = _baskets(spark, tables_dir)
+    run = new_run_dir(spark, "issue")
+    files = EX.export_documents(b, lines, shops).select(
+        "basket_id", "format", "file_name", F.encode("content", "UTF-8").alias("content"), "shop_code"
+    )
+    files.write.partitionBy("shop_code").parquet(f"{run}/files")
+    ST.restock_cycle(table(spark, tables_dir, "stock_levels"), b, lines).write.parquet(f"{run}/stock")
+    return spark.read.parquet(f"{run}/files").select("basket_id", "format", "file_name", "content")
+
+
+# ---------------------------------------------------------------- loads
+
+# Split time of the two-run load examples.
+DEFAULT_SPLIT = "2025-07-01 00:00:00"
+
+
+def _split_warehouses(spark, tables_dir):
+    landing = _landing(spark, tables_dir)
+    early = landing.where(F.col("modified_at") < F.lit(DEFAULT_SPLIT).cast("timestamp_ntz"))
+    late = landing.where(~(F.col("modified_at") < F.lit(DEFAULT_SPLIT).cast("timestamp_ntz")))
+    return W.Warehouse(early), W.Warehouse(landing), W.Warehouse(late)
+
+
+def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run 1 loads dimensions of early files into an empty store, run 2 of all
+    files; returns the ids run 2 appended."""
+    early, full, _ = _split_warehouses(spark, tables_dir)
+    store = new_run_dir(spark, "store")
+    work = shared_work_dir(spark)
+    LD.load_tables(spark, early.tables(), store, work, LD.DIMENSIONS)
+    appended = LD.load_tables(spark, full.tables(), store, work, LD.DIMENSIONS)
+    ids = {"dim_item": "item_id", "dim_vendor": "vendor_id", "dim_buyer": "buyer_id"}
+    return reduce(DataFrame.unionByName, [
+        appended[n].select(F.lit(n).alias("table_name"), F.col(c).alias("id")) for n, c in ids.items()
+    ])
+
+
+def load_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two loads as in ``load_dimensions`` for all tables; returns the fact
+    keys run 2 appended."""
+    early, full, _ = _split_warehouses(spark, tables_dir)
+    store = new_run_dir(spark, "store")
+    work = shared_work_dir(spark)
+    LD.load_tables(spark, early.tables(), store, work)
+    appended = LD.load_tables(spark, full.tables(), store, work)
+    doc = {"fact_receipt": "receipt_id", "fact_invoice": "invoice_id",
+           "fact_receipt_item": "receipt_id", "fact_invoice_item": "invoice_id"}
+    return reduce(DataFrame.unionByName, [
+        appended[n].select(
+            F.lit(n).alias("table_name"), "vendor_id", F.col(c).alias("document_id"),
+            (F.col("line_no") if n.endswith("_item") else F.lit(None)).cast("int").alias("line_no"),
+        )
+        for n, c in doc.items()
+    ])
+
+
+def merge_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot from early files, merged with the rest; returns the new dim_vendor."""
+    early, _, late = _split_warehouses(spark, tables_dir)
+    run = new_run_dir(spark, "snapshots")
+    LD.write_snapshot(LD.dimension_snapshot(early), f"{run}/v1")
+    merged = LD.merge_snapshots(LD.read_snapshot(spark, f"{run}/v1"), LD.dimension_snapshot(late))
+    LD.write_snapshot(merged, f"{run}/v2")
+    return LD.dimensions_from_snapshot(LD.read_snapshot(spark, f"{run}/v2"))["dim_vendor"]

@@ -98,26 +98,71 @@ def dim_item(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFram
     labels = labels_of(chosen_receipts).unionByName(labels_of(chosen_invoices)).where(
         F.col("item_barcode").isNotNull()
     )
-    return labels.groupBy("item_barcode").agg(F.min("label").alias("item_name_brand_size")).select(
-        C.key64("item_barcode").alias("item_id"), "item_name_brand_size", "item_barcode"
+    return dim_item_from_state(labels.groupBy("item_barcode").agg(F.min("label").alias("item_name_brand_size")))
+
+
+def dim_item_from_state(state: DataFrame) -> DataFrame:
+    """Item rows from (item_barcode, item_name_brand_size); labels merge by min."""
+    return state.select(C.key64("item_barcode").alias("item_id"), "item_name_brand_size", "item_barcode")
+
+
+def merge_item_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    cols = ["item_barcode", "item_name_brand_size"]
+    return old.select(*cols).unionByName(new.select(*cols)).groupBy("item_barcode").agg(
+        F.min("item_name_brand_size").alias("item_name_brand_size")
     )
 
 
-def _latest_dimension(rows: DataFrame, key: tuple[str, str], id_name: str, values: list[str]) -> DataFrame:
+def _preference() -> Column:
+    """Order among copies of one document: best format, earliest, smallest id."""
+    return F.struct(
+        (-_format_rank(F.col("format"))).alias("rank"),
+        (-F.unix_micros(F.col("modified_at").cast("timestamp"))).alias("arrival"),
+        (-F.col("file_id")).alias("file"),
+    )
+
+
+def dimension_state(rows: DataFrame, key: tuple[str, str], values: list[str]) -> DataFrame:
+    """Per natural key, each value column as the struct that orders it.
+
+    A column's state is the max of (has time, document time, document id,
+    copy preference, value) over rows where it is not null. The max is
+    associative, so states of separate batches merge into the state of all
+    of them (``merge_dimension_states``), and the value read from it is the
+    latest non-null one.
+    """
     a, b = key
     rows = rows.where(F.col(a).isNotNull() | F.col(b).isNotNull())
-    aggs = [C.latest_non_null(v, "doc_ts", "doc_id").alias(v) for v in values]
-    return rows.groupBy(*key).agg(*aggs).select(C.key64(a, b).alias(id_name), *key, *values)
+    t = F.col("doc_ts")
+    order = [t.isNotNull().alias("has_time"), t.alias("time"), F.col("doc_id").alias("tiebreak"),
+             _preference().alias("pref")]
+    aggs = [F.max(F.when(F.col(v).isNotNull(), F.struct(*order, F.col(v).alias("value")))).alias(v) for v in values]
+    return rows.groupBy(*key).agg(*aggs)
+
+
+def merge_dimension_states(old: DataFrame, new: DataFrame, key: tuple[str, str], values: list[str]) -> DataFrame:
+    return old.unionByName(new).groupBy(*key).agg(*[F.max(v).alias(v) for v in values])
+
+
+def dimension_from_state(state: DataFrame, key: tuple[str, str], id_name: str, values: list[str]) -> DataFrame:
+    a, b = key
+    return state.select(C.key64(a, b).alias(id_name), *key, *[F.col(v).getField("value").alias(v) for v in values])
+
+
+VENDOR_KEY = ("vendor_vat", "vendor_name")
+VENDOR_VALUES = ["vendor_eori", "vendor_regon", "vendor_address"]
+BUYER_KEY = ("buyer_vat", "buyer_name")
+BUYER_VALUES = ["buyer_eori", "buyer_regon", "buyer_address"]
 
 
 def vendor_rows(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
-    cols = ["vendor_vat", "vendor_name", "vendor_eori", "vendor_regon", "vendor_address", "doc_ts", "doc_id"]
+    meta = ["doc_ts", "doc_id", "format", "modified_at", "file_id"]
     return chosen_receipts.select(
         "vendor_vat", "vendor_name",
         F.lit(None).cast("string").alias("vendor_eori"),
         F.lit(None).cast("string").alias("vendor_regon"),
-        "vendor_address", "doc_ts", "doc_id",
-    ).unionByName(chosen_invoices.select(*cols))
+        "vendor_address", *meta,
+    ).unionByName(chosen_invoices.select(*VENDOR_KEY, *VENDOR_VALUES, *meta))
 
 
 def buyer_rows(chosen_invoices: DataFrame) -> DataFrame:
@@ -127,28 +172,36 @@ def buyer_rows(chosen_invoices: DataFrame) -> DataFrame:
         F.col("buyer.buyer_eori").alias("buyer_eori"),
         F.col("buyer.buyer_regon").alias("buyer_regon"),
         F.col("buyer.address").alias("buyer_address"),
-        "doc_ts", "doc_id",
+        "doc_ts", "doc_id", "format", "modified_at", "file_id",
     )
 
 
+def vendor_state(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
+    return dimension_state(vendor_rows(chosen_receipts, chosen_invoices), VENDOR_KEY, VENDOR_VALUES)
+
+
+def buyer_state(chosen_invoices: DataFrame) -> DataFrame:
+    return dimension_state(buyer_rows(chosen_invoices), BUYER_KEY, BUYER_VALUES)
+
+
+def dim_vendor_from_state(state: DataFrame) -> DataFrame:
+    d = dimension_from_state(state, VENDOR_KEY, "vendor_id", VENDOR_VALUES)
+    return d.select("vendor_id", "vendor_name", "vendor_vat", "vendor_eori", "vendor_regon", "vendor_address")
+
+
+def dim_buyer_from_state(state: DataFrame) -> DataFrame:
+    d = dimension_from_state(state, BUYER_KEY, "buyer_id", BUYER_VALUES)
+    return d.select("buyer_id", "buyer_name", "buyer_vat", "buyer_eori", "buyer_regon", "buyer_address")
+
+
 def dim_vendor(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
     """One row per (vendor_vat, vendor_name) with its newest address and tax ids."""
-    d = _latest_dimension(
-        vendor_rows(chosen_receipts, chosen_invoices),
-        ("vendor_vat", "vendor_name"), "vendor_id",
-        ["vendor_eori", "vendor_regon", "vendor_address"],
-    )
-    return d.select("vendor_id", "vendor_name", "vendor_vat", "vendor_eori", "vendor_regon", "vendor_address")
+    return dim_vendor_from_state(vendor_state(chosen_receipts, chosen_invoices))
 
 
 def dim_buyer(chosen_invoices: DataFrame) -> DataFrame:
     """One row per (buyer_vat, buyer_name) with its newest address and tax ids."""
-    d = _latest_dimension(
-        buyer_rows(chosen_invoices),
-        ("buyer_vat", "buyer_name"), "buyer_id",
-        ["buyer_eori", "buyer_regon", "buyer_address"],
-    )
-    return d.select("buyer_id", "buyer_name", "buyer_vat", "buyer_eori", "buyer_regon", "buyer_address")
+    return dim_buyer_from_state(buyer_state(chosen_invoices))
 
 
 # ---------------------------------------------------------------- facts
