@@ -117,7 +117,8 @@ def _preference() -> Column:
     """Order among copies of one document: best format, earliest, smallest id."""
     return F.struct(
         (-_format_rank(F.col("format"))).alias("rank"),
-        (-F.unix_micros(F.col("modified_at").cast("timestamp"))).alias("arrival"),
+        (-F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            F.col("modified_at"))).alias("arrival"),
         (-F.col("file_id")).alias("file"),
     )
 
