@@ -224,3 +224,47 @@ def assemble_invoices(baskets: DataFrame, basket_lines: DataFrame, shops: DataFr
 def _struct_ddl(df: DataFrame, names: list[str]) -> str:
     types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
     return ",".join(f"{n}:{types[n]}" for n in names)
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the pricing
+# and numbering rules, used to test them.
+NUMBER_DOCUMENTS_SQL = """
+SELECT basket_id, shop_code, doc_kind, doc_no,
+       CASE doc_kind WHEN 'receipt' THEN 'GR-' WHEN 'invoice' THEN 'INV-' END
+         || strftime(sold_at, '%Y-%m-%d;%H:%M:%S') || '-' || CAST(doc_no AS VARCHAR) AS document_id
+FROM (SELECT *, row_number() OVER (PARTITION BY shop_code, doc_kind ORDER BY sold_at, basket_id) AS doc_no
+      FROM baskets)"""
+
+LABEL_ITEMS_SQL = """
+SELECT basket_id, line_no,
+       concat_ws('|', item_name, item_brand, CAST(item_size AS VARCHAR)) AS receipt_label,
+       concat_ws(';', item_name, item_brand, CAST(item_size AS VARCHAR)) AS invoice_label
+FROM (SELECT DISTINCT * FROM basket_lines)"""
+
+FORMAT_ADDRESSES_SQL = r"""
+SELECT 'shop' AS kind, shop_code AS owner,
+       nullif(concat_ws(' ', street, num_of_addr, city, country), '') AS address
+FROM shops
+UNION ALL
+SELECT 'buyer', CAST(basket_id AS VARCHAR),
+       nullif(concat_ws(', ', regexp_replace(buyer.address, '\r?\n', ', ', 'g'), buyer.country), '')
+FROM baskets WHERE buyer IS NOT NULL"""
+
+PRICE_RECEIPT_LINES_SQL = """
+SELECT l.basket_id, l.line_no, l.item_barcode, l.quantity AS item_quantity,
+       CAST(l.price_ind AS DECIMAL(18,2)) AS price_ind,
+       CAST(CAST(l.price_ind AS DECIMAL(18,2)) * l.quantity AS DECIMAL(18,2)) AS total_value,
+       CAST(0.23 AS DECIMAL(5,4)) AS item_vat, l.currency
+FROM (SELECT DISTINCT * FROM basket_lines) l
+WHERE l.basket_id IN (SELECT basket_id FROM baskets WHERE doc_kind = 'receipt')"""
+
+PRICE_INVOICE_LINES_SQL = """
+SELECT basket_id, line_no, item_barcode, 'Szt.' AS item_meta_quantity, quantity AS item_quantity,
+       net AS price_ind_net, CAST(net * quantity AS DECIMAL(18,2)) AS value_net,
+       gross AS price_ind_gross, CAST(gross * quantity AS DECIMAL(18,2)) AS value_gross,
+       '23%' AS item_vat, currency
+FROM (
+  SELECT *, CAST(price_ind AS DECIMAL(18,2)) AS gross,
+         CAST(round(CAST(price_ind AS DECIMAL(18,2)) * CAST(0.77 AS DECIMAL(3,2)), 2) AS DECIMAL(18,2)) AS net
+  FROM (SELECT DISTINCT * FROM basket_lines)
+  WHERE basket_id IN (SELECT basket_id FROM baskets WHERE doc_kind = 'invoice'))"""

@@ -110,3 +110,15 @@ def link_buyer_identities(dim_buyer: DataFrame, checkpoint=None, max_rounds: int
     return labels.join(sizes, "label").select(
         "buyer_id", F.col("label").alias("group_id"), "group_size"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the client
+# merge, used to test it.
+MERGE_CLIENT_ACCOUNTS_SQL = r"""
+SELECT lower(regexp_replace(client_email, '^\s+|\s+$', '', 'g')) AS email,
+       count(*) AS accounts, list_sort(list_distinct(list(shop_code))) AS shops,
+       min(client_acc_created_at) AS first_created,
+       arg_min(client_id, (client_acc_created_at IS NULL, client_acc_created_at, client_id)) AS client_id,
+       arg_min(client_first_name, (client_acc_created_at IS NULL, client_acc_created_at, client_id)) AS client_first_name,
+       arg_min(client_last_name, (client_acc_created_at IS NULL, client_acc_created_at, client_id)) AS client_last_name
+FROM client_accounts GROUP BY 1"""

@@ -369,3 +369,29 @@ def export_documents(
             "shop_code", "doc_kind", "sold_at",
         )
     return reduce(DataFrame.unionByName, frames).join(meta, "basket_id", "inner")
+
+
+# Reference SQL (DuckDB, tables as views under their names) of file naming
+# and EDIFACT text sanitizing, used to test them.
+NAME_EXPORT_FILES_SQL = """
+SELECT basket_id, format,
+       doc_kind || '_' || strftime(sold_at, '%Y_%m_%d__%H_%M_%S') || '_' || CAST(basket_id AS VARCHAR) || '.' ||
+       CASE format WHEN 'json' THEN 'json' WHEN 'xml' THEN 'xml' ELSE 'edi' END AS file_name
+FROM (SELECT *, unnest(CASE doc_kind WHEN 'receipt' THEN ['json', 'xml'] WHEN 'invoice' THEN ['xml', 'edifact']
+                       ELSE [] END) AS format FROM baskets)"""
+
+SANITIZE_EDIFACT_FIELDS_SQL = r"""
+WITH numbered AS (
+  SELECT basket_id, 'INV-' || strftime(sold_at, '%Y-%m-%d;%H:%M:%S') || '-' ||
+         CAST(row_number() OVER (PARTITION BY shop_code, doc_kind ORDER BY sold_at, basket_id) AS VARCHAR) AS document_id
+  FROM baskets WHERE doc_kind = 'invoice')
+SELECT b.basket_id,
+       translate(coalesce(n.document_id, ''), '''+:', '???') AS document_id,
+       translate(coalesce(s.vendor_name, ''), '''+:', '???') AS vendor_name,
+       translate(coalesce(nullif(concat_ws(' ', s.street, s.num_of_addr, s.city, s.country), ''), ''), '''+:', '???')
+         AS vendor_address,
+       translate(coalesce(b.buyer.buyer_name, ''), '''+:', '???') AS buyer_name,
+       translate(coalesce(nullif(concat_ws(', ', regexp_replace(b.buyer.address, '\r?\n', ', ', 'g'), b.buyer.country), ''), ''),
+                 '''+:', '???') AS buyer_address,
+       translate(coalesce(b.addit_notes, ''), '''+:', '???') AS addit_notes
+FROM baskets b JOIN numbered n USING (basket_id) LEFT JOIN shops s ON s.shop_code = b.shop_code"""

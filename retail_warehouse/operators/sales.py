@@ -182,3 +182,56 @@ def forecast_item_demand(
         "product_quantity",
         F.when(F.col("weekly_units") > 0, F.col("product_quantity") / F.col("weekly_units")).alias("weeks_of_cover"),
     ).withColumn("week_start", F.date_add(F.lit(last_week), F.col("weeks_ahead") * 7))
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the sales
+# reports, used to test them.
+BRAND_SHARE_PER_SHOP_SQL = """
+WITH per_brand AS (
+  SELECT b.shop_code, l.item_brand, sum(l.quantity) AS units,
+         CAST(coalesce(sum(l.quantity * CAST(l.price_ind AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS revenue
+  FROM (SELECT DISTINCT * FROM basket_lines) l JOIN baskets b USING (basket_id)
+  GROUP BY 1, 2)
+SELECT shop_code, item_brand, units, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY shop_code) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY shop_code) AS DOUBLE) END AS share
+FROM per_brand"""
+
+CROSS_SHOP_ITEM_OVERLAP_SQL = """
+SELECT l.item_barcode, count(DISTINCT b.shop_code) AS shops, sum(l.quantity) AS units,
+       count(DISTINCT l.basket_id) AS baskets
+FROM (SELECT DISTINCT * FROM basket_lines) l JOIN baskets b USING (basket_id)
+GROUP BY 1 HAVING count(DISTINCT b.shop_code) >= 2"""
+
+SIZE_DEMAND_BY_MODEL_SQL = """
+WITH per_size AS (
+  SELECT item_brand, item_name, item_size, sum(quantity) AS units
+  FROM (SELECT DISTINCT * FROM basket_lines) GROUP BY 1, 2, 3)
+SELECT item_brand, item_name, item_size, units,
+       CASE WHEN sum(units) OVER (PARTITION BY item_brand, item_name) <> 0
+            THEN units / sum(units) OVER (PARTITION BY item_brand, item_name) END AS share
+FROM per_size"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT b.doc_kind, CAST(coalesce(c.lines, 0) AS INTEGER) AS lines, count(*) AS baskets
+FROM baskets b LEFT JOIN (SELECT basket_id, count(DISTINCT line_no) AS lines
+                          FROM basket_lines GROUP BY 1) c USING (basket_id)
+GROUP BY 1, 2"""
+
+REVENUE_TREND_PER_SHOP_SQL = """
+WITH span AS (
+  SELECT shop_code, min(CAST(sold_at AS DATE)) AS d0, max(CAST(sold_at AS DATE)) AS d1 FROM baskets GROUP BY 1),
+daily AS (
+  SELECT b.shop_code, CAST(b.sold_at AS DATE) AS day,
+         sum(l.quantity * CAST(l.price_ind AS DECIMAL(18,2))) AS y
+  FROM (SELECT DISTINCT * FROM basket_lines) l JOIN baskets b USING (basket_id) GROUP BY 1, 2),
+grid AS (
+  SELECT s.shop_code, CAST(g.day AS DATE) AS day
+  FROM span s, LATERAL unnest(generate_series(CAST(s.d0 AS TIMESTAMP), CAST(s.d1 AS TIMESTAMP), INTERVAL 1 DAY)) AS g(day)),
+pts AS (
+  SELECT g.shop_code, date_diff('day', DATE '2025-01-01', g.day) AS d, CAST(coalesce(d.y, 0) AS DOUBLE) AS y
+  FROM grid g LEFT JOIN daily d ON d.shop_code = g.shop_code AND d.day = g.day)
+SELECT shop_code, CAST(count(*) AS INTEGER) AS days,
+       CASE WHEN count(*) > 1 THEN regr_slope(y, d) END AS slope,
+       CASE WHEN count(*) > 1 THEN regr_intercept(y, d) ELSE max(y) END AS intercept
+FROM pts GROUP BY 1"""

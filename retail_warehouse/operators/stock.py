@@ -223,3 +223,77 @@ def replay_stock_history(
         F.when(q0.isNotNull(), final["restocks"]).otherwise(F.lit(0)).cast("int").alias("restocks"),
         F.when(q0.isNotNull(), F.when(final["minq"] == big, q0).otherwise(final["minq"])).cast("int").alias("min_quantity"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the stock
+# operations, used to test them.
+TYPED_CATALOG_CTE = r"""
+catalog AS (
+  SELECT nullif(shoe_id, '') AS shoe_id, nullif(shoe_brand, '') AS shoe_brand,
+         nullif(shoe_model_name, '') AS shoe_model_name, nullif(shoe_category, '') AS shoe_category,
+         CASE WHEN regexp_full_match(replace(trim(shoe_price), ',', '.'), '[+-]?[0-9]+(\.[0-9]{1,2})?')
+              THEN CAST(replace(trim(shoe_price), ',', '.') AS DECIMAL(10,2)) END AS shoe_price,
+         nullif(currency, '') AS currency
+  FROM (SELECT DISTINCT * FROM shoe_catalog)
+),
+sold AS (
+  SELECT b.shop_code, l.item_barcode, sum(l.quantity) AS sold
+  FROM (SELECT DISTINCT * FROM basket_lines) l JOIN baskets b USING (basket_id)
+  GROUP BY 1, 2
+)"""
+
+READ_CATALOG_CSV_SQL = "WITH" + TYPED_CATALOG_CTE + " SELECT * FROM catalog"
+
+LOW_STOCK_SQL = "SELECT * FROM stock_levels WHERE product_quantity < 4"
+
+RESTOCK_SQL = """
+SELECT product_id, shoe_id, shoe_size,
+       CASE WHEN product_quantity < 4 THEN product_quantity + 15 ELSE product_quantity END AS product_quantity,
+       shop_code
+FROM stock_levels"""
+
+SELLABLE_STOCK_SQL = "WITH" + TYPED_CATALOG_CTE + """
+SELECT s.shop_code, s.product_id, s.shoe_id, s.shoe_size, s.product_quantity,
+       c.shoe_brand, c.shoe_model_name, c.shoe_category, c.shoe_price, c.currency
+FROM stock_levels s JOIN catalog c ON s.shoe_id = c.shoe_id
+WHERE s.product_quantity > 0"""
+
+EXPAND_SIZE_GRID_SQL = "WITH" + TYPED_CATALOG_CTE + """
+SELECT shoe_id, CAST(unnest(range(36, 47)) AS INTEGER) AS shoe_size
+FROM (SELECT DISTINCT shoe_id FROM catalog WHERE shoe_id IS NOT NULL)"""
+
+APPLY_SALES_SQL = "WITH" + TYPED_CATALOG_CTE + """
+SELECT s.shop_code, s.product_id, coalesce(d.sold, 0) AS sold,
+       CAST(s.product_quantity - coalesce(d.sold, 0) AS INTEGER) AS product_quantity
+FROM stock_levels s LEFT JOIN sold d ON d.shop_code = s.shop_code AND d.item_barcode = s.product_id"""
+
+RESTOCK_CYCLE_SQL = "WITH" + TYPED_CATALOG_CTE + """
+SELECT s.shop_code, s.product_id, s.product_quantity AS old_quantity, coalesce(d.sold, 0) AS sold,
+       CAST(CASE WHEN s.product_quantity - coalesce(d.sold, 0) < 4 THEN s.product_quantity - coalesce(d.sold, 0) + 15
+                 ELSE s.product_quantity - coalesce(d.sold, 0) END AS INTEGER) AS new_quantity
+FROM stock_levels s LEFT JOIN sold d ON d.shop_code = s.shop_code AND d.item_barcode = s.product_id"""
+
+SAMPLE_PRODUCTS_SQL = "WITH" + TYPED_CATALOG_CTE + """,
+sellable AS (
+  SELECT s.shop_code, s.product_id FROM stock_levels s JOIN catalog c ON s.shoe_id = c.shoe_id
+  WHERE s.product_quantity > 0)
+SELECT shop_code, product_id, CAST(pick AS INTEGER) AS pick FROM (
+  SELECT shop_code, product_id,
+         row_number() OVER (PARTITION BY shop_code ORDER BY md5('0' || product_id), product_id) AS pick
+  FROM sellable) WHERE pick <= 5"""
+
+STOCK_VALUATION_SQL = "WITH" + TYPED_CATALOG_CTE + """
+SELECT s.shop_code, c.currency, count(*) AS products, sum(s.product_quantity) AS units,
+       CAST(sum(s.product_quantity * c.shoe_price) AS DECIMAL(18,2)) AS value
+FROM stock_levels s JOIN catalog c ON s.shoe_id = c.shoe_id
+WHERE s.product_quantity > 0 AND c.shoe_price IS NOT NULL
+GROUP BY 1, 2"""
+
+STOCK_COVER_DAYS_SQL = "WITH" + TYPED_CATALOG_CTE + """,
+span AS (SELECT date_diff('day', min(CAST(sold_at AS DATE)), max(CAST(sold_at AS DATE))) + 1 AS days FROM baskets)
+SELECT s.shop_code, s.product_id, s.product_quantity, coalesce(d.sold, 0) AS sold,
+       coalesce(d.sold, 0) / span.days AS daily,
+       CASE WHEN coalesce(d.sold, 0) <> 0 AND s.product_quantity IS NOT NULL
+            THEN s.product_quantity / (coalesce(d.sold, 0) / span.days) END AS cover_days
+FROM stock_levels s CROSS JOIN span
+LEFT JOIN sold d ON d.shop_code = s.shop_code AND d.item_barcode = s.product_id"""

@@ -126,3 +126,44 @@ def name_time(file_name) -> Column:
         name.rlike(NAME_TIME_PATTERN),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# routing and name-time rules compute, used to test the DataFrame code.
+ROUTED_LANDING_CTE = r"""
+routed AS (
+  SELECT *,
+    CASE WHEN starts_with(lower(file_name), 'receipt') THEN 'receipt'
+         WHEN starts_with(lower(file_name), 'invoice') THEN 'invoice' END AS doc_type,
+    CASE WHEN contains(file_name, '.') THEN
+      CASE lower(regexp_extract(file_name, '\.([^.]*)$', 1))
+        WHEN 'json' THEN 'json' WHEN 'xml' THEN 'xml'
+        WHEN 'edi' THEN 'edifact' WHEN 'edifact' THEN 'edifact' WHEN 'txt' THEN 'edifact' END
+    END AS format
+  FROM landing_files
+), classified AS (
+  SELECT *,
+    CASE WHEN doc_type IS NULL THEN 'unknown_type'
+         WHEN format IS NULL THEN 'unknown_format'
+         WHEN NOT ((doc_type = 'receipt' AND format IN ('json', 'xml'))
+                OR (doc_type = 'invoice' AND format IN ('xml', 'edifact'))) THEN 'unsupported_combination'
+    END AS reject_reason
+  FROM routed
+)"""
+
+ROUTE_LANDING_FILES_SQL = "WITH" + ROUTED_LANDING_CTE + """
+SELECT file_id, shop_code, doc_type, format, reject_reason FROM classified"""
+
+NAME_TIME_CTE = r"""
+named AS (
+  SELECT * EXCLUDE (p),
+    CASE WHEN regexp_full_match(file_name,
+      '(?i)(receipt|invoice)_(\d{4})_(\d{2})_(\d{2})__(\d{2})[:_](\d{2})[:_](\d{2})(_.*)?\.[^.]*')
+    THEN try_strptime(p.y || '-' || p.mo || '-' || p.d || ' ' || p.h || ':' || p.mi || ':' || p.s,
+                      '%Y-%m-%d %H:%M:%S')
+    END AS name_time
+  FROM (SELECT *, regexp_extract(file_name,
+          '(?i)^(?:receipt|invoice)_(\d{4})_(\d{2})_(\d{2})__(\d{2})[:_](\d{2})[:_](\d{2})',
+          ['y', 'mo', 'd', 'h', 'mi', 's']) AS p
+        FROM landing_files)
+)"""
