@@ -38,13 +38,30 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _landing(spark, tables_dir):
-    return table(spark, tables_dir, "landing_files")
+    return L.spread_over_cores(table(spark, tables_dir, "landing_files"))
 
 
 def _warehouse(spark, tables_dir) -> W.Warehouse:
     return W.Warehouse(_landing(spark, tables_dir))
 
 
+def _from_warehouse(spark, tables_dir, name, make) -> DataFrame:
+    """A report over several warehouse tables, computed from one parse.
+
+    The parsed files and chosen copies are persisted while the report is
+    written to a fresh folder, then released; the written result is
+    returned. Without this every table the report reads would scan and
+    parse the landing content again.
+    """
+    wh = _warehouse(spark, tables_dir).persist()
+    out = new_run_dir(spark, name)
+    try:
+        make(wh).write.parquet(out)
+    finally:
+        wh.unpersist()
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- landing and readers
 
 
@@ -121,28 +138,43 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_revenue_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _warehouse(spark, tables_dir).tables()
-    return R.daily_revenue_per_shop(t["fact_receipt"], t["fact_invoice"], t["dim_vendor"])
+    def make(wh):
+        t = wh.tables()
+        return R.daily_revenue_per_shop(t["fact_receipt"], t["fact_invoice"], t["dim_vendor"])
+
+    return _from_warehouse(spark, tables_dir, "daily-revenue", make)
 
 
 def monthly_vat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _warehouse(spark, tables_dir).tables()
-    return R.monthly_vat_summary(t["fact_receipt"], t["fact_invoice"])
+    def make(wh):
+        t = wh.tables()
+        return R.monthly_vat_summary(t["fact_receipt"], t["fact_invoice"])
+
+    return _from_warehouse(spark, tables_dir, "monthly-vat", make)
 
 
 def top_items_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _warehouse(spark, tables_dir).tables()
-    return R.top_items_per_shop(t["fact_receipt_item"], t["fact_invoice_item"], t["dim_item"])
+    def make(wh):
+        t = wh.tables()
+        return R.top_items_per_shop(t["fact_receipt_item"], t["fact_invoice_item"], t["dim_item"])
+
+    return _from_warehouse(spark, tables_dir, "top-items", make)
 
 
 def price_spread_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _warehouse(spark, tables_dir).tables()
-    return R.price_spread_by_item(t["fact_receipt_item"], t["fact_invoice_item"])
+    def make(wh):
+        t = wh.tables()
+        return R.price_spread_by_item(t["fact_receipt_item"], t["fact_invoice_item"])
+
+    return _from_warehouse(spark, tables_dir, "price-spread", make)
 
 
 def buyer_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _warehouse(spark, tables_dir).tables()
-    return R.buyer_revenue_ranking(t["fact_invoice"], t["dim_buyer"])
+    def make(wh):
+        t = wh.tables()
+        return R.buyer_revenue_ranking(t["fact_invoice"], t["dim_buyer"])
+
+    return _from_warehouse(spark, tables_dir, "buyer-ranking", make)
 
 
 def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,7 +469,7 @@ def edifact_segment_count_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 def format_copy_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = D.parse_landing_files(_landing(spark, tables_dir))
-    return Q.format_copy_conflicts(W.receipt_documents(parsed), W.invoice_documents(parsed))
+    return Q.format_copy_conflicts(W.documents(parsed))
 
 
 # ---------------------------------------------------------------- constraint checks
@@ -448,12 +480,12 @@ SHOP_TABLES = ("shops", "shoe_catalog", "stock_levels", "client_accounts", "bask
 
 def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = {n: table(spark, tables_dir, n) for n in SHOP_TABLES}
-    return CH.check_keys(shop, _warehouse(spark, tables_dir).tables())
+    return _from_warehouse(spark, tables_dir, "key-checks", lambda wh: CH.check_keys(shop, wh.tables()))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = {n: table(spark, tables_dir, n) for n in SHOP_TABLES}
-    return CH.check_foreign_keys(_warehouse(spark, tables_dir).tables(), shop)
+    return _from_warehouse(spark, tables_dir, "foreign-key-checks", lambda wh: CH.check_foreign_keys(wh.tables(), shop))
 
 
 # ---------------------------------------------------------------- archives

@@ -93,29 +93,34 @@ def edifact_segment_count_check(routed_text: DataFrame) -> DataFrame:
     return checked.where(F.col("declared").isNull() | (F.col("declared") != F.col("actual")) | ~F.col("ids_match"))
 
 
-def _comparable(docs: DataFrame, doc_type: str) -> DataFrame:
-    """Copies of one type with the fields compared between copies as text."""
-    if doc_type == "receipt":
-        totals = F.to_json(F.struct(F.col("value_sum")))
-        price = "price_ind"
-        notes = F.lit(None).cast("string")
-        buyer = F.lit(None).cast("string")
-    else:
-        totals = F.to_json(F.struct("value_sum_net", "value_sum_gross"))
-        price = "price_ind_gross"
-        notes = F.col("addit_notes")
-        buyer = F.to_json(F.struct(F.col("buyer.buyer_name"), F.col("buyer.buyer_vat"), F.col("buyer.address")))
-    lines = F.to_json(F.struct(
-        F.size("items").alias("n"),
-        F.transform("items", lambda it: F.struct(
-            it.getField("item_barcode"), it.getField("item_quantity"), it.getField(price))).alias("l"),
-    ))
+def _comparable(docs: DataFrame) -> DataFrame:
+    """Copies of both types with the fields compared between copies as text."""
+    r, i = F.col("receipt"), F.col("invoice")
+    is_receipt = F.col("doc_type") == "receipt"
+    totals = F.when(is_receipt, F.to_json(F.struct(r.getField("value_sum").alias("value_sum")))).otherwise(
+        F.to_json(F.struct(i.getField("value_sum_net").alias("net"), i.getField("value_sum_gross").alias("gross"))))
+
+    def lines_of(items, price):
+        return F.to_json(F.struct(
+            F.size(items).alias("n"),
+            F.transform(items, lambda it: F.struct(
+                it.getField("item_barcode").alias("b"), it.getField("item_quantity").alias("q"),
+                it.getField(price).alias("p"))).alias("l"),
+        ))
+
+    lines = F.when(is_receipt, lines_of(r.getField("items"), "price_ind")).otherwise(
+        lines_of(i.getField("items"), "price_ind_gross"))
+    buyer = i.getField("buyer")
     return docs.select(
         *DOC_KEY, "file_id", "format", "modified_at",
         F.struct(
             F.col("doc_ts").cast("string").alias("doc_ts"),
-            F.col("vendor_address").alias("vendor_address"),
-            totals.alias("totals"), lines.alias("lines"), notes.alias("addit_notes"), buyer.alias("buyer"),
+            F.coalesce(r.getField("vendor_address"), i.getField("vendor_address")).alias("vendor_address"),
+            totals.alias("totals"),
+            lines.alias("lines"),
+            i.getField("addit_notes").alias("addit_notes"),
+            F.when(buyer.isNotNull(), F.to_json(F.struct(
+                buyer.getField("buyer_name"), buyer.getField("buyer_vat"), buyer.getField("address")))).alias("buyer"),
         ).alias("v"),
     )
 
@@ -123,14 +128,14 @@ def _comparable(docs: DataFrame, doc_type: str) -> DataFrame:
 COMPARED_FIELDS = ("doc_ts", "vendor_address", "totals", "lines", "addit_notes", "buyer")
 
 
-def format_copy_conflicts(receipt_docs: DataFrame, invoice_docs: DataFrame) -> DataFrame:
+def format_copy_conflicts(docs: DataFrame) -> DataFrame:
     """Copies of a document that differ from the chosen copy, field by field.
 
     The chosen copy of each key is found with one aggregation (as in
     deduplication) and joined back to the copies of keys with two or more;
     nulls compare equal.
     """
-    copies = _comparable(receipt_docs, "receipt").unionByName(_comparable(invoice_docs, "invoice"))
+    copies = _comparable(docs)
     chosen = copies.groupBy(*DOC_KEY).agg(
         F.min(F.struct(_format_rank(F.col("format")).alias("r"), F.col("modified_at").alias("m"),
                        F.col("file_id").alias("fid"), F.col("v").alias("v"))).alias("c"),

@@ -33,26 +33,46 @@ def _format_rank(fmt: Column) -> Column:
     return expr.otherwise(F.lit(len(FORMAT_PREFERENCE)))
 
 
+def documents(parsed: DataFrame) -> DataFrame:
+    """Every loadable copy of both types in one projection of the parse.
+
+    Columns: the document key, doc_ts, file_id, shop_code, format,
+    modified_at, and the typed document as ``receipt`` or ``invoice`` (the
+    other one null). Receipts and invoices come out of the same pass, so a
+    build reads and parses the landing content once.
+    """
+    r, i = F.col("receipt"), F.col("invoice")
+    return parsed.where(r.isNotNull() | i.isNotNull()).select(
+        "doc_type",
+        F.coalesce(r.getField("vendor_vat"), i.getField("vendor_vat")).alias("vendor_vat"),
+        F.coalesce(r.getField("vendor_name"), i.getField("vendor_name")).alias("vendor_name"),
+        "doc_id",
+        C.parse_document_time(F.coalesce(r.getField("receipt_date"), i.getField("invoice_date"))).alias("doc_ts"),
+        "file_id", "shop_code", "format", "modified_at",
+        F.when(r.isNotNull(), F.struct(*D.typed_receipt(r))).alias("receipt"),
+        F.when(i.isNotNull(), F.struct(*D.typed_invoice(i))).alias("invoice"),
+    )
+
+
+COPY_COLUMNS = ("doc_ts", "file_id", "shop_code", "format", "modified_at")
+
+
+def of_type(docs: DataFrame, doc_type: str) -> DataFrame:
+    """Rows of one document type with the typed document's fields as columns."""
+    extra = ["copies"] if "copies" in docs.columns else []
+    return docs.where(F.col("doc_type") == doc_type).select(
+        *DOC_KEY, *COPY_COLUMNS, *extra, f"{doc_type}.*"
+    )
+
+
 def receipt_documents(parsed: DataFrame) -> DataFrame:
     """Typed receipts with their document key, time and copy metadata."""
-    r = D.typed_receipts(parsed)
-    return r.select(
-        F.lit("receipt").alias("doc_type"),
-        F.col("receipt_id").alias("doc_id"),
-        C.parse_document_time("receipt_date").alias("doc_ts"),
-        *r.columns,
-    )
+    return of_type(documents(parsed), "receipt")
 
 
 def invoice_documents(parsed: DataFrame) -> DataFrame:
     """Typed invoices with their document key, time and copy metadata."""
-    i = D.typed_invoices(parsed)
-    return i.select(
-        F.lit("invoice").alias("doc_type"),
-        F.col("invoice_id").alias("doc_id"),
-        C.parse_document_time("invoice_date").alias("doc_ts"),
-        *i.columns,
-    )
+    return of_type(documents(parsed), "invoice")
 
 
 def choose_copies(docs: DataFrame) -> DataFrame:
@@ -307,19 +327,23 @@ class Warehouse:
 
     def __init__(self, landing: DataFrame):
         self.parsed = D.parse_landing_files(landing)
-        self.receipts = choose_copies(receipt_documents(self.parsed))
-        self.invoices = choose_copies(invoice_documents(self.parsed))
+        self._split(choose_copies(documents(self.parsed)))
+
+    def _split(self, chosen: DataFrame) -> None:
+        # Both types read the same aggregation, whose shuffle Spark reuses.
+        self.chosen = chosen
+        self.receipts = of_type(chosen, "receipt")
+        self.invoices = of_type(chosen, "invoice")
 
     def persist(self) -> "Warehouse":
         from pyspark import StorageLevel
 
         self.parsed = self.parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        self.receipts = choose_copies(receipt_documents(self.parsed)).persist(StorageLevel.MEMORY_AND_DISK)
-        self.invoices = choose_copies(invoice_documents(self.parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._split(choose_copies(documents(self.parsed)).persist(StorageLevel.MEMORY_AND_DISK))
         return self
 
     def unpersist(self) -> None:
-        for df in (self.receipts, self.invoices, self.parsed):
+        for df in (self.chosen, self.parsed):
             df.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:

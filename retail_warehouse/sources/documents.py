@@ -441,34 +441,45 @@ INVOICE_COLUMNS = (
 )
 
 
-def typed_receipts(parsed: DataFrame) -> DataFrame:
-    """Loadable receipts with typed numbers, plus format and arrival time."""
-    r = F.col("receipt")
-    return parsed.where(r.isNotNull()).select(
-        "file_id", "shop_code",
-        *[r.getField(n).alias(n) for n in ("receipt_id", "receipt_barcode", "receipt_date",
-                                             "vendor_vat", "vendor_name", "vendor_address")],
+def typed_receipt(r: Column) -> list[Column]:
+    """Typed fields of a wire receipt (all but the vendor key)."""
+    return [
+        *[r.getField(n).alias(n) for n in ("receipt_id", "receipt_barcode", "receipt_date", "vendor_address")],
         _typed_receipt_items(r.getField("items")).alias("items"),
         C.money_from_text(r.getField("value_sum")).alias("value_sum"),
         r.getField("currency").alias("currency"),
         r.getField("cash_reg_id").alias("cash_reg_id"),
-        "format", "modified_at",
-    )
+    ]
 
 
-def typed_invoices(parsed: DataFrame) -> DataFrame:
-    """Loadable invoices with typed numbers, plus format and arrival time."""
-    i = F.col("invoice")
-    return parsed.where(i.isNotNull()).select(
-        "file_id", "shop_code",
-        *[i.getField(n).alias(n) for n in ("invoice_id", "invoice_date", "vendor_name", "vendor_vat",
-                                             "vendor_eori", "vendor_regon", "vendor_address", "buyer")],
+def typed_invoice(i: Column) -> list[Column]:
+    """Typed fields of a wire invoice (all but the vendor key)."""
+    return [
+        *[i.getField(n).alias(n) for n in ("invoice_id", "invoice_date", "vendor_eori", "vendor_regon",
+                                             "vendor_address", "buyer")],
         _typed_invoice_items(i.getField("items")).alias("items"),
         C.money_from_text(i.getField("value_sum_net")).alias("value_sum_net"),
         C.money_from_text(i.getField("value_sum_gross")).alias("value_sum_gross"),
         i.getField("addit_notes").alias("addit_notes"),
         i.getField("currency").alias("currency"),
-        "format", "modified_at",
+    ]
+
+
+def typed_receipts(parsed: DataFrame) -> DataFrame:
+    """Loadable receipts with typed numbers, plus format and arrival time."""
+    r = F.col("receipt")
+    return parsed.where(r.isNotNull()).select(
+        "file_id", "shop_code", r.getField("vendor_vat").alias("vendor_vat"),
+        r.getField("vendor_name").alias("vendor_name"), *typed_receipt(r), "format", "modified_at",
+    )
+
+
+def typed_invoices(parsed: DataFrame) -> DataFrame:
+    """Loadable invoices with typed numbers, plus format and arrival time."""
+    i = F.col("invoice")
+    return parsed.where(i.isNotNull()).select(
+        "file_id", "shop_code", i.getField("vendor_vat").alias("vendor_vat"),
+        i.getField("vendor_name").alias("vendor_name"), *typed_invoice(i), "format", "modified_at",
     )
 
 

@@ -40,6 +40,20 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_over_cores(landing: DataFrame) -> DataFrame:
+    """Landing rows spread over all cores when the scan has fewer splits.
+
+    Parsing is the costly step and runs per input split. A landing table
+    stored as one large row group is read as one split, so it is spread
+    round-robin first; a large input already has more splits than cores and
+    is left as it is, without a shuffle.
+    """
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() < cores:
+        return landing.repartition(cores)
+    return landing
+
+
 def landing_from_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """Loose files under ``<folder>/<shop_code>/`` as landing rows.
 

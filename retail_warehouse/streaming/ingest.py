@@ -132,11 +132,10 @@ def _micros(ts) -> F.Column:
 
 def document_amounts(landing: DataFrame) -> DataFrame:
     """Each parsed copy with its key, preference, vendor, sale hour and total."""
-    parsed = D.parse_landing_files(landing)
-    cols = [*W.DOC_KEY, "format", "modified_at", "file_id", "doc_ts"]
-    r = W.receipt_documents(parsed).select(*cols, F.col("value_sum").alias("amount"))
-    i = W.invoice_documents(parsed).select(*cols, F.col("value_sum_gross").alias("amount"))
-    return r.unionByName(i).select(
+    docs = W.documents(D.parse_landing_files(landing)).withColumn(
+        "amount", F.coalesce(F.col("receipt.value_sum"), F.col("invoice.value_sum_gross"))
+    )
+    return docs.select(
         *W.DOC_KEY,
         W._format_rank(F.col("format")).alias("rank"),
         _micros(F.col("modified_at")).alias("arrived"),
