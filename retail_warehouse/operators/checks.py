@@ -77,9 +77,8 @@ def orphans(child: DataFrame, child_name: str, cols: list[str], parent: DataFram
     )
 
 
-def check_foreign_keys(warehouse: dict[str, DataFrame], shop: dict[str, DataFrame]) -> DataFrame:
-    """References with no parent in the warehouse and in the shop tables."""
-    w, s = warehouse, shop
+def warehouse_orphans(w: dict[str, DataFrame]) -> DataFrame:
+    """Fact references with no dimension row, and lines with no header."""
     parts = [
         orphans(w["fact_receipt"], "fact_receipt", ["vendor_id"], w["dim_vendor"], ["vendor_id"]),
         orphans(w["fact_receipt_item"], "fact_receipt_item", ["vendor_id"], w["dim_vendor"], ["vendor_id"]),
@@ -92,9 +91,21 @@ def check_foreign_keys(warehouse: dict[str, DataFrame], shop: dict[str, DataFram
                 w["fact_receipt"], ["vendor_id", "receipt_id"]),
         orphans(w["fact_invoice_item"], "fact_invoice_item", ["vendor_id", "invoice_id"],
                 w["fact_invoice"], ["vendor_id", "invoice_id"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def shop_orphans(s: dict[str, DataFrame]) -> DataFrame:
+    """Shop-table references with no parent: models, baskets and shops."""
+    parts = [
         orphans(s["stock_levels"], "stock_levels", ["shoe_id"], s["shoe_catalog"], ["shoe_id"]),
         orphans(s["basket_lines"], "basket_lines", ["basket_id"], s["baskets"], ["basket_id"]),
     ]
     for name in ("stock_levels", "client_accounts", "baskets", "landing_files", "shop_archives"):
         parts.append(orphans(s[name], name, ["shop_code"], s["shops"], ["shop_code"]))
     return reduce(DataFrame.unionByName, parts)
+
+
+def check_foreign_keys(warehouse: dict[str, DataFrame], shop: dict[str, DataFrame]) -> DataFrame:
+    """References with no parent in the warehouse and in the shop tables."""
+    return warehouse_orphans(warehouse).unionByName(shop_orphans(shop))
