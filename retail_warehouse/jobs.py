@@ -545,21 +545,31 @@ def issue_sale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_SPLIT = "2025-07-01 00:00:00"
 
 
-def _split_warehouses(spark, tables_dir):
+def _split_landing(spark, tables_dir):
     landing = _landing(spark, tables_dir)
-    early = landing.where(F.col("modified_at") < F.lit(DEFAULT_SPLIT).cast("timestamp_ntz"))
-    late = landing.where(~(F.col("modified_at") < F.lit(DEFAULT_SPLIT).cast("timestamp_ntz")))
-    return W.Warehouse(early), W.Warehouse(landing), W.Warehouse(late)
+    before = F.col("modified_at") < F.lit(DEFAULT_SPLIT).cast("timestamp_ntz")
+    return landing.where(before), landing, landing.where(~before)
 
 
-def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run 1 loads dimensions of early files into an empty store, run 2 of all
-    files; returns the ids run 2 appended."""
-    early, full, _ = _split_warehouses(spark, tables_dir)
+def _two_loads(spark, tables_dir, names):
+    """Run 1 loads tables of the early files into an empty store, run 2 those
+    of all files; returns what run 2 appended."""
+    early_files, all_files, _ = _split_landing(spark, tables_dir)
     store = new_run_dir(spark, "store")
     work = shared_work_dir(spark)
-    LD.load_tables(spark, early.tables(), store, work, LD.DIMENSIONS)
-    appended = LD.load_tables(spark, full.tables(), store, work, LD.DIMENSIONS)
+    for files in (early_files, all_files):
+        wh = W.Warehouse(files).persist()
+        try:
+            appended = LD.load_tables(spark, wh.tables(), store, work, names)
+        finally:
+            wh.unpersist()
+    return appended
+
+
+def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension ids appended by a second load over all files after a first
+    load of the files that arrived before the split time."""
+    appended = _two_loads(spark, tables_dir, LD.DIMENSIONS)
     ids = {"dim_item": "item_id", "dim_vendor": "vendor_id", "dim_buyer": "buyer_id"}
     return reduce(DataFrame.unionByName, [
         appended[n].select(F.lit(n).alias("table_name"), F.col(c).alias("id")) for n, c in ids.items()
@@ -567,13 +577,9 @@ def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two loads as in ``load_dimensions`` for all tables; returns the fact
-    keys run 2 appended."""
-    early, full, _ = _split_warehouses(spark, tables_dir)
-    store = new_run_dir(spark, "store")
-    work = shared_work_dir(spark)
-    LD.load_tables(spark, early.tables(), store, work)
-    appended = LD.load_tables(spark, full.tables(), store, work)
+    """Fact keys appended by the second of the two loads of ``load_dimensions``
+    (all tables are loaded, dimensions first)."""
+    appended = _two_loads(spark, tables_dir, LD.LOAD_ORDER)
     doc = {"fact_receipt": "receipt_id", "fact_invoice": "invoice_id",
            "fact_receipt_item": "receipt_id", "fact_invoice_item": "invoice_id"}
     return reduce(DataFrame.unionByName, [
@@ -587,9 +593,13 @@ def load_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot from early files, merged with the rest; returns the new dim_vendor."""
-    early, _, late = _split_warehouses(spark, tables_dir)
+    early_files, _, late_files = _split_landing(spark, tables_dir)
     run = new_run_dir(spark, "snapshots")
-    LD.write_snapshot(LD.dimension_snapshot(early), f"{run}/v1")
-    merged = LD.merge_snapshots(LD.read_snapshot(spark, f"{run}/v1"), LD.dimension_snapshot(late))
-    LD.write_snapshot(merged, f"{run}/v2")
+    LD.write_snapshot(LD.dimension_snapshot(W.Warehouse(early_files)), f"{run}/v1")
+    late = W.Warehouse(late_files).persist()
+    try:
+        merged = LD.merge_snapshots(LD.read_snapshot(spark, f"{run}/v1"), LD.dimension_snapshot(late))
+        LD.write_snapshot(merged, f"{run}/v2")
+    finally:
+        late.unpersist()
     return LD.dimensions_from_snapshot(LD.read_snapshot(spark, f"{run}/v2"))["dim_vendor"]
