@@ -85,6 +85,11 @@ def parse_document_time(c) -> Column:
     return F.coalesce(*attempts).cast("timestamp_ntz")
 
 
+def truncate_time(unit: str, c) -> Column:
+    """Zoneless time truncated to a unit ('hour', 'day', 'week', ...), still zoneless."""
+    return F.date_trunc(unit, _col(c)).cast("timestamp_ntz")
+
+
 def currency_codes(c) -> Column:
     """Sorted distinct three-letter codes of a written currency set.
 
@@ -190,21 +195,3 @@ def xml_element(tag: str, c) -> Column:
     return F.when(body == F.lit(""), F.lit(f"<{tag} />")).otherwise(
         F.concat(F.lit(f"<{tag}>"), body, F.lit(f"</{tag}>"))
     )
-
-
-def latest_non_null(value, order_time, order_tiebreak) -> Column:
-    """Aggregate: the value of the latest row where it is not null.
-
-    Latest is the greatest order_time, a null time counting as earliest, ties
-    broken by the greater tiebreak. Partial aggregation applies, so a key
-    holding a large share of the rows does not end up in one task's memory.
-    """
-    value = _col(value)
-    t = _col(order_time)
-    ranked = F.struct(
-        t.isNotNull().alias("has_time"),
-        t.alias("time"),
-        _col(order_tiebreak).alias("tiebreak"),
-        value.alias("value"),
-    )
-    return F.max(F.when(value.isNotNull(), ranked)).getField("value")

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_warehouse.functions import columns as C
 from retail_warehouse.operators import arrivals as AR
 from retail_warehouse.operators import billing as BL
 from retail_warehouse.operators import checks as CH
@@ -520,7 +521,7 @@ def pack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     grouped = files.select(
         "shop_code",
         F.when(F.col("doc_kind") == "receipt", F.lit("receipts")).otherwise(F.lit("invoices")).alias("doc_type"),
-        F.date_trunc("hour", "sold_at").cast("timestamp_ntz").alias("hour"),
+        C.truncate_time("hour", "sold_at").alias("hour"),
         "file_name",
         F.encode("content", "UTF-8").alias("content"),
     )

@@ -171,13 +171,13 @@ def replay_stock_history(
     The fold runs inside one row with ``aggregate``; rows never meet each
     other, so there is no per-hour loop over the whole table.
     """
-    hours = baskets.select(F.date_trunc("hour", "sold_at").alias("hour")).distinct()
+    hours = baskets.select(C.truncate_time("hour", "sold_at").alias("hour")).distinct()
     numbered_hours = hours.withColumn("h", F.row_number().over(Window.orderBy("hour")).cast("bigint"))
     total_hours = hours.count()
 
     lines = distinct_lines(basket_lines).select("basket_id", "item_barcode", "quantity")
     sales = (
-        lines.join(baskets.select("basket_id", "shop_code", F.date_trunc("hour", "sold_at").alias("hour")), "basket_id")
+        lines.join(baskets.select("basket_id", "shop_code", C.truncate_time("hour", "sold_at").alias("hour")), "basket_id")
         .join(numbered_hours, "hour")
         .groupBy("shop_code", F.col("item_barcode").alias("product_id"), "h")
         .agg(F.sum("quantity").cast("bigint").alias("sold"))

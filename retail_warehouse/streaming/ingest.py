@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from retail_warehouse.functions import columns as C
 from retail_warehouse.operators import warehouse as W
 from retail_warehouse.plans import load as LD
 from retail_warehouse.plans.build import ALL_TABLES, read_table
 from retail_warehouse.sources import documents as D
+from retail_warehouse.sources.landing import spread_over_cores
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,7 +69,7 @@ class StoreWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        wh = W.Warehouse(batch).persist()
+        wh = W.Warehouse(spread_over_cores(batch)).persist()
         try:
             snap = LD.dimension_snapshot(wh)
             old = self.current_snapshot(spark)
@@ -141,7 +143,7 @@ def document_amounts(landing: DataFrame) -> DataFrame:
         _micros(F.col("modified_at")).alias("arrived"),
         "file_id",
         W._vendor_id(),
-        _micros(F.date_trunc("hour", "doc_ts").cast("timestamp_ntz")).alias("doc_hour"),
+        _micros(C.truncate_time("hour", "doc_ts")).alias("doc_hour"),
         F.col("amount").cast("string").alias("amount"),
     )
 
