@@ -604,3 +604,23 @@ def merge_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         late.unpersist()
     return LD.dimensions_from_snapshot(LD.read_snapshot(spark, f"{run}/v2"))["dim_vendor"]
+
+
+def pull_shop_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request each shop's archive since the previous hour, on the executors.
+
+    Answers are written to a fresh folder as pulled archives (payload kept
+    only for status 200); requests that failed or got another status are
+    also written apart as the pull log. Returns one row per request with
+    its status, error text and payload size.
+    """
+    requests = AR.pull_cutoffs(table(spark, tables_dir, "shops"), DEFAULT_RUN_TIME)
+    out = new_run_dir(spark, "pulls")
+    AZ.pull_shop_archives(requests, timeout=10.0).write.parquet(out)
+    pulled = spark.read.parquet(out)
+    pulled.where(F.col("http_status").isNull() | (F.col("http_status") != 200)).drop("payload") \
+        .write.parquet(f"{out}-failed")
+    return pulled.select(
+        "shop_code", "doc_type", "cutoff", "url", "http_status", "error",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+    )
