@@ -311,7 +311,7 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
     """Route and parse landed files in one pass over their content.
 
     Returns one row per landed file: file_id, shop_code, file_name,
-    modified_at, length, doc_type, format, ``receipt`` and ``invoice`` (the
+    modified_at, doc_type, format, ``receipt`` and ``invoice`` (the
     document as written, all text, for the matching type), ``doc_id`` and
     ``reject_reason`` (null for a loadable document). Reasons, first match
     wins: unknown_type, unknown_format, unsupported_combination, corrupt
@@ -327,7 +327,7 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
     is_rx = (t == "receipt") & (f == "xml")
     is_ix = (t == "invoice") & (f == "xml")
     is_ie = (t == "invoice") & (f == "edifact")
-    meta = ["file_id", "shop_code", "file_name", "modified_at", "length", "doc_type", "format"]
+    meta = ["file_id", "shop_code", "file_name", "modified_at", "doc_type", "format"]
 
     step1 = routed.select(
         *meta,
