@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_warehouse.functions import columns as C
+from retail_warehouse.operators.ranking import top_k_per_group
 
 
 def _money_sum(c) -> F.Column:
@@ -109,8 +110,8 @@ def top_items_per_shop(
 ) -> DataFrame:
     """Each shop's k best-selling items by units (ties by item id).
 
-    Units are aggregated per (vendor, item) before ranking, so the ranking
-    window sorts one row per item a shop sold, not one per line.
+    Units are aggregated per (vendor, item) before ranking, and the ranking
+    keeps k candidates per hashed bucket of a shop before the final order.
     """
     per_item = (
         _sold_lines(fact_receipt_item, fact_invoice_item)
@@ -121,8 +122,7 @@ def top_items_per_shop(
             _money_sum("line_gross").alias("revenue"),
         )
     )
-    w = Window.partitionBy("vendor_id").orderBy(F.col("units").desc(), F.col("item_id").asc())
-    top = per_item.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top_k_per_group(per_item, ["vendor_id"], [F.col("units").desc(), F.col("item_id").asc()], k)
     return top.join(dim_item.select("item_id", "item_name_brand_size"), "item_id", "left").select(
         "vendor_id", F.col("rank").cast("int").alias("rank"), "item_id", "item_name_brand_size", "units", "revenue"
     )
@@ -148,8 +148,7 @@ def buyer_revenue_ranking(fact_invoice: DataFrame, dim_buyer: DataFrame, k: int
         .groupBy(F.trunc("invoice_date", "month").alias("month"), "buyer_id")
         .agg(F.count(F.lit(1)).alias("invoices"), _money_sum("value_sum_gross").alias("gross"))
     )
-    w = Window.partitionBy("month").orderBy(F.col("gross").desc(), F.col("buyer_id").asc())
-    top = per_buyer.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top_k_per_group(per_buyer, ["month"], [F.col("gross").desc(), F.col("buyer_id").asc()], k)
     return top.join(dim_buyer.select("buyer_id", "buyer_name"), "buyer_id", "left").select(
         "month", F.col("rank").cast("int").alias("rank"), "buyer_id", "buyer_name", "invoices", "gross"
     )

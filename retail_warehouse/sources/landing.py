@@ -48,10 +48,12 @@ def spread_over_cores(landing: DataFrame) -> DataFrame:
     round-robin first; a large input already has more splits than cores and
     is left as it is, without a shuffle.
     """
-    cores = landing.sparkSession.sparkContext.defaultParallelism
-    if landing.rdd.getNumPartitions() < cores:
-        return landing.repartition(cores)
-    return landing
+    try:
+        cores = landing.sparkSession.sparkContext.defaultParallelism
+        splits = landing.rdd.getNumPartitions()
+    except Exception:
+        return landing
+    return landing.repartition(cores) if splits < cores else landing
 
 
 def landing_from_binary_files(spark: SparkSession, folder: str) -> DataFrame:
