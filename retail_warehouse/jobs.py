@@ -624,3 +624,39 @@ def pull_shop_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "shop_code", "doc_type", "cutoff", "url", "http_status", "error",
         F.length("payload").cast("bigint").alias("payload_bytes"),
     )
+
+
+# ---------------------------------------------------------------- building blocks
+
+
+def explode_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.explode_receipt_lines(_warehouse(spark, tables_dir).receipts)
+
+
+def explode_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.explode_invoice_lines(_warehouse(spark, tables_dir).invoices)
+
+
+def flatten_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.flatten_buyer(_warehouse(spark, tables_dir).invoices)
+
+
+def union_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.union_formats(W.documents(D.parse_landing_files(_landing(spark, tables_dir))))
+
+
+def union_document_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir)
+    return W.union_document_types(wh.receipts, wh.invoices)
+
+
+def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _from_warehouse(spark, tables_dir, "surrogate-keys", lambda wh: W.assign_surrogate_keys(wh.tables()))
+
+
+def format_document_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.format_document_dates(W.documents(D.parse_landing_files(_landing(spark, tables_dir))))
+
+
+def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.number_lines(table(spark, tables_dir, "basket_lines"))

@@ -268,3 +268,19 @@ FROM (
          CAST(round(CAST(price_ind AS DECIMAL(18,2)) * CAST(0.77 AS DECIMAL(3,2)), 2) AS DECIMAL(18,2)) AS net
   FROM (SELECT DISTINCT * FROM basket_lines)
   WHERE basket_id IN (SELECT basket_id FROM baskets WHERE doc_kind = 'invoice'))"""
+
+
+def number_lines(basket_lines: DataFrame) -> DataFrame:
+    """Position of each distinct line within its basket, from 1, in line_no order.
+
+    The window is per basket, so it never holds more than one basket's lines.
+    """
+    w = Window.partitionBy("basket_id").orderBy("line_no", "item_barcode")
+    return distinct_lines(basket_lines).select(
+        "basket_id", "line_no", F.row_number().over(w).cast("int").alias("position")
+    )
+
+NUMBER_LINES_SQL = """
+SELECT basket_id, line_no, CAST(row_number() OVER (PARTITION BY basket_id ORDER BY line_no, item_barcode) AS INTEGER)
+       AS position
+FROM (SELECT DISTINCT * FROM basket_lines)"""

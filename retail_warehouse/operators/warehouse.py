@@ -353,3 +353,63 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         return self.tables()[name]
+
+
+# ---------------------------------------------------------------- building blocks as tables
+
+
+def explode_receipt_lines(chosen_receipts: DataFrame) -> DataFrame:
+    """One row per line of each chosen receipt; no row for an empty receipt."""
+    return chosen_receipts.select(
+        *DOC_KEY, F.posexplode("items").alias("pos", "item")
+    ).select(*DOC_KEY, (F.col("pos") + 1).cast("int").alias("line_no"), "item.*")
+
+
+def explode_invoice_lines(chosen_invoices: DataFrame) -> DataFrame:
+    """One row per line of each chosen invoice; no row for an empty invoice."""
+    return chosen_invoices.select(
+        *DOC_KEY, F.posexplode("items").alias("pos", "item")
+    ).select(*DOC_KEY, (F.col("pos") + 1).cast("int").alias("line_no"), "item.*")
+
+
+def flatten_buyer(chosen_invoices: DataFrame) -> DataFrame:
+    """Buyer fields of each chosen invoice lifted to columns."""
+    return chosen_invoices.where(F.col("buyer").isNotNull()).select(
+        *DOC_KEY,
+        F.col("buyer.buyer_name").alias("buyer_name"),
+        F.col("buyer.buyer_vat").alias("buyer_vat"),
+        F.col("buyer.buyer_eori").alias("buyer_eori"),
+        F.col("buyer.buyer_regon").alias("buyer_regon"),
+        F.col("buyer.address").alias("buyer_address"),
+    )
+
+
+def union_formats(docs: DataFrame) -> DataFrame:
+    """Every parsed copy of every document, duplicates kept, across formats."""
+    return docs.select(*DOC_KEY, "format", "file_id", "shop_code", "modified_at", "doc_ts")
+
+
+def union_document_types(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
+    """Vendor columns of receipts and invoices stacked; receipts lack EORI and REGON."""
+    return vendor_rows(chosen_receipts, chosen_invoices).select(
+        "vendor_vat", "vendor_name", "vendor_eori", "vendor_regon", "vendor_address", "doc_id", "doc_ts"
+    )
+
+
+def assign_surrogate_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each dimension row's natural key (parts joined by '|') and its id."""
+    return (
+        tables["dim_item"].select(F.lit("dim_item").alias("table_name"),
+                                  F.col("item_barcode").alias("natural_key"), F.col("item_id").alias("id"))
+        .unionByName(tables["dim_vendor"].select(
+            F.lit("dim_vendor").alias("table_name"),
+            F.concat_ws("|", "vendor_vat", "vendor_name").alias("natural_key"), F.col("vendor_id").alias("id")))
+        .unionByName(tables["dim_buyer"].select(
+            F.lit("dim_buyer").alias("table_name"),
+            F.concat_ws("|", "buyer_vat", "buyer_name").alias("natural_key"), F.col("buyer_id").alias("id")))
+    )
+
+
+def format_document_dates(docs: DataFrame, pattern: str = "yyyy-MM-dd;HH:mm:ss") -> DataFrame:
+    """Document times re-rendered in a pattern (null when the time was unreadable)."""
+    return docs.select("file_id", "doc_type", "doc_id", "doc_ts", F.date_format("doc_ts", pattern).alias("doc_time_text"))
