@@ -254,8 +254,9 @@ def vendor_address_history(chosen_receipts: DataFrame, chosen_invoices: DataFram
     cols = ["vendor_vat", "vendor_name", "vendor_address", "doc_ts"]
     seen = (
         chosen_receipts.select(*cols).unionByName(chosen_invoices.select(*cols))
-        .where(F.col("vendor_address").isNotNull() & F.col("doc_ts").isNotNull())
-        .groupBy(C.key64_unless_all_null("vendor_vat", "vendor_name").alias("vendor_id"), "vendor_address")
+        .where(F.col("vendor_address").isNotNull() & F.col("doc_ts").isNotNull()
+               & (F.col("vendor_vat").isNotNull() | F.col("vendor_name").isNotNull()))
+        .groupBy(C.key64("vendor_vat", "vendor_name").alias("vendor_id"), "vendor_address")
         .agg(F.min("doc_ts").alias("first_seen"), F.max("doc_ts").alias("last_seen"))
     )
     w = Window.partitionBy("vendor_id").orderBy("first_seen", "vendor_address")
