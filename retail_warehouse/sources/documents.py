@@ -242,14 +242,40 @@ def _edifact_line_groups(segs: Column) -> Column:
     )
 
 
-def _invoice_from_edifact(segs: Column, groups: Column) -> Column:
-    """Wire invoice from a message's segments and its line groups.
+# Header segments of an INVOIC message: the last one of each kind is read.
+EDIFACT_HEADER_SEGMENTS = {
+    "bgm": "BGM+",
+    "dtm": "DTM+137:",
+    "su": "NAD+SU+",
+    "by": "NAD+BY+",
+    "cux": "CUX+",
+    "moa77": "MOA+77:",
+    "moa79": "MOA+79:",
+}
+
+
+def edifact_header(segs: Column) -> list[Column]:
+    """The last header segment of each kind, and the first non-empty notes."""
+    cols = [_last(segs, prefix).alias(f"seg_{name}") for name, prefix in EDIFACT_HEADER_SEGMENTS.items()]
+    notes = F.try_element_at(
+        F.filter(
+            F.transform(F.filter(segs, lambda s: s.startswith("FTX+AAI+")), lambda s: _element(s, 4, 0)),
+            lambda n: n.isNotNull(),
+        ),
+        F.lit(1),
+    )
+    return cols + [notes.alias("seg_notes")]
+
 
-    The last segment of a kind wins for each field, except the notes, where
-    the first non-empty FTX wins. Lines carry no currency; they take the
-    header's when it names exactly one.
+def _invoice_from_edifact(seg, groups: Column) -> Column:
+    """Wire invoice from a message's header segments and its line groups.
+
+    ``seg(name)`` gives the column of a header segment (see
+    ``edifact_header``). The last segment of a kind wins for each field,
+    except the notes, where the first non-empty FTX wins. Lines carry no
+    currency; they take the header's when it names exactly one.
     """
-    header_codes = C.currency_codes(_element(_last(segs, "CUX+"), 1, 1))
+    header_codes = C.currency_codes(_element(seg("cux"), 1, 1))
     line_currency = F.when(~header_codes.contains(","), header_codes)
     items = F.transform(
         groups,
@@ -266,8 +292,7 @@ def _invoice_from_edifact(segs: Column, groups: Column) -> Column:
             line_currency.alias("currency"),
         ),
     )
-    su = _last(segs, "NAD+SU+")
-    by = _last(segs, "NAD+BY+")
+    su, by = seg("su"), seg("by")
     buyer = F.struct(
         _element(by, 4, 0).alias("buyer_name"),
         _element(by, 2, 0).alias("buyer_vat"),
@@ -275,16 +300,9 @@ def _invoice_from_edifact(segs: Column, groups: Column) -> Column:
         _element(by, 10, 1).alias("buyer_regon"),
         _element(by, 5, 0).alias("address"),
     )
-    notes = F.try_element_at(
-        F.filter(
-            F.transform(F.filter(segs, lambda s: s.startswith("FTX+AAI+")), lambda s: _element(s, 4, 0)),
-            lambda n: n.isNotNull(),
-        ),
-        F.lit(1),
-    )
     return F.struct(
-        C.repair_edifact_time(_element(_last(segs, "BGM+"), 2, 0)).alias("invoice_id"),
-        C.repair_edifact_time(_element(_last(segs, "DTM+137:"), 1, 1)).alias("invoice_date"),
+        C.repair_edifact_time(_element(seg("bgm"), 2, 0)).alias("invoice_id"),
+        C.repair_edifact_time(_element(seg("dtm"), 1, 1)).alias("invoice_date"),
         _element(su, 4, 0).alias("vendor_name"),
         _element(su, 2, 0).alias("vendor_vat"),
         _element(su, 10, 0).alias("vendor_eori"),
@@ -292,10 +310,10 @@ def _invoice_from_edifact(segs: Column, groups: Column) -> Column:
         _element(su, 5, 0).alias("vendor_address"),
         _null_struct_to_null(F.when(by.isNotNull(), buyer), BUYER_FIELDS).alias("buyer"),
         items.alias("items"),
-        _element(_last(segs, "MOA+77:"), 1, 1).alias("value_sum_net"),
-        _element(_last(segs, "MOA+79:"), 1, 1).alias("value_sum_gross"),
-        notes.alias("addit_notes"),
-        _element(_last(segs, "CUX+"), 1, 1).alias("currency"),
+        _element(seg("moa77"), 1, 1).alias("value_sum_net"),
+        _element(seg("moa79"), 1, 1).alias("value_sum_gross"),
+        seg("notes").alias("addit_notes"),
+        _element(seg("cux"), 1, 1).alias("currency"),
     )
 
 
@@ -347,21 +365,25 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
         .when(ok & is_ix, _root_is(text, "Invoice"))
         .when(ok & is_ie, edifact_closed(text)).alias("shape_ok"),
     )
-    step3 = step2.select(
-        "*", F.when(F.col("segs").isNotNull(), _edifact_line_groups(F.col("segs"))).alias("groups")
-    )
+    segs = F.col("segs")
+    step3 = fence(step2.select(
+        *meta, "route_reason", "utf8", "rj", "rx", "ix", "shape_ok",
+        segs.isNotNull().alias("edi"),
+        F.when(segs.isNotNull(), _edifact_line_groups(segs)).alias("groups"),
+        *edifact_header(segs),
+    ))
     rj, rj_bad = _receipt_from_json(F.col("rj"))
     rx, rx_bad = _receipt_from_xml(F.col("rx"))
     ix, ix_bad = _invoice_from_xml(F.col("ix"))
-    ie = _invoice_from_edifact(F.col("segs"), F.col("groups"))
+    ie = _invoice_from_edifact(lambda name: F.col(f"seg_{name}"), F.col("groups"))
     step4 = step3.select(
         *meta, "route_reason", "utf8",
         F.when(F.col("rj").isNotNull(), rj).when(F.col("rx").isNotNull(), rx).alias("receipt"),
-        F.when(F.col("ix").isNotNull(), ix).when(F.col("segs").isNotNull(), ie).alias("invoice"),
+        F.when(F.col("ix").isNotNull(), ix).when(F.col("edi"), ie).alias("invoice"),
         F.when(F.col("rj").isNotNull(), rj_bad)
         .when(F.col("rx").isNotNull(), rx_bad | ~F.col("shape_ok"))
         .when(F.col("ix").isNotNull(), ix_bad | ~F.col("shape_ok"))
-        .when(F.col("segs").isNotNull(), ~F.col("shape_ok"))
+        .when(F.col("edi"), ~F.col("shape_ok"))
         .otherwise(F.lit(True)).alias("bad"),
     )
     doc_id = F.coalesce(F.col("receipt.receipt_id"), F.col("invoice.invoice_id"))
