@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_warehouse.functions import columns as C
-from retail_warehouse.sources.landing import route_landing_files
+from retail_warehouse.sources.landing import document_format_of, document_type_of, route_landing_files
 
 # Field names of the receipt documents and their lines, as the JSON keys.
 RECEIPT_FIELDS = (
@@ -505,13 +505,18 @@ def typed_invoices(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _named(landing: DataFrame, doc_type: str, fmt: str) -> DataFrame:
+    """Landing rows whose name routes them to one type and format; the
+    filter reads names only, so other files are never parsed."""
+    name = F.col("file_name")
+    return landing.where((document_type_of(name) == doc_type) & (document_format_of(name) == fmt))
+
+
 def read_receipts(landing: DataFrame, fmt: str) -> DataFrame:
     """Receipts of one format ('json' or 'xml') with the reader columns."""
-    parsed = parse_landing_files(landing).where(F.col("format") == fmt)
-    return typed_receipts(parsed).select(*RECEIPT_COLUMNS)
+    return typed_receipts(parse_landing_files(_named(landing, "receipt", fmt))).select(*RECEIPT_COLUMNS)
 
 
 def read_invoices(landing: DataFrame, fmt: str) -> DataFrame:
     """Invoices of one format ('xml' or 'edifact') with the reader columns."""
-    parsed = parse_landing_files(landing).where(F.col("format") == fmt)
-    return typed_invoices(parsed).select(*INVOICE_COLUMNS)
+    return typed_invoices(parse_landing_files(_named(landing, "invoice", fmt))).select(*INVOICE_COLUMNS)
