@@ -220,7 +220,9 @@ def _landing_from_exports(spark, tables_dir):
     ).withColumn("file_id", F.col("file_id") * 10 + F.length("file_name") % 10)
 
 
-def test_exported_receipts_read_back_equal_assembled(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_receipts_read_back_equal_assembled(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
     landing = _landing_from_exports(spark, tables_dir)
     parsed = D.parse_landing_files(landing)
     assert parsed.where(F.col("reject_reason").isNotNull()).count() == 0
@@ -240,7 +242,9 @@ def test_exported_receipts_read_back_equal_assembled(spark, tables_dir):
     assert by_format["xml"] == want
 
 
-def test_exported_invoices_read_back_equal_assembled(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_invoices_read_back_equal_assembled(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
     landing = _landing_from_exports(spark, tables_dir)
     back = D.typed_invoices(D.parse_landing_files(landing))
     assembled = jobs.assemble_invoices(spark, tables_dir)
