@@ -54,38 +54,64 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 class StoreWriter:
-    """foreachBatch function: one micro-batch of landed files into the store."""
+    """foreachBatch function: one micro-batch of landed files into the store.
+
+    Dimensions are kept as mergeable states (see ``plans.load``). Each batch
+    writes only its own state as a delta; every ``compact_every`` deltas a
+    full merged snapshot is written, so a batch never rewrites more than
+    its own rows plus, now and then, one snapshot. The current dimensions
+    are the last full snapshot merged with the deltas written after it. A
+    manifest table, appended after each write, says which folders are
+    complete; a replayed batch adds another delta with the same states,
+    which the max-merge absorbs.
+    """
 
-    def __init__(self, store: str, work: str):
+    def __init__(self, store: str, work: str, compact_every: int = 8):
         self.store = store
         self.work = work
+        self.compact_every = compact_every
+
+    def _manifest(self, spark: SparkSession):
+        m = LD.read_stored(spark, self.store, "_snapshots")
+        return [] if m is None else sorted(tuple(r) for r in m.collect())
 
     def current_snapshot(self, spark: SparkSession):
-        manifest = LD.read_stored(spark, self.store, "_snapshots")
-        if manifest is None or manifest.isEmpty():
-            return None
-        last = manifest.orderBy(F.col("batch_id").desc(), F.col("folder").desc()).first()
-        return LD.read_snapshot(spark, last["folder"])
+        """Merged dimension state and the number of deltas since the last full one."""
+        entries = self._manifest(spark)
+        fulls = [e for e in entries if e[1] == "full"]
+        start = fulls[-1][0] if fulls else -1
+        parts = ([fulls[-1][2]] if fulls else []) + [e[2] for e in entries if e[1] == "delta" and e[0] > start]
+        if not parts:
+            return None, 0
+        snaps = [LD.read_snapshot(spark, folder) for folder in parts]
+        merged = snaps[0]
+        for other in snaps[1:]:
+            merged = LD.merge_snapshots(merged, other)
+        return merged, len(parts) - (1 if fulls else 0)
+
+    def _record(self, spark: SparkSession, batch_id: int, kind: str, folder: str) -> None:
+        spark.createDataFrame([(batch_id, kind, folder)], "batch_id bigint, kind string, folder string") \
+            .write.mode("append").parquet(f"{self.store}/_snapshots")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         wh = W.Warehouse(spread_over_cores(batch)).persist()
         try:
-            snap = LD.dimension_snapshot(wh)
-            old = self.current_snapshot(spark)
-            merged = snap if old is None else LD.merge_snapshots(old, snap)
-            folder = f"{self.store}/_dimension_snapshots/{batch_id}-{uuid.uuid4().hex}"
-            LD.write_snapshot(merged, folder)
-            spark.createDataFrame([(batch_id, folder)], "batch_id bigint, folder string").write.mode(
-                "append").parquet(f"{self.store}/_snapshots")
-            tables = wh.tables()
-            LD.load_tables(spark, tables, self.store, self.work, LD.FACTS + ("rejects",))
+            delta = f"{self.store}/_dimension_snapshots/{batch_id}-delta-{uuid.uuid4().hex}"
+            LD.write_snapshot(LD.dimension_snapshot(wh), delta)
+            self._record(spark, batch_id, "delta", delta)
+            merged, deltas = self.current_snapshot(spark)
+            if deltas >= self.compact_every:
+                full = f"{self.store}/_dimension_snapshots/{batch_id}-full-{uuid.uuid4().hex}"
+                LD.write_snapshot(merged, full)
+                self._record(spark, batch_id, "full", full)
+            LD.load_tables(spark, wh.tables(), self.store, self.work, LD.FACTS + ("rejects",))
         finally:
             wh.unpersist()
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The stored warehouse: current dimensions, stored facts and rejects."""
-        snap = self.current_snapshot(spark)
+        snap, _ = self.current_snapshot(spark)
         out = LD.dimensions_from_snapshot(snap) if snap is not None else {}
         for name in LD.FACTS + ("rejects",):
             df = LD.read_stored(spark, self.store, name)
