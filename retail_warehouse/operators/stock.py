@@ -20,8 +20,6 @@ RESTOCK_DELIVERY = 15
 SMALLEST_SIZE = 36
 LARGEST_SIZE = 46
 
-STOCK_COLUMNS = ("product_id", "shoe_id", "shoe_size", "product_quantity", "shop_code")
-
 
 def low_stock(stock: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """Stock rows below the threshold; null quantities are not low."""

@@ -100,13 +100,6 @@ def dedupe_documents(chosen_receipts: DataFrame, chosen_invoices: DataFrame) ->
 # ---------------------------------------------------------------- dimensions
 
 
-def _lines(chosen: DataFrame) -> DataFrame:
-    return chosen.select(
-        "doc_type", "doc_id", "vendor_vat", "vendor_name", "doc_ts",
-        F.posexplode("items").alias("pos", "item"),
-    ).select("*", (F.col("pos") + 1).alias("line_no"))
-
-
 def dim_item(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
     """One row per barcode on any chosen line, with the smallest label."""
     def labels_of(chosen):

@@ -9,7 +9,6 @@ from pyspark.sql.utils import AnalysisException
 from retail_warehouse.functions import columns as C
 
 CATALOG_COLUMNS = ("shoe_id", "shoe_brand", "shoe_model_name", "shoe_category", "shoe_price", "currency")
-CATALOG_TEXT = ("shoe_id", "shoe_brand", "shoe_model_name", "shoe_category", "currency")
 CATALOG_DDL = (
     "shoe_id string, shoe_brand string, shoe_model_name string, shoe_category string, "
     "shoe_price decimal(10,2), currency string"

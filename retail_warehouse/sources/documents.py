@@ -101,17 +101,7 @@ RECEIPT_WIRE = T.StructType(
         for n in RECEIPT_FIELDS
     ]
 )
-BUYER_WIRE = _strings(BUYER_FIELDS)
 INVOICE_ITEM_WIRE = _strings(INVOICE_ITEM_FIELDS)
-INVOICE_WIRE = T.StructType(
-    [
-        T.StructField(
-            n,
-            T.ArrayType(INVOICE_ITEM_WIRE) if n == "items" else BUYER_WIRE if n == "buyer" else T.StringType(),
-        )
-        for n in INVOICE_FIELDS
-    ]
-)
 
 _JSON_RECEIPT_SCHEMA = T.StructType(RECEIPT_WIRE.fields + [T.StructField(CORRUPT, T.StringType())])
 
