@@ -54,7 +54,7 @@ def _from_warehouse(spark, tables_dir, name, make) -> DataFrame:
     returned. Without this every table the report reads would scan and
     parse the landing content again.
     """
-    wh = _warehouse(spark, tables_dir).persist()
+    wh = _warehouse(spark, tables_dir).persist(with_rejects=False)
     out = new_run_dir(spark, name)
     try:
         make(wh).write.parquet(out)

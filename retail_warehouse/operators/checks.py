@@ -63,33 +63,40 @@ def check_keys(tables: dict[str, DataFrame], dims: dict[str, DataFrame]) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphans(child: DataFrame, child_name: str, cols: list[str], parent: DataFrame, parent_cols: list[str]) -> DataFrame:
-    """Non-null references of a child table with no parent row."""
-    refs = child.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-    for i in range(len(cols)):
-        refs = refs.where(F.col(f"k{i}").isNotNull())
-    keys = parent.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(parent_cols)]).distinct()
+def orphans(children: list[tuple[DataFrame, str]], cols: list[str], parent: DataFrame,
+            parent_cols: list[str]) -> DataFrame:
+    """Non-null references of child tables with no parent row.
+
+    ``children`` are (table, name) pairs that all reference the same parent
+    key through ``cols``; their references are stacked and anti-joined once.
+    """
     names = [f"k{i}" for i in range(len(cols))]
+    refs = None
+    for child, child_name in children:
+        r = child.select(F.lit(f"{child_name}.{','.join(cols)}").alias("relation"),
+                         *[F.col(c).alias(n) for c, n in zip(cols, names)])
+        for n in names:
+            r = r.where(F.col(n).isNotNull())
+        refs = r if refs is None else refs.unionByName(r)
+    keys = parent.select(*[F.col(c).alias(n) for c, n in zip(parent_cols, names)]).distinct()
     return (
         refs.join(keys, names, "left_anti")
-        .groupBy(*names).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(f"{child_name}.{','.join(cols)}").alias("relation"), _key_text(names).alias("value"), "rows")
+        .groupBy("relation", *names).agg(F.count(F.lit(1)).alias("rows"))
+        .select("relation", _key_text(names).alias("value"), "rows")
     )
 
 
 def warehouse_orphans(w: dict[str, DataFrame]) -> DataFrame:
     """Fact references with no dimension row, and lines with no header."""
+    facts = ("fact_receipt", "fact_receipt_item", "fact_invoice", "fact_invoice_item")
     parts = [
-        orphans(w["fact_receipt"], "fact_receipt", ["vendor_id"], w["dim_vendor"], ["vendor_id"]),
-        orphans(w["fact_receipt_item"], "fact_receipt_item", ["vendor_id"], w["dim_vendor"], ["vendor_id"]),
-        orphans(w["fact_invoice"], "fact_invoice", ["vendor_id"], w["dim_vendor"], ["vendor_id"]),
-        orphans(w["fact_invoice_item"], "fact_invoice_item", ["vendor_id"], w["dim_vendor"], ["vendor_id"]),
-        orphans(w["fact_invoice"], "fact_invoice", ["buyer_id"], w["dim_buyer"], ["buyer_id"]),
-        orphans(w["fact_receipt_item"], "fact_receipt_item", ["item_id"], w["dim_item"], ["item_id"]),
-        orphans(w["fact_invoice_item"], "fact_invoice_item", ["item_id"], w["dim_item"], ["item_id"]),
-        orphans(w["fact_receipt_item"], "fact_receipt_item", ["vendor_id", "receipt_id"],
+        orphans([(w[n], n) for n in facts], ["vendor_id"], w["dim_vendor"], ["vendor_id"]),
+        orphans([(w["fact_invoice"], "fact_invoice")], ["buyer_id"], w["dim_buyer"], ["buyer_id"]),
+        orphans([(w[n], n) for n in ("fact_receipt_item", "fact_invoice_item")], ["item_id"],
+                w["dim_item"], ["item_id"]),
+        orphans([(w["fact_receipt_item"], "fact_receipt_item")], ["vendor_id", "receipt_id"],
                 w["fact_receipt"], ["vendor_id", "receipt_id"]),
-        orphans(w["fact_invoice_item"], "fact_invoice_item", ["vendor_id", "invoice_id"],
+        orphans([(w["fact_invoice_item"], "fact_invoice_item")], ["vendor_id", "invoice_id"],
                 w["fact_invoice"], ["vendor_id", "invoice_id"]),
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -97,13 +104,12 @@ def warehouse_orphans(w: dict[str, DataFrame]) -> DataFrame:
 
 def shop_orphans(s: dict[str, DataFrame]) -> DataFrame:
     """Shop-table references with no parent: models, baskets and shops."""
-    parts = [
-        orphans(s["stock_levels"], "stock_levels", ["shoe_id"], s["shoe_catalog"], ["shoe_id"]),
-        orphans(s["basket_lines"], "basket_lines", ["basket_id"], s["baskets"], ["basket_id"]),
-    ]
-    for name in ("stock_levels", "client_accounts", "baskets", "landing_files", "shop_archives"):
-        parts.append(orphans(s[name], name, ["shop_code"], s["shops"], ["shop_code"]))
-    return reduce(DataFrame.unionByName, parts)
+    with_shop = ("stock_levels", "client_accounts", "baskets", "landing_files", "shop_archives")
+    return reduce(DataFrame.unionByName, [
+        orphans([(s["stock_levels"], "stock_levels")], ["shoe_id"], s["shoe_catalog"], ["shoe_id"]),
+        orphans([(s["basket_lines"], "basket_lines")], ["basket_id"], s["baskets"], ["basket_id"]),
+        orphans([(s[n], n) for n in with_shop], ["shop_code"], s["shops"], ["shop_code"]),
+    ])
 
 
 def check_foreign_keys(warehouse: dict[str, DataFrame], shop: dict[str, DataFrame]) -> DataFrame:

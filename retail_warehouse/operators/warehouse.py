@@ -328,10 +328,12 @@ class Warehouse:
         self.receipts = of_type(chosen, "receipt")
         self.invoices = of_type(chosen, "invoice")
 
-    def persist(self) -> "Warehouse":
+    def persist(self, with_rejects: bool = True) -> "Warehouse":
+        """Keep the chosen copies (and, for the reject list, the parse)."""
         from pyspark import StorageLevel
 
-        self.parsed = self.parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        if with_rejects:
+            self.parsed = self.parsed.persist(StorageLevel.MEMORY_AND_DISK)
         self._split(choose_copies(documents(self.parsed)).persist(StorageLevel.MEMORY_AND_DISK))
         return self
 
