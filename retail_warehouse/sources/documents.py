@@ -166,29 +166,66 @@ def _receipt_from_json(j: Column) -> tuple[Column, Column]:
     return wire, j.getField(CORRUPT).isNotNull()
 
 
-def _receipt_from_xml(x: Column) -> tuple[Column, Column]:
-    by_field = {f: C.blank_to_null(x.getField(tag)) for tag, f in RECEIPT_XML_TAGS.items()}
-    by_field["items"] = _items(x.getField("Items").getField("Item"), RECEIPT_ITEM_FIELDS)
+def _exact(tags: Column, tag: str, value: Column) -> Column:
+    """The value only when the document has an element named exactly ``tag``.
+
+    Spark's XML reader matches element names regardless of case; names in
+    these documents are case-sensitive, so a field whose exact tag is absent
+    stays null. ``tags`` is null for a document whose element names all
+    match a known name exactly (or no known name at all), the usual case,
+    and then nothing is looked up.
+    """
+    return F.when(tags.isNull() | F.array_contains(tags, tag), value)
+
+
+def _receipt_from_xml(x: Column, tags: Column) -> tuple[Column, Column]:
+    by_field = {f: _exact(tags, tag, C.blank_to_null(x.getField(tag))) for tag, f in RECEIPT_XML_TAGS.items()}
+    items = F.transform(
+        x.getField("Items").getField("Item"),
+        lambda it: F.struct(*[_exact(tags, n, C.blank_to_null(it.getField(n))).alias(n) for n in RECEIPT_ITEM_FIELDS]),
+    )
+    has_items = tags.isNull() | (F.array_contains(tags, "Items") & F.array_contains(tags, "Item"))
+    by_field["items"] = F.coalesce(F.when(has_items, items), F.array().cast(T.ArrayType(RECEIPT_ITEM_WIRE)))
     wire = F.struct(*[by_field[n].alias(n) for n in RECEIPT_FIELDS])
     return wire, x.getField(CORRUPT).isNotNull()
 
 
-def _invoice_from_xml(x: Column) -> tuple[Column, Column]:
-    by_field = {f: C.blank_to_null(x.getField(tag)) for tag, f in INVOICE_XML_TAGS.items()}
+def _invoice_from_xml(x: Column, tags: Column) -> tuple[Column, Column]:
+    by_field = {f: _exact(tags, tag, C.blank_to_null(x.getField(tag))) for tag, f in INVOICE_XML_TAGS.items()}
     b = x.getField("Buyer")
-    buyer = F.struct(*[C.blank_to_null(b.getField(tag)).alias(f) for tag, f in BUYER_XML_TAGS.items()])
-    by_field["buyer"] = _null_struct_to_null(F.when(b.isNotNull(), buyer), BUYER_FIELDS)
+    buyer = F.struct(*[_exact(tags, tag, C.blank_to_null(b.getField(tag))).alias(f)
+                       for tag, f in BUYER_XML_TAGS.items()])
+    by_field["buyer"] = _null_struct_to_null(F.when(b.isNotNull() & (tags.isNull() | F.array_contains(tags, "Buyer")), buyer),
+                                             BUYER_FIELDS)
     items = F.transform(
         x.getField("Items").getField("Item"),
         lambda it: F.struct(
-            *[C.blank_to_null(it.getField(tag)).alias(f) for tag, f in INVOICE_ITEM_XML_TAGS.items()]
+            *[_exact(tags, tag, C.blank_to_null(it.getField(tag))).alias(f) for tag, f in INVOICE_ITEM_XML_TAGS.items()]
         ),
     )
-    by_field["items"] = F.coalesce(items, F.array().cast(T.ArrayType(INVOICE_ITEM_WIRE)))
+    has_items = tags.isNull() | (F.array_contains(tags, "Items") & F.array_contains(tags, "Item"))
+    by_field["items"] = F.coalesce(F.when(has_items, items), F.array().cast(T.ArrayType(INVOICE_ITEM_WIRE)))
     wire = F.struct(*[by_field[n].alias(n) for n in INVOICE_FIELDS])
     return wire, x.getField(CORRUPT).isNotNull()
 
 
+# Every element name the receipt and invoice readers look for.
+KNOWN_XML_TAGS = sorted(
+    {"Receipt", "Invoice", "Items", "Item", "Buyer"} | set(RECEIPT_XML_TAGS) | set(RECEIPT_ITEM_FIELDS)
+    | set(INVOICE_XML_TAGS) | set(BUYER_XML_TAGS) | set(INVOICE_ITEM_XML_TAGS)
+)
+
+
+def xml_tags_if_case_differs(text) -> Column:
+    """Element names of an XML text, or null when none differs only in case
+    from a name the readers look for."""
+    tags = F.array_distinct(F.regexp_extract_all(C._col(text), F.lit(r"<([A-Za-z_][A-Za-z0-9_.-]*)"), 1))
+    exact = F.array(*[F.lit(t) for t in KNOWN_XML_TAGS])
+    lowered = F.array(*[F.lit(t.lower()) for t in KNOWN_XML_TAGS])
+    odd = F.exists(tags, lambda t: F.array_contains(lowered, F.lower(t)) & ~F.array_contains(exact, t))
+    return F.when(odd, tags)
+
+
 # ---------------------------------------------------------------- EDIFACT
 
 
@@ -350,6 +387,7 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
         F.when(ok & is_rj, F.from_json(text, _JSON_RECEIPT_SCHEMA, _JSON_OPTIONS)).alias("rj"),
         F.when(ok & is_rx, F.from_xml(text, _XML_RECEIPT_SCHEMA, _XML_OPTIONS)).alias("rx"),
         F.when(ok & is_ix, F.from_xml(text, _XML_INVOICE_SCHEMA, _XML_OPTIONS)).alias("ix"),
+        F.when(ok & (is_rx | is_ix), xml_tags_if_case_differs(text)).alias("tags"),
         F.when(ok & is_ie, edifact_segments(text)).alias("segs"),
         F.when(ok & is_rx, _root_is(text, "Receipt"))
         .when(ok & is_ix, _root_is(text, "Invoice"))
@@ -357,14 +395,14 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
     )
     segs = F.col("segs")
     step3 = fence(step2.select(
-        *meta, "route_reason", "utf8", "rj", "rx", "ix", "shape_ok",
+        *meta, "route_reason", "utf8", "rj", "rx", "ix", "tags", "shape_ok",
         segs.isNotNull().alias("edi"),
         F.when(segs.isNotNull(), _edifact_line_groups(segs)).alias("groups"),
         *edifact_header(segs),
     ))
     rj, rj_bad = _receipt_from_json(F.col("rj"))
-    rx, rx_bad = _receipt_from_xml(F.col("rx"))
-    ix, ix_bad = _invoice_from_xml(F.col("ix"))
+    rx, rx_bad = _receipt_from_xml(F.col("rx"), F.col("tags"))
+    ix, ix_bad = _invoice_from_xml(F.col("ix"), F.col("tags"))
     ie = _invoice_from_edifact(lambda name: F.col(f"seg_{name}"), F.col("groups"))
     step4 = step3.select(
         *meta, "route_reason", "utf8",
