@@ -4,6 +4,7 @@ Vendor names, tax ids and file names are made up for these tests.
 """
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,15 @@ def test_late_files_are_listed_with_whole_seconds_of_delay(spark):
         "modified_at", F.lit(datetime(2025, 6, 23, 14, 0, 7, 900000)).cast("timestamp_ntz"))
     r = arrivals.late_file_report(df).collect()[0]
     assert r["delay_seconds"] == 6000
+
+
+def test_total_and_vat_checks_flag_wrong_arithmetic(spark):
+    from retail_warehouse.operators import reports
+
+    wrong = INVOICE_EDIFACT.replace("MOA+77:602.88", "MOA+77:600.00").replace("PRI+AAA:200.96", "PRI+AAA:200.97")
+    wh = W.Warehouse(landing_rows(spark, [("invoice_2025_06_23__12_20_47.edi", enc(wrong))]))
+    mism = [(r["check"], r["header"], r["lines"]) for r in reports.document_total_mismatches(wh.receipts, wh.invoices).collect()]
+    assert mism == [("net", Decimal("600.00"), Decimal("602.88"))]
+    vat = {(r["rule"], r["expected"], r["found"]) for r in reports.invoice_vat_check(wh.table("fact_invoice_item")).collect()}
+    assert vat == {("net_unit", Decimal("200.96"), Decimal("200.97")),
+                   ("net_value", Decimal("602.91"), Decimal("602.88"))}
