@@ -70,3 +70,24 @@ def test_total_and_vat_checks_flag_wrong_arithmetic(spark):
     vat = {(r["rule"], r["expected"], r["found"]) for r in reports.invoice_vat_check(wh.table("fact_invoice_item")).collect()}
     assert vat == {("net_unit", Decimal("200.96"), Decimal("200.97")),
                    ("net_value", Decimal("602.91"), Decimal("602.88"))}
+
+
+def test_copy_conflicts_and_segment_counts(spark):
+    from retail_warehouse.operators import quality
+    from retail_warehouse.sources import documents as D
+
+    from test_documents import RECEIPT_XML
+
+    moved = RECEIPT_JSON.replace("ul. Testowa 1 Miasto Polska", "ul. Inna 5 Miasto Polska")
+    bad_count = INVOICE_EDIFACT.replace("UNT+18+", "UNT+17+")
+    landing = landing_rows(spark, [
+        ("receipt_2025_06_23__12_20_07.json", enc(moved)),
+        ("receipt_2025_06_23__12_20_07.xml", enc(RECEIPT_XML)),
+        ("invoice_2025_06_23__12_20_47.edi", enc(bad_count)),
+    ])
+    conflicts = {(r["file_id"], r["field"]) for r in
+                 quality.format_copy_conflicts(W.documents(D.parse_landing_files(landing))).collect()}
+    assert (1, "vendor_address") in conflicts and (1, "lines") in conflicts and (1, "totals") in conflicts
+    assert all(fid == 1 for fid, _ in conflicts)
+    counts = [tuple(r) for r in quality.edifact_segment_count_check(D.parse_landing_with_text(landing)).collect()]
+    assert counts == [(3, 17, 18, True)]
