@@ -182,10 +182,15 @@ def currency_set_text(codes) -> Column:
 
 
 def xml_text(c) -> Column:
-    """Text escaped for an XML element body; null becomes empty."""
+    """Text escaped for an XML element body; null becomes empty.
+
+    A carriage return is written as a reference, since parsers turn a bare
+    one into a line feed.
+    """
     s = F.coalesce(_col(c).cast("string"), F.lit(""))
     s = F.replace(s, F.lit("&"), F.lit("&amp;"))
     s = F.replace(s, F.lit("<"), F.lit("&lt;"))
+    s = F.replace(s, F.lit("\r"), F.lit("&#13;"))
     return F.replace(s, F.lit(">"), F.lit("&gt;"))
 
 

@@ -442,11 +442,10 @@ def client_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_buyer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Buyer groups; the buyer dimension is written once, rounds are checkpointed."""
+    """Buyer groups; the buyer dimension is written once."""
     out = new_run_dir(spark, "buyers")
     _warehouse(spark, tables_dir).table("dim_buyer").write.parquet(out)
-    shared_work_dir(spark)
-    return CL.link_buyer_identities(spark.read.parquet(out), checkpoint=lambda df: df.checkpoint())
+    return CL.link_buyer_identities(spark, spark.read.parquet(out))
 
 
 # ---------------------------------------------------------------- document quality

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_warehouse.operators.components import connected_components
+
 # Unicode white space at either end of a text.
 SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
 
@@ -39,10 +41,10 @@ def merge_client_accounts(clients: DataFrame) -> DataFrame:
 def client_segments(clients: DataFrame) -> DataFrame:
     """Segments of the merged client base for joint marketing.
 
-    Each customer (normalized email) gets an account-age band (years since
-    the first account, measured at the newest account date in the data), a
-    location (country of the earliest account) and a reach band (accounts in
-    one shop or several). Returns customers per segment.
+    One row per customer (normalized email): an account-age band (years since
+    the first account, measured at the newest account date in the data), the
+    country of the earliest account and a reach band (accounts in one shop or
+    several), so that each segment can be addressed.
     """
     merged = clients.groupBy(normalized_email("client_email").alias("email")).agg(
         F.min("client_acc_created_at").alias("first_created"),
@@ -59,9 +61,8 @@ def client_segments(clients: DataFrame) -> DataFrame:
         .otherwise(F.lit("loyal"))
     )
     reach = F.when(F.col("shops") > 1, F.lit("multi_shop")).otherwise(F.lit("single_shop"))
-    return merged.groupBy(
-        age.alias("account_age"), F.coalesce("country", F.lit("unknown")).alias("country"), reach.alias("reach")
-    ).agg(F.count(F.lit(1)).alias("customers"))
+    return merged.select(
+        "email", age.alias("account_age"), F.coalesce("country", F.lit("unknown")).alias("country"), reach.alias("reach"))
 
 
 def buyer_link_keys(dim_buyer: DataFrame) -> DataFrame:
@@ -80,36 +81,20 @@ def buyer_link_keys(dim_buyer: DataFrame) -> DataFrame:
     return dim_buyer.select("buyer_id", F.explode(keys).alias("key")).where(F.col("key").isNotNull()).distinct()
 
 
-def link_buyer_identities(dim_buyer: DataFrame, checkpoint=None, max_rounds: int = 100) -> DataFrame:
-    """Connected components of buyer records linked by shared keys.
+def link_buyer_identities(spark: SparkSession, dim_buyer: DataFrame) -> DataFrame:
+    """Groups of buyer records linked by shared keys, links being transitive.
 
-    Records and keys form a bipartite graph, so a key shared by many records
-    adds one edge per record instead of one per pair. Each round gives every
-    key the smallest label of its records and every record the smallest
-    label of its keys (both partial aggregations); labels stop changing after
-    at most the component diameter in rounds. ``checkpoint`` (a function of
-    a DataFrame) cuts the growing lineage between rounds.
+    Each record is linked to the smallest record of each of its keys, so a
+    key shared by many records adds one edge per record instead of one per
+    pair. Chains of any length are followed to their end.
     """
-    edges = buyer_link_keys(dim_buyer)
-    labels = dim_buyer.select("buyer_id", F.col("buyer_id").alias("label"))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "buyer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("buyer_id").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "buyer_id", "left").select(
-            "buyer_id",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.coalesce("offered", "label") < F.col("label")).alias("changed"),
-        )
-        if checkpoint is not None:
-            updated = checkpoint(updated)
-        if updated.where("changed").isEmpty():
-            labels = updated.select("buyer_id", "label")
-            break
-        labels = updated.select("buyer_id", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "buyer_id", F.col("label").alias("group_id"), "group_size"
-    )
+    keys = buyer_link_keys(dim_buyer)
+    first = keys.groupBy("key").agg(F.min("buyer_id").alias("first"))
+    groups = connected_components(spark, keys.join(first, "key").select("buyer_id", "first"))
+    labels = dim_buyer.select("buyer_id").join(groups.withColumnRenamed("node", "buyer_id"), "buyer_id", "left").select(
+        "buyer_id", F.coalesce("component", "buyer_id").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("buyer_id", "group_id", "group_size")
 
 
 # Reference SQL (DuckDB, tables as views under their names) of the client

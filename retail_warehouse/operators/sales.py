@@ -156,32 +156,27 @@ def forecast_item_demand(
 ) -> DataFrame:
     """Weekly units forecast per shop and product, with stock cover.
 
-    The forecast is the mean weekly units over the last ``history_weeks``
-    weeks of the data (weeks without sales count 0), repeated for each of
-    the next ``horizon_weeks`` weeks; ``weeks_of_cover`` divides the
-    current stock by it.
+    Every product that a shop stocks or ever sold gets a row for each of the
+    next ``horizon_weeks`` weeks. The forecast is its mean weekly units over
+    the last ``history_weeks`` full weeks of the data (weeks without sales
+    count 0), so that a product no longer sold is forecast 0;
+    ``weeks_of_cover`` divides the current stock by it. The week of the
+    newest sale counts only if that sale was on its Sunday.
     """
-    week = F.date_trunc("week", "sold_at").cast("date")
-    lines = _shop_lines(baskets, basket_lines).withColumn("week", week)
-    last_week = baskets.agg(F.max(F.date_trunc("week", "sold_at")).cast("date").alias("w")).first()["w"]
-    if last_week is None:
-        first_hist = last_week
-    else:
-        import datetime as _dt
-        first_hist = last_week - _dt.timedelta(weeks=history_weeks - 1)
-    recent = lines.where(F.col("week") >= F.lit(first_hist))
-    rate = recent.groupBy("shop_code", F.col("item_barcode").alias("product_id")).agg(
-        (F.sum("quantity") / F.lit(history_weeks)).cast("double").alias("weekly_units")
-    )
-    with_stock = rate.join(stock.select("shop_code", "product_id", "product_quantity"),
-                           ["shop_code", "product_id"], "left")
+    lines = _shop_lines(baskets, basket_lines)
+    newest = F.max("sold_at").cast("date")
+    end = F.lit(baskets.agg(F.date_trunc("week", F.date_add(newest, 1)).cast("date").alias("end")).first()["end"])
+    rate = lines.groupBy("shop_code", F.col("item_barcode").alias("product_id")).agg(
+        (F.coalesce(F.sum(F.when(
+            (F.col("sold_at") >= F.date_sub(end, 7 * history_weeks)) & (F.col("sold_at") < end), F.col("quantity"))),
+            F.lit(0)) / F.lit(history_weeks)).cast("double").alias("weekly_units"))
+    with_stock = rate.join(stock.select("shop_code", "product_id", "product_quantity"), ["shop_code", "product_id"], "full")
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks)))
+    units = F.coalesce("weekly_units", F.lit(0.0))
     return with_stock.select(
-        "shop_code", "product_id", ahead.alias("weeks_ahead"),
-        F.col("weekly_units").alias("forecast_units"),
-        "product_quantity",
-        F.when(F.col("weekly_units") > 0, F.col("product_quantity") / F.col("weekly_units")).alias("weeks_of_cover"),
-    ).withColumn("week_start", F.date_add(F.lit(last_week), F.col("weeks_ahead") * 7))
+        "shop_code", "product_id", ahead.alias("weeks_ahead"), units.alias("forecast_units"), "product_quantity",
+        F.when(units > 0, F.col("product_quantity") / units).alias("weeks_of_cover"),
+    ).withColumn("week_start", F.date_add(end, (F.col("weeks_ahead") - 1) * 7))
 
 
 # Reference SQL (DuckDB, tables as views under their names) of the sales

@@ -18,8 +18,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from retail_warehouse.session import path_exists
 from retail_warehouse.operators import warehouse as W
 from retail_warehouse.plans.build import FACT_DATE
 
@@ -39,10 +39,7 @@ LOAD_ORDER = DIMENSIONS + FACTS
 
 
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{store}/{name}")
-    except AnalysisException:
-        return None
+    return spark.read.parquet(f"{store}/{name}") if path_exists(spark, f"{store}/{name}") else None
 
 
 def _month(df: DataFrame, name: str) -> DataFrame:
@@ -52,6 +49,10 @@ def _month(df: DataFrame, name: str) -> DataFrame:
 def append_new_keys(spark: SparkSession, df: DataFrame, store: str, name: str, staging: str) -> DataFrame:
     """Append the rows of ``df`` whose key the stored table lacks.
 
+    Keys are compared with those of all months: a document without a date, or
+    one whose date was corrected since, is stored once all the same. The scan
+    of the store reads the key columns only.
+
     The new rows are written to ``staging`` first and appended from there,
     so the returned rows are exactly the appended ones even after the store
     has changed.
@@ -60,9 +61,6 @@ def append_new_keys(spark: SparkSession, df: DataFrame, store: str, name: str, s
     batch = _month(df, name) if name in FACT_DATE else df
     stored = read_stored(spark, store, name)
     if stored is not None:
-        if name in FACT_DATE:
-            months = [r["month"] for r in batch.select("month").distinct().collect()]
-            stored = stored.where(F.col("month").isin(months))
         stored_keys = stored.select(*[F.col(k).alias(f"_s_{k}") for k in key]).distinct()
         cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in key]
         batch = batch.join(stored_keys, cond, "left_anti")

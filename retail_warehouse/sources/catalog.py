@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from retail_warehouse.session import path_exists
 from retail_warehouse.functions import columns as C
 
 CATALOG_COLUMNS = ("shoe_id", "shoe_brand", "shoe_model_name", "shoe_category", "shoe_price", "currency")
@@ -27,7 +27,7 @@ def read_catalog_csv(raw: DataFrame) -> DataFrame:
     """
     rows = raw.distinct()
     has_currency = "currency" in raw.columns
-    price = F.regexp_replace(F.trim(F.col("shoe_price")), ",", ".")
+    price = F.regexp_replace(F.regexp_replace("shoe_price", r"(?U)^\s+|\s+$", ""), ",", ".")
     out = []
     for n in CATALOG_COLUMNS:
         if n == "shoe_price":
@@ -61,17 +61,16 @@ def export_catalog_csv(catalog: DataFrame, path: str) -> None:
     (
         text.coalesce(1).write.mode("errorifexists")
         .option("header", "true").option("escape", '"').option("nullValue", "")
-        .option("emptyValue", "").csv(path)
+        .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false").csv(path)
     )
 
 
 def table_state(spark: SparkSession, path: str) -> str:
     """``missing``, ``empty`` or ``filled`` for a Parquet table folder."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return "missing"
-    return "empty" if df.isEmpty() else "filled"
+    return "empty" if spark.read.parquet(path).isEmpty() else "filled"
 
 
 def seed_if_empty(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:

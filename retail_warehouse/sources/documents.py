@@ -130,6 +130,12 @@ _XML_OPTIONS = {
 }
 
 
+def _one_json_object(text: Column) -> Column:
+    """Whether the text is one well-formed JSON value with nothing after it."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
 def _root_is(text: Column, root: str) -> Column:
     return text.rlike(r"(?s)^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<" + root + r"[\s/>]")
 
@@ -389,7 +395,8 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
         F.when(ok & is_ix, F.from_xml(text, _XML_INVOICE_SCHEMA, _XML_OPTIONS)).alias("ix"),
         F.when(ok & (is_rx | is_ix), xml_tags_if_case_differs(text)).alias("tags"),
         F.when(ok & is_ie, edifact_segments(text)).alias("segs"),
-        F.when(ok & is_rx, _root_is(text, "Receipt"))
+        F.when(ok & is_rj, _one_json_object(text))
+        .when(ok & is_rx, _root_is(text, "Receipt"))
         .when(ok & is_ix, _root_is(text, "Invoice"))
         .when(ok & is_ie, edifact_closed(text)).alias("shape_ok"),
     )
@@ -408,7 +415,7 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
         *meta, "route_reason", "utf8",
         F.when(F.col("rj").isNotNull(), rj).when(F.col("rx").isNotNull(), rx).alias("receipt"),
         F.when(F.col("ix").isNotNull(), ix).when(F.col("edi"), ie).alias("invoice"),
-        F.when(F.col("rj").isNotNull(), rj_bad)
+        F.when(F.col("rj").isNotNull(), rj_bad | ~F.col("shape_ok"))
         .when(F.col("rx").isNotNull(), rx_bad | ~F.col("shape_ok"))
         .when(F.col("ix").isNotNull(), ix_bad | ~F.col("shape_ok"))
         .when(F.col("edi"), ~F.col("shape_ok"))

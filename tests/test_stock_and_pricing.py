@@ -118,10 +118,18 @@ def test_link_buyer_identities_equals_union_find(spark):
         (7, "Epsilon", "444", None, None),
     ]
     df = spark.createDataFrame(rows, "buyer_id bigint, buyer_name string, buyer_vat string, buyer_eori string, buyer_regon string")
-    got = {r["buyer_id"]: (r["group_id"], r["group_size"]) for r in clients.link_buyer_identities(df).collect()}
+    got = {r["buyer_id"]: (r["group_id"], r["group_size"]) for r in clients.link_buyer_identities(spark, df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 6: (6, 1), 7: (7, 1)}
 
 
+def test_a_long_chain_of_buyer_records_is_one_company(spark):
+    # Made-up records: each shares one tax id with the next.
+    rows = [(i, None, f"v{i // 2}", f"e{(i + 1) // 2}", None) for i in range(400)]
+    df = spark.createDataFrame(rows, "buyer_id bigint, buyer_name string, buyer_vat string, buyer_eori string, buyer_regon string")
+    got = clients.link_buyer_identities(spark, df).collect()
+    assert len(got) == 400 and {(r["group_id"], r["group_size"]) for r in got} == {(0, 400)}
+
+
 def test_sample_products_is_repeatable_and_capped(spark):
     stock_rows, _, _ = _random_sales()
     catalog = spark.createDataFrame([("S", "B", "M", "C", Decimal("1.00"), "EUR")],

@@ -99,3 +99,24 @@ def test_daily_revenue_adds_up_to_document_totals(spark, data_root):
     r = jobs.fact_receipt(spark, folder).agg(F.sum("value_sum")).first()[0] or 0
     i = jobs.fact_invoice(spark, folder).agg(F.sum("value_sum_gross")).first()[0] or 0
     assert total == r + i
+
+
+def test_facts_are_stored_once_whatever_their_month(spark, tmp_path):
+    # Made-up receipts: one without a date, one whose date moves to another month.
+    from datetime import datetime
+
+    from retail_warehouse.plans import load
+
+    key = load.TABLE_KEYS["fact_receipt"]
+    date = load.FACT_DATE["fact_receipt"]
+    kinds = {"vendor_id": "bigint"}
+    ddl = ", ".join(f"{k} {kinds.get(k, 'string')}" for k in key) + f", {date} timestamp_ntz"
+
+    def batch(*rows):
+        return spark.createDataFrame([(*([1, name][:len(key)]), at) for name, at in rows], ddl)
+
+    first = batch(("a", None), ("b", datetime(2025, 1, 31)))
+    again = batch(("a", None), ("b", datetime(2025, 2, 1)), ("c", None))
+    added = [load.append_new_keys(spark, df, str(tmp_path / "store"), "fact_receipt", str(tmp_path / f"s{i}")).count()
+             for i, df in enumerate((first, again, again))]
+    assert added == [2, 1, 0]
