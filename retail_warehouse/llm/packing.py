@@ -125,7 +125,7 @@ def pack(spark: SparkSession, examples: DataFrame, tokens_col: str = "tokens", l
                 .append_column("sequence_id", pa.array(sequence, mask=~good))
                 .append_column("offset", pa.array(offset, mask=~good)))
 
-    shape = examples.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long")).schema
+    shape = examples.withColumn("sequence_id", F.lit(None).cast("long")).withColumn("offset", F.lit(None).cast("long")).schema
     share = F.pmod(F.xxhash64(*examples.columns), F.lit(shares))
     return examples.withColumn("_share", share).groupBy("_share").applyInArrow(packed, shape)
 
