@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from retail_warehouse.llm.text import _power_tables, byte_buffer, chunks, mix64
 from retail_warehouse.session import new_run_dir
@@ -30,8 +31,6 @@ START = 32
 #: that share a suffix start and are still compared in one task.
 TASK_BYTES = 24 << 20
 MOST_ALIKE = 50_000
-#: Rows with few enough matches to be sent to every task; beyond it texts are joined by row.
-BROADCAST_ROWS = 2_000_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -130,46 +129,48 @@ def _runs_of(table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class SuffixFamily:
-    """Levels of sparse suffix arrays, as tables (start, row, first), with the starts found twice."""
+    """Levels of sparse suffix arrays, by rank, as tables (start, row, first, twin).
+
+    ``twin`` marks a suffix whose start occurs again in the same level.
+    """
 
     spark: SparkSession
-    levels: dict[int, list[str]] = field(default_factory=dict)
-    matches: list[DataFrame] = field(default_factory=list)
-    folder: str = ""
+    levels: dict[int, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.folder = self.folder or new_run_dir(self.spark, "suffixes")
+        self.folder = new_run_dir(self.spark, "suffixes")
         self.written = 0
 
     def _write(self, suffixes: DataFrame) -> str:
         self.written += 1
         path = f"{self.folder}/array-{self.written}"
-        suffixes.sortWithinPartitions("start").write.parquet(path)
+        alike = Window.partitionBy("start").orderBy("start")
+        (suffixes.select("start", "row", "first", (F.count(F.lit(1)).over(alike) > 1).alias("twin"))
+         .write.parquet(path))
         return path
 
-    def table(self) -> DataFrame:
-        """All suffixes of all levels."""
-        return self.spark.read.parquet(*(p for paths in self.levels.values() for p in paths))
-
     def add(self, batch: DataFrame) -> None:
-        """Index a batch of suffixes and note the starts it repeats."""
-        path = self._write(batch.repartition("start"))
-        array = self.spark.read.parquet(path)
-        self.matches.append(array.groupBy("start").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("start"))
-        if self.levels:
-            self.matches.append(self.table().select("start").join(array.select("start").distinct(), "start", "left_semi"))
-        rank = 0
+        """Index a batch of suffixes; levels of equal rank merge, which finds the starts they share."""
+        path, rank = self._write(batch), 0
         while rank in self.levels:
-            path = self._write(self.spark.read.parquet(path, *self.levels.pop(rank)).repartition("start"))
+            path = self._write(self.spark.read.parquet(path, self.levels.pop(rank)))
             rank += 1
-        self.levels[rank] = [path]
-
-    def repeated(self) -> DataFrame:
-        """The distinct starts that occur more than once."""
-        found = self.matches[0]
-        for more in self.matches[1:]:
-            found = found.union(more)
-        return found.distinct()
+        self.levels[rank] = path
+
+    def matched(self) -> DataFrame:
+        """(row, first) of all suffixes whose start occurs again in any level."""
+        arrays = [self.spark.read.parquet(path) for path in self.levels.values()]
+        found = None
+        for i, array in enumerate(arrays):
+            own = array.where("twin")
+            others = [a.select("start") for j, a in enumerate(arrays) if j != i]
+            if others:  # merge-scan of the levels that have not merged
+                starts = others[0]
+                for other in others[1:]:
+                    starts = starts.union(other)
+                own = own.union(array.where("NOT twin").join(starts, "start", "left_semi"))
+            found = own if found is None else found.union(own)
+        return found.select("row", "first")
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str = "text", length: int = 200,
@@ -183,17 +184,12 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str = "text",
     """
     folder = new_run_dir(spark, "repeated-text")
     source = docs.select("row", F.col(text_col).alias("text"))
-    (source.where(F.octet_length("text") >= length).mapInArrow(_suffixes(length), "start long, row long, first int")
-     .withColumn("batch", F.pmod(F.xxhash64("row"), F.lit(batches)).cast("int")).write.partitionBy("batch").parquet(f"{folder}/suffixes"))
-    suffixes = spark.read.schema("start long, row long, first int, batch int").parquet(f"{folder}/suffixes")
+    long = source.where(F.octet_length("text") >= length)
     family = SuffixFamily(spark)
     for batch in range(batches):
-        family.add(suffixes.where(F.col("batch") == batch).select("start", "row", "first"))
-    matched = family.table().join(family.repeated(), "start", "left_semi").groupBy("row").agg(F.collect_list("first").alias("firsts"))
-    matched.write.parquet(f"{folder}/matched")
-    matched = spark.read.parquet(f"{folder}/matched")
-    rows, places = matched.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("firsts")), F.lit(0))).first()
-    matched = F.broadcast(matched) if rows + places <= 2 * BROADCAST_ROWS else matched
+        family.add(long.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == batch)
+                   .mapInArrow(_suffixes(length), "start long, row long, first int"))
+    matched = family.matched().groupBy("row").agg(F.collect_list("first").alias("firsts"))
     source.join(matched, "row").select("row", "text", "firsts").mapInArrow(
         _contexts(length), "start long, row long, first int, bytes binary").write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
@@ -260,9 +256,8 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, id_col: str = "d
     (repeated_spans(spark, rows, "text", length).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
      .write.parquet(f"{folder}/spans"))
     spans = spark.read.parquet(f"{folder}/spans")
-    n, places = spans.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.join(F.broadcast(spans) if n + places <= BROADCAST_ROWS else spans, "row", "left").select("id", "text", "spans").mapInArrow(
+    return rows.join(spans, "row", "left").select("id", "text", "spans").mapInArrow(
         _cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
