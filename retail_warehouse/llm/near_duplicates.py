@@ -24,6 +24,9 @@ LEAST_MATCHES = 35
 #: as a list of ids (8 bytes each); beyond it the texts are joined by id.
 BROADCAST_IDS = 1_000_000
 
+#: Documents of a posting list that all others in it meet first.
+HEADS = 4
+
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -76,6 +79,15 @@ def _sets_of(width: int):
     return run
 
 
+def _single_shingles(batches):
+    """One row per document and shingle, from the sets as stored."""
+    for batch in batches:
+        for i, shingles in enumerate(batch.column(1)):
+            flat = np.frombuffer(shingles.as_buffer(), np.int64)
+            ids = batch.column(0).take(pa.array(np.full(len(flat), i)))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(flat)], ["id", "shingle"])
+
+
 def _confirm(percent: int):
     def run(batches):
         for batch in batches:
@@ -106,9 +118,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     few. Pairs that reach the match threshold are confirmed on full sets.
 
     Groups of thousands of near copies never meet pair by pair: every
-    document first meets one document of each posting list, and only
-    documents that are not yet connected to the bulk of a list meet the
-    others in it.
+    document first meets the ``HEADS`` most central documents of each posting
+    list, those whose signatures collide most often with all others, as an
+    original's do with its edited copies. Only documents that are not yet
+    connected to the bulk of a list meet the others in it, and only those
+    that can link: shingles found in no other document bound what a
+    document can share with any partner.
 
     A text that is null or without words has an empty set and is linked with
     nothing. Fewer than ``width`` words count as one shingle. Rows with equal
@@ -138,8 +153,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         posts.join(shared, "key")
         .withColumn("nth", F.row_number().over(rarest))
         .withColumn("of", F.count(F.lit(1)).over(Window.partitionBy("id")))
+        .withColumn("collisions", F.sum("docs").over(Window.partitionBy("id")))
         .where(F.col("nth") <= F.col("of") - (LEAST_MATCHES - 1))
-        .select("key", "id", "n"), "posted")
+        .select("key", "id", "n", "collisions"), "posted")
 
     active = posted.select("id").distinct()
     few = active.count() <= BROADCAST_IDS
@@ -168,8 +184,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     def grouped(links: DataFrame) -> DataFrame:
         return connected_components(spark, links)
 
-    # First, one document of each list stands for it, another in each list.
-    heads = posted.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), F.col("id").alias("head"))).alias("h"))
+    # First, a few central documents of each list stand for it, one from each share of its ids.
+    heads = posted.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(HEADS))).agg(
+        F.max(F.struct("collisions", F.col("id").alias("head"))).alias("h")).select("key", "h")
     meets = written(matched(
         posted.join(heads, "key").select(F.least("id", "h.head").alias("a"), F.greatest("id", "h.head").alias("b"))
         .where("a <> b").distinct()), "meets")
@@ -192,14 +209,25 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     members = written(
         posted.join(groups.withColumnRenamed("node", "id"), "id", "left")
         .select("key", "id", "n", F.coalesce("component", "id").alias("component")), "members")
-    bulk = (members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("docs"))
-            .groupBy("key").agg(F.max(F.struct("docs", "component")).alias("most"), F.count(F.lit(1)).alias("groups"))
-            .where("groups > 1").select("key", F.col("most.component").alias("bulk")))
+    bulk = (members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("docs"), F.min("n").alias("least"))
+            .groupBy("key").agg(F.max(F.struct("docs", "component")).alias("most"), F.count(F.lit(1)).alias("groups"),
+                                F.min("least").alias("least"))
+            .where("groups > 1").select("key", "least", F.col("most.component").alias("bulk")))
     members = members.join(bulk, "key")
+    lone = (wanted.join(members.select("id").distinct(), "id", "left_semi")
+            .mapInArrow(_single_shingles, f"id {id_type}, shingle long")
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("id")).where("docs = 1")
+            .groupBy("id").agg(F.count(F.lit(1)).alias("lone")))
+    # A link needs (100 + percent) * shared >= percent * (n + nx), and shared is at most n - lone:
+    # this bounds the size of a document's partners.
+    members = written(
+        members.join(lone, "id", "left").withColumn("widest", F.floor(
+            (F.col("n") - F.coalesce("lone", F.lit(0))) * (100 + percent) / percent + F.lit(1e-6)) - F.col("n"))
+        .where("widest >= least").drop("lone", "least"), "able")
     outside = members.where("component <> bulk").select(
-        "key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    rest = (outside.join(members, "key")
-            .where("cx <> component AND (component = bulk OR x < id)")
+        "key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), F.col("widest").alias("wx"))
+    rest = (outside.join(members.drop("collisions"), "key")
+            .where("cx <> component AND (component = bulk OR x < id) AND n <= wx AND nx <= widest")
             .where(F.least("n", "nx") * 100 >= F.greatest("n", "nx") * percent)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
     rest = rest.join(meets, ["a", "b"], "left_anti")
