@@ -74,6 +74,16 @@ def key64_unless_all_null(*parts) -> Column:
     return F.when(any_present, key64(*cols))
 
 
+def zoneless_time(text, pattern: str) -> Column:
+    """Text read by a pattern as a zoneless time; null if it is no real date and time.
+
+    The text is read as UTC and counted from 1970, so hours that the session's
+    time zone skips or repeats keep their written value.
+    """
+    utc = F.try_to_timestamp(F.concat(_col(text), F.lit(" +00:00")), F.lit(pattern + " xxx"))
+    return F.timestamp_add("SECOND", F.unix_seconds(utc), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def parse_document_time(c) -> Column:
     """Document time text to a zoneless timestamp.
 
@@ -81,8 +91,7 @@ def parse_document_time(c) -> Column:
     time wins; anything else (30 February, other spellings) gives null.
     """
     c = _col(c)
-    attempts = [F.try_to_timestamp(c, F.lit(p)) for p in DOCUMENT_TIME_PATTERNS]
-    return F.coalesce(*attempts).cast("timestamp_ntz")
+    return F.coalesce(*[zoneless_time(c, p) for p in DOCUMENT_TIME_PATTERNS])
 
 
 def truncate_time(unit: str, c) -> Column:

@@ -42,8 +42,13 @@ def _landing(spark, tables_dir):
     return L.spread_over_cores(table(spark, tables_dir, "landing_files"))
 
 
-def _warehouse(spark, tables_dir) -> W.Warehouse:
-    return W.Warehouse(_landing(spark, tables_dir))
+def _warehouse(spark, tables_dir, doc_type: str | None = None) -> W.Warehouse:
+    """Warehouse of all landed files, or of one document type: names tell the
+    type, so files of the other one are never parsed."""
+    landing = table(spark, tables_dir, "landing_files")
+    if doc_type:
+        landing = landing.where(L.document_type_of("file_name") == doc_type)
+    return W.Warehouse(L.spread_over_cores(landing))
 
 
 def _from_warehouse(spark, tables_dir, name, make) -> DataFrame:
@@ -93,8 +98,7 @@ def collect_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _warehouse(spark, tables_dir)
-    return W.dedupe_documents(wh.receipts, wh.invoices)
+    return W.dedupe_documents(_warehouse(spark, tables_dir).chosen)
 
 
 # ---------------------------------------------------------------- warehouse tables
@@ -605,6 +609,10 @@ def merge_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.dimensions_from_snapshot(LD.read_snapshot(spark, f"{run}/v2"))["dim_vendor"]
 
 
+# Tasks that archive requests are spread over; each waits for its shops in turn.
+PULL_TASKS = 64
+
+
 def pull_shop_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request each shop's archive since the previous hour, on the executors.
 
@@ -615,7 +623,7 @@ def pull_shop_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     requests = AR.pull_cutoffs(table(spark, tables_dir, "shops"), DEFAULT_RUN_TIME)
     out = new_run_dir(spark, "pulls")
-    AZ.pull_shop_archives(requests, timeout=10.0).write.parquet(out)
+    AZ.pull_shop_archives(requests.repartition(PULL_TASKS), timeout=10.0).write.parquet(out)
     pulled = spark.read.parquet(out)
     pulled.where(F.col("http_status").isNull() | (F.col("http_status") != 200)).drop("payload") \
         .write.parquet(f"{out}-failed")
@@ -645,8 +653,7 @@ def union_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_document_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _warehouse(spark, tables_dir)
-    return W.union_document_types(wh.receipts, wh.invoices)
+    return W.union_document_types(_warehouse(spark, tables_dir).chosen)
 
 
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

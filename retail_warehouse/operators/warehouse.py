@@ -92,23 +92,21 @@ def choose_copies(docs: DataFrame) -> DataFrame:
     return chosen.select(*DOC_KEY, "best.doc.*", "copies")
 
 
-def dedupe_documents(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
-    cols = [*DOC_KEY, F.col("file_id").alias("chosen_file_id"), "copies"]
-    return chosen_receipts.select(*cols).unionByName(chosen_invoices.select(*cols))
+def dedupe_documents(chosen: DataFrame) -> DataFrame:
+    """The chosen file of each document of either type, and its number of copies."""
+    return chosen.select(*DOC_KEY, F.col("file_id").alias("chosen_file_id"), "copies")
 
 
 # ---------------------------------------------------------------- dimensions
 
 
-def dim_item(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
+def dim_item(chosen: DataFrame) -> DataFrame:
     """One row per barcode on any chosen line, with the smallest label."""
-    def labels_of(chosen):
-        return chosen.select(F.explode("items").alias("item")).select(
-            F.col("item.item_barcode").alias("item_barcode"),
-            F.col("item.item_name_brand_size").alias("label"),
-        )
+    def labels_of(doc_type):
+        return F.transform(f"{doc_type}.items", lambda item: F.struct(
+            item.getField("item_barcode").alias("item_barcode"), item.getField("item_name_brand_size").alias("label")))
 
-    labels = labels_of(chosen_receipts).unionByName(labels_of(chosen_invoices)).where(
+    labels = chosen.select(F.inline(F.coalesce(labels_of("receipt"), labels_of("invoice")))).where(
         F.col("item_barcode").isNotNull()
     )
     return dim_item_from_state(labels.groupBy("item_barcode").agg(F.min("label").alias("item_name_brand_size")))
@@ -169,14 +167,15 @@ BUYER_KEY = ("buyer_vat", "buyer_name")
 BUYER_VALUES = ["buyer_eori", "buyer_regon", "buyer_address"]
 
 
-def vendor_rows(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
-    meta = ["doc_ts", "doc_id", "format", "modified_at", "file_id"]
-    return chosen_receipts.select(
-        "vendor_vat", "vendor_name",
-        F.lit(None).cast("string").alias("vendor_eori"),
-        F.lit(None).cast("string").alias("vendor_regon"),
-        "vendor_address", *meta,
-    ).unionByName(chosen_invoices.select(*VENDOR_KEY, *VENDOR_VALUES, *meta))
+def vendor_rows(chosen: DataFrame) -> DataFrame:
+    """Vendor columns of each chosen document; receipts name no EORI and REGON."""
+    return chosen.select(
+        *VENDOR_KEY,
+        F.col("invoice.vendor_eori").alias("vendor_eori"),
+        F.col("invoice.vendor_regon").alias("vendor_regon"),
+        F.coalesce("receipt.vendor_address", "invoice.vendor_address").alias("vendor_address"),
+        "doc_ts", "doc_id", "format", "modified_at", "file_id",
+    )
 
 
 def buyer_rows(chosen_invoices: DataFrame) -> DataFrame:
@@ -190,8 +189,8 @@ def buyer_rows(chosen_invoices: DataFrame) -> DataFrame:
     )
 
 
-def vendor_state(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
-    return dimension_state(vendor_rows(chosen_receipts, chosen_invoices), VENDOR_KEY, VENDOR_VALUES)
+def vendor_state(chosen: DataFrame) -> DataFrame:
+    return dimension_state(vendor_rows(chosen), VENDOR_KEY, VENDOR_VALUES)
 
 
 def buyer_state(chosen_invoices: DataFrame) -> DataFrame:
@@ -208,9 +207,9 @@ def dim_buyer_from_state(state: DataFrame) -> DataFrame:
     return d.select("buyer_id", "buyer_name", "buyer_vat", "buyer_eori", "buyer_regon", "buyer_address")
 
 
-def dim_vendor(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
+def dim_vendor(chosen: DataFrame) -> DataFrame:
     """One row per (vendor_vat, vendor_name) with its newest address and tax ids."""
-    return dim_vendor_from_state(vendor_state(chosen_receipts, chosen_invoices))
+    return dim_vendor_from_state(vendor_state(chosen))
 
 
 def dim_buyer(chosen_invoices: DataFrame) -> DataFrame:
@@ -298,11 +297,12 @@ TABLES = (
 )
 
 
-def star_schema(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> dict[str, DataFrame]:
-    """The seven warehouse tables from chosen receipt and invoice copies."""
+def star_schema(chosen: DataFrame) -> dict[str, DataFrame]:
+    """The seven warehouse tables from the chosen copies of all documents."""
+    chosen_receipts, chosen_invoices = of_type(chosen, "receipt"), of_type(chosen, "invoice")
     return {
-        "dim_item": dim_item(chosen_receipts, chosen_invoices),
-        "dim_vendor": dim_vendor(chosen_receipts, chosen_invoices),
+        "dim_item": dim_item(chosen),
+        "dim_vendor": dim_vendor(chosen),
         "dim_buyer": dim_buyer(chosen_invoices),
         "fact_receipt": fact_receipt(chosen_receipts),
         "fact_receipt_item": fact_receipt_item(chosen_receipts),
@@ -323,7 +323,6 @@ class Warehouse:
         self._split(choose_copies(documents(self.parsed)))
 
     def _split(self, chosen: DataFrame) -> None:
-        # Both types read the same aggregation, whose shuffle Spark reuses.
         self.chosen = chosen
         self.receipts = of_type(chosen, "receipt")
         self.invoices = of_type(chosen, "invoice")
@@ -342,7 +341,7 @@ class Warehouse:
             df.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
-        t = star_schema(self.receipts, self.invoices)
+        t = star_schema(self.chosen)
         t["rejects"] = collect_rejects(self.parsed)
         return t
 
@@ -384,9 +383,9 @@ def union_formats(docs: DataFrame) -> DataFrame:
     return docs.select(*DOC_KEY, "format", "file_id", "shop_code", "modified_at", "doc_ts")
 
 
-def union_document_types(chosen_receipts: DataFrame, chosen_invoices: DataFrame) -> DataFrame:
+def union_document_types(chosen: DataFrame) -> DataFrame:
     """Vendor columns of receipts and invoices stacked; receipts lack EORI and REGON."""
-    return vendor_rows(chosen_receipts, chosen_invoices).select(
+    return vendor_rows(chosen).select(
         "vendor_vat", "vendor_name", "vendor_eori", "vendor_regon", "vendor_address", "doc_id", "doc_ts"
     )
 

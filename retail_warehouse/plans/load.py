@@ -4,8 +4,7 @@ The store is a folder of Parquet tables. Every table is appended with only
 the keys it does not hold yet (a null-safe anti-join on its own key), so a
 load that stopped after some of its writes can simply run again: missing
 rows are added and nothing is doubled. Dimensions are written before facts
-and headers before lines. Fact keys are only compared with stored rows of
-the batch's months, which partition pruning reads alone.
+and headers before lines.
 
 Dimension snapshots keep, for every value, the document time and copy
 preference that chose it; a new batch is merged into a new snapshot folder
@@ -85,10 +84,10 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], store: str, w
 
 def dimension_snapshot(wh: W.Warehouse) -> dict[str, DataFrame]:
     """Mergeable dimension states of one input: values with their ordering."""
-    labels = W.dim_item(wh.receipts, wh.invoices).select("item_barcode", "item_name_brand_size")
+    labels = W.dim_item(wh.chosen).select("item_barcode", "item_name_brand_size")
     return {
         "dim_item": labels,
-        "dim_vendor": W.vendor_state(wh.receipts, wh.invoices),
+        "dim_vendor": W.vendor_state(wh.chosen),
         "dim_buyer": W.buyer_state(wh.invoices),
     }
 

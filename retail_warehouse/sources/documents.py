@@ -136,8 +136,15 @@ def _one_json_object(text: Column) -> Column:
     return listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
 
 
-def _root_is(text: Column, root: str) -> Column:
-    return text.rlike(r"(?s)^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<" + root + r"[\s/>]")
+def _one_xml_root(text: Column, root: str) -> Column:
+    """Whether the text is one ``root`` element, with only a prolog before and
+    comments or instructions after it. The formats nest no second element of
+    the root's name, so the first closing tag ends the document."""
+    bare = F.regexp_replace(text, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
+    after = F.regexp_replace(bare, rf"(?s)^.*?(?:</{root}\s*>|<{root}(?:\s[^>]*)?/>)", "")
+    return bare.rlike(
+        rf"(?s)^\s*(?:<\?.*?\?>\s*)*(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>\s*)?(?:<\?.*?\?>\s*)*<{root}[\s/>]"
+    ) & after.rlike(r"(?s)^\s*(?:<\?.*?\?>\s*)*$")
 
 
 def _null_struct_to_null(s: Column, names) -> Column:
@@ -396,8 +403,8 @@ def parse_landing_files(landing: DataFrame) -> DataFrame:
         F.when(ok & (is_rx | is_ix), xml_tags_if_case_differs(text)).alias("tags"),
         F.when(ok & is_ie, edifact_segments(text)).alias("segs"),
         F.when(ok & is_rj, _one_json_object(text))
-        .when(ok & is_rx, _root_is(text, "Receipt"))
-        .when(ok & is_ix, _root_is(text, "Invoice"))
+        .when(ok & is_rx, _one_xml_root(text, "Receipt"))
+        .when(ok & is_ix, _one_xml_root(text, "Invoice"))
         .when(ok & is_ie, edifact_closed(text)).alias("shape_ok"),
     )
     segs = F.col("segs")

@@ -48,12 +48,8 @@ def spread_over_cores(landing: DataFrame) -> DataFrame:
     round-robin first; a large input already has more splits than cores and
     is left as it is, without a shuffle.
     """
-    try:
-        cores = landing.sparkSession.sparkContext.defaultParallelism
-        splits = landing.rdd.getNumPartitions()
-    except Exception:
-        return landing
-    return landing.repartition(cores) if splits < cores else landing
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    return landing.repartition(cores) if landing.rdd.getNumPartitions() < cores else landing
 
 
 def landing_from_binary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +136,7 @@ def name_time(file_name) -> Column:
                     parts[3], F.lit(":"), parts[4], F.lit(":"), parts[5])
     return F.when(
         name.rlike(NAME_TIME_PATTERN),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        C.zoneless_time(text, "yyyy-MM-dd HH:mm:ss"),
     )
 
 

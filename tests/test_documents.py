@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from retail_warehouse import jobs
 from retail_warehouse.operators import exports, warehouse as W
+from retail_warehouse.functions import columns as C
 from retail_warehouse.sources import documents as D
+from retail_warehouse.sources.landing import name_time
 
 LANDING_DDL = (
     "file_id bigint, shop_code string, path string, file_name string, modified_at timestamp_ntz, "
@@ -320,3 +322,29 @@ def test_xml_tags_match_case_exactly(spark):
 def test_json_file_that_is_not_one_object_is_rejected(spark, change):
     rows = landing_rows(spark, [("receipt_2025_03_04__17_41_52.json", enc(change(RECEIPT_JSON)))])
     assert D.parse_landing_files(rows).first()["reject_reason"] == "corrupt"
+
+
+@pytest.mark.parametrize("change, reason", [
+    (lambda x: x + "left over", "corrupt"),
+    (lambda x: x + "<", "corrupt"),
+    (lambda x: x + "<Receipt><ReceiptID>GR-2</ReceiptID></Receipt>", "corrupt"),
+    (lambda x: x + "\n<!-- printed twice --><?till done?>\n", None),
+    (lambda x: x.replace("<Receipt>", "<!DOCTYPE Receipt>\n<Receipt>"), None),
+    (lambda x: "<Receipt/>", "no_id"),
+    (lambda x: "<Receipt/>left over", "corrupt"),
+])
+def test_xml_file_is_one_root_element(spark, change, reason):
+    rows = landing_rows(spark, [("receipt_2025_03_04__17_41_07.xml", enc(change(RECEIPT_XML)))])
+    assert D.parse_landing_files(rows).first()["reject_reason"] == reason
+
+
+def test_document_times_do_not_depend_on_the_session_zone(spark):
+    """Half past two does not exist in Warsaw on the night the clocks go forward."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
+    try:
+        row = spark.createDataFrame([("2025-03-30;02:30:00", "receipt_2025_03_30__02_30_00.xml")], "t string, name string") \
+            .select(C.parse_document_time("t").cast("string"), name_time("name").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == ("2025-03-30 02:30:00", "2025-03-30 02:30:00")

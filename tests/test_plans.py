@@ -31,3 +31,16 @@ def test_name_reports_never_read_file_contents(spark, tables_dir, name):
     df = getattr(jobs, name)(spark, tables_dir)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
     assert scans and all("content" not in line for line in scans), scans
+
+
+@pytest.mark.parametrize("name", ["dedupe_documents", "dim_vendor", "dim_item", "union_document_types"])
+def test_documents_of_both_types_are_parsed_in_one_branch(spark, tables_dir, name):
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert executed(df).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["fact_receipt", "fact_invoice_item", "dim_buyer"])
+def test_tables_of_one_type_filter_names_before_parsing(spark, tables_dir, name):
+    plan = executed(getattr(jobs, name)(spark, tables_dir))
+    below_exchange = plan[plan.rindex("Exchange"):]
+    assert "Filter" in below_exchange and "StartsWith" in below_exchange
