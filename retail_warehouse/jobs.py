@@ -113,23 +113,23 @@ def dim_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _warehouse(spark, tables_dir).table("dim_buyer")
+    return _warehouse(spark, tables_dir, "invoice").table("dim_buyer")
 
 
 def fact_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _warehouse(spark, tables_dir).table("fact_receipt")
+    return _warehouse(spark, tables_dir, "receipt").table("fact_receipt")
 
 
 def fact_receipt_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _warehouse(spark, tables_dir).table("fact_receipt_item")
+    return _warehouse(spark, tables_dir, "receipt").table("fact_receipt_item")
 
 
 def fact_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _warehouse(spark, tables_dir).table("fact_invoice")
+    return _warehouse(spark, tables_dir, "invoice").table("fact_invoice")
 
 
 def fact_invoice_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _warehouse(spark, tables_dir).table("fact_invoice_item")
+    return _warehouse(spark, tables_dir, "invoice").table("fact_invoice_item")
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def buyer_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.approx_distinct_buyers(_warehouse(spark, tables_dir).table("fact_invoice"))
+    return R.approx_distinct_buyers(_warehouse(spark, tables_dir, "invoice").table("fact_invoice"))
 
 
 def document_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def document_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def invoice_vat_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.invoice_vat_check(_warehouse(spark, tables_dir).table("fact_invoice_item"))
+    return R.invoice_vat_check(_warehouse(spark, tables_dir, "invoice").table("fact_invoice_item"))
 
 
 def currency_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +448,7 @@ def client_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_buyer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyer groups; the buyer dimension is written once."""
     out = new_run_dir(spark, "buyers")
-    _warehouse(spark, tables_dir).table("dim_buyer").write.parquet(out)
+    _warehouse(spark, tables_dir, "invoice").table("dim_buyer").write.parquet(out)
     return CL.link_buyer_identities(spark, spark.read.parquet(out))
 
 
@@ -637,15 +637,15 @@ def pull_shop_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.explode_receipt_lines(_warehouse(spark, tables_dir).receipts)
+    return W.explode_receipt_lines(_warehouse(spark, tables_dir, "receipt").receipts)
 
 
 def explode_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.explode_invoice_lines(_warehouse(spark, tables_dir).invoices)
+    return W.explode_invoice_lines(_warehouse(spark, tables_dir, "invoice").invoices)
 
 
 def flatten_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.flatten_buyer(_warehouse(spark, tables_dir).invoices)
+    return W.flatten_buyer(_warehouse(spark, tables_dir, "invoice").invoices)
 
 
 def union_formats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,7 +209,7 @@ def test_xml_copy_wins_and_ids_from_two_vendors_stay_apart(spark):
         ("receipt_2025_03_04__17_41_07_b.json", enc(other_vendor)),
     ])
     wh = W.Warehouse(df)
-    chosen = {r["vendor_vat"]: r for r in W.dedupe_documents(wh.receipts, wh.invoices).collect()}
+    chosen = {r["vendor_vat"]: r for r in W.dedupe_documents(wh.chosen).collect()}
     assert chosen["111-222-3333"]["chosen_file_id"] == 2
     assert chosen["111-222-3333"]["copies"] == 2
     assert chosen["999-888-7777"]["copies"] == 1
