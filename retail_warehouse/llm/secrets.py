@@ -65,15 +65,19 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         found.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .where("counts").select("id", "print", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
     )
-    # Interval join: a part meets the parts of its own and the next stretch of text.
-    stretch = F.floor(F.col("start") / SCOPE)
-    names = spans.where(F.col("kind").isin("access", "user")).select(
+    # Interval join: a name lies in every stretch of text within its scope, any other part in every one it touches.
+    def placed(parts: DataFrame, around: int) -> DataFrame:
+        first, last = F.floor((F.col("start") - around) / SCOPE), F.floor((F.col("end") + around) / SCOPE)
+        return parts.withColumn("first", first).withColumn("stretch", F.explode(F.sequence(first, last)))
+
+    names = placed(spans.where(F.col("kind").isin("access", "user")), SCOPE).select(
         "id", "print", F.col("kind").alias("name"), F.col("start").alias("name_start"), F.col("end").alias("name_end"),
-        F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
-    others = spans.where(F.col("kind").isin("value", "endpoint")).withColumn("stretch", stretch)
+        F.col("first").alias("name_first"), "stretch")
+    others = placed(spans.where(F.col("kind").isin("value", "endpoint")), 0)
     linked = (
         others.join(names, (others["id"].eqNullSafe(names["id"])) & (others["print"] == names["print"])
                     & (others["stretch"] == names["stretch"]))
+        .where(others["stretch"] == F.greatest("first", "name_first"))  # a pair counts in the first stretch it shares
         .where((F.col("start") - F.col("name_end") <= SCOPE) & (F.col("name_start") - F.col("end") <= SCOPE))
         .select(others["id"], others["print"], "kind", "start", "end", "name", "name_start", "name_end")
     )
