@@ -1,11 +1,12 @@
 """Credentials in texts, with weak candidates confirmed by the parts around them.
 
 Passwords after a keyword, access identifiers and long hexadecimal strings
-are reported wherever they stand. A bare random-looking value is a weak
-candidate: it is reported only if an access identifier or a user name lies in
-the same scope, as the parts of one credential do; a service address in that
-scope is then reported with it. Everything here is made of DataFrame
-functions.
+are reported wherever they stand. A bare random-looking value and a short
+password after a keyword are weak candidates: they are reported only if an
+access identifier or a user name lies in the same scope, as the parts of one
+credential do. Any secret completes a credential this way; the name and a
+service address in its scope are then reported with it. Everything here is
+made of DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ PATTERNS = {
     "endpoint": (r"""https?://[^\s"'<>]+""", 0, 10),
 }
 BASE = ("assign", "access", "hex")
+#: All kinds in reporting order; ``secret`` is like ``assign``, but too short to be reported without company.
+KINDS = (*PATTERNS, "secret")
 
 
 def _parts(text: Column, kind: str) -> Column:
@@ -49,9 +52,9 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row (id, kind, start, end) per credential part to report.
 
     Positions count characters from 0, ``end`` exclusive. Matches of a kind do
-    not overlap; spans of different kinds may. Kinds are those of
-    ``PATTERNS``; ``user``, ``value`` and ``endpoint`` appear only as parts of
-    a linked credential. A null or empty text has none. Rows with equal ids
+    not overlap; spans of different kinds may. Kinds are those of ``KINDS``;
+    ``user``, ``value``, ``endpoint`` and ``secret`` appear only as parts of a
+    linked credential. A null or empty text has none. Rows with equal ids
     and texts count once; a null id is kept as an id of its own.
     """
     text = F.col("text")
@@ -61,9 +64,10 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .select("id", "print", "n", "p.*").where("length IS NOT NULL").distinct()
     )
     so_far = Window.partitionBy("id", "print", "kind").orderBy("n")
+    kind = F.when(F.col("counts"), F.col("kind")).when(F.col("kind") == "assign", "secret")
     spans = (
         found.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
-        .where("counts").select("id", "print", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
+        .select("id", "print", kind.alias("kind"), (F.col("end") - F.col("length")).alias("start"), "end").where("kind IS NOT NULL")
     )
     # Interval join: a name lies in every stretch of text within its scope, any other part in every one it touches.
     def placed(parts: DataFrame, around: int) -> DataFrame:
@@ -73,7 +77,7 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     names = placed(spans.where(F.col("kind").isin("access", "user")), SCOPE).select(
         "id", "print", F.col("kind").alias("name"), F.col("start").alias("name_start"), F.col("end").alias("name_end"),
         F.col("first").alias("name_first"), "stretch")
-    others = placed(spans.where(F.col("kind").isin("value", "endpoint")), 0)
+    others = placed(spans.where(F.col("kind").isin("value", "assign", "secret", "endpoint")), 0)
     linked = (
         others.join(names, (others["id"].eqNullSafe(names["id"])) & (others["print"] == names["print"])
                     & (others["stretch"] == names["stretch"]))
@@ -82,7 +86,7 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .select(others["id"], others["print"], "kind", "start", "end", "name", "name_start", "name_end")
     )
     complete = linked.groupBy("id", "print", "name", "name_start", "name_end").agg(
-        F.max(F.col("kind") == "value").alias("whole"), F.collect_set(F.struct("kind", "start", "end")).alias("parts")).where("whole")
+        F.max(F.col("kind") != "endpoint").alias("whole"), F.collect_set(F.struct("kind", "start", "end")).alias("parts")).where("whole")
     added = complete.select("id", F.explode(F.concat("parts", F.array(F.struct(
         F.col("name").alias("kind"), F.col("name_start").alias("start"), F.col("name_end").alias("end"))))).alias("s"))
     return (spans.where(F.col("kind").isin(*BASE)).select("id", "kind", "start", "end")
@@ -96,7 +100,7 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the SHA-256 of that list for the three kinds that are always reported.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
+    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     spans = credential_spans(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
         "start", order.alias("order"), "end", "kind"))).alias("spans"))
     base = F.filter("spans", lambda s: s["order"] <= len(BASE))
