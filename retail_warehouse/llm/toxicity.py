@@ -226,7 +226,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         .orderBy(F.desc("unlike"), "term").limit(5_000).select("term").collect()
     )
     terms = {r["term"] for r in found}
-    terms = sorted(t for t in terms if not any(t[:n] + "*" in terms for n in STEM_LENGTHS if n < len(t.rstrip("*"))))
+    # A stem covers longer stems; whole words stay beside it, as only they match misspelled.
+    terms = sorted(t for t in terms if not (t.endswith("*") and any(t[:n] + "*" in terms for n in STEM_LENGTHS if n < len(t) - 1)))
 
     def featured(batches):
         trie = TermTrie(terms)
