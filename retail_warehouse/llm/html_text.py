@@ -36,8 +36,9 @@ disqus footer header login masthead menu modal nav navbar navigation newsletter
 related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 CONTENT = {"article", "main", "h1"}
 
-#: What the elements around a block add to its costs, and the most a smoothness edge weighs.
-EVIDENCE, SMOOTHNESS = 6.0, 1.0
+#: What the elements around a block add to its costs, what a mere word of their class or id adds, and the most
+#: a smoothness edge weighs. The classifier says up to ``CLEAR`` either way: more than a word, less than an element.
+EVIDENCE, HINT, SMOOTHNESS, CLEAR = 6.0, 2.0, 1.0, 3.0
 #: Pages that the classifier is fitted on, at most.
 SAMPLE = 1_000
 #: Without pages to learn from: weights of (1, log letters, share in links, sentence marks per word).
@@ -55,7 +56,7 @@ class Block:
     text: str
     linked: int
     path: tuple[int, ...]
-    evidence: int
+    evidence: float
 
     def features(self) -> tuple[float, float, float, float]:
         words = self.text.count(" ") + 1
@@ -63,25 +64,30 @@ class Block:
         return 1.0, float(np.log(len(self.text))), min(1.0, self.linked / len(self.text)), min(1.0, marks / words)
 
 
-def _evidence(name: str, attributes: str, around: int) -> int:
-    """1 if an element marks content, -1 boilerplate, else what holds around it; boilerplate holds for all inside."""
-    if around < 0:
+def _evidence(name: str, attributes: str, around: float) -> float:
+    """What an element says for content (above 0) or boilerplate (below), else what holds around it.
+
+    A boilerplate element holds for all inside. A class or id is only a hint:
+    wrappers are also named after what they have beside the content, so an
+    article or main element in one counts unless its own name speaks against it.
+    """
+    if around <= -EVIDENCE:
         return around
-    if name in CONTENT:
-        return 1
     if name in BOILERPLATE and not (name == "header" and around > 0):
-        return -1
+        return -EVIDENCE
+    if name in CONTENT and around >= 0:
+        return EVIDENCE
     if attributes and name not in ("body", "html"):
         for found in _NAMED.findall(attributes):
             if any(w.lower() in BOILERPLATE_WORDS for w in _WORDS.findall("".join(found))):
-                return -1
-    return around
+                return -HINT
+    return EVIDENCE if name in ("article", "main") else around
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; elements left open or closed out of order do no harm."""
     out: list[Block] = []
-    open_: list[tuple[str, int, int]] = [("", 0, 0)]  # name, number, evidence
+    open_: list[tuple[str, int, float]] = [("", 0, 0.0)]  # name, number, evidence
     parts: list[str] = []
     linked, number, hidden, links, at, end = 0, 0, 0, 0, 0, len(html)
 
@@ -181,8 +187,8 @@ def main_text(html: str | None, weights: tuple[float, ...] = USUAL_WEIGHTS) -> s
     page = blocks(html or "")
     if not page:
         return ""
-    logits = np.clip(np.array([b.features() for b in page]) @ np.array(weights), -3, 3)
-    logits += np.array([EVIDENCE * b.evidence for b in page])
+    logits = np.clip(np.array([b.features() for b in page]) @ np.array(weights), -CLEAR, CLEAR)
+    logits += np.array([b.evidence for b in page])
     cost = np.logaddexp(0, -logits).tolist(), np.logaddexp(0, logits).tolist()
     edges, latest = [], {}
     for i, b in enumerate(page):
@@ -198,24 +204,25 @@ def fit_blocks(pages: DataFrame, html_col: str = "html", sample: int = SAMPLE) -
     """Classifier weights learned from up to ``sample`` pages.
 
     Blocks inside elements that say what they hold (an article, a menu)
-    teach the classifier how content and boilerplate read elsewhere.
+    teach the classifier how content and boilerplate read elsewhere; those
+    with a mere hint teach it less.
     """
     def seen(batches):
         for batch in batches:
-            rows = [(*b.features(), float(b.evidence)) for html in batch.column(0).to_pylist()
+            rows = [(*b.features(), b.evidence) for html in batch.column(0).to_pylist()
                     for b in blocks(html or "")[:500] if b.evidence]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.float64()) for i in range(5)], list("abcde"))
 
     chosen = pages.select(F.col(html_col).alias("html")).where(F.octet_length("html") < 1 << 20)
     data = np.array([tuple(r) for r in chosen.orderBy(F.xxhash64("html")).limit(sample).mapInArrow(
         seen, "a double, b double, c double, d double, e double").collect()]).reshape(-1, 5)
-    x, y = data[:, :4], data[:, 4] > 0
+    x, y, trust = data[:, :4], data[:, 4] > 0, np.abs(data[:, 4]) / EVIDENCE
     if not 0 < y.sum() < len(y):
         return USUAL_WEIGHTS
     w, usual = np.array(USUAL_WEIGHTS), np.array(USUAL_WEIGHTS)
     for _ in range(30):  # Newton's method, held near the usual weights
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.clip(np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(4), x.T @ (y - p) - (w - usual)), -1, 1)
+        w = w + np.clip(np.linalg.solve(x.T @ (x * (trust * p * (1 - p))[:, None]) + np.eye(4), x.T @ (trust * (y - p)) - (w - usual)), -1, 1)
     return tuple(w.tolist())
 
 
