@@ -136,8 +136,7 @@ class ClassModel:
     tokens: int
     types: int
     rare_tokens: int
-    rare_types: int
-    discount: float
+    unseen: float  # probability set aside for words never seen in training
 
 
 def fit_classes(spark: SparkSession, texts: DataFrame, folder: str) -> tuple[ClassModel, DataFrame]:
@@ -162,8 +161,7 @@ def fit_classes(spark: SparkSession, texts: DataFrame, folder: str) -> tuple[Cla
 
     texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    total, types, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    total, types, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     hashes, counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     rank = np.argsort(hashes)
@@ -219,8 +217,8 @@ def fit_classes(spark: SparkSession, texts: DataFrame, folder: str) -> tuple[Cla
     table = _dense(_summed(texts, moves, (CLASSES + 1) ** 2), (CLASSES + 1, CLASSES + 1))
     usual = (table.sum(0) + 1) / (table.sum() + CLASSES + 1)
     table = (table + 5 * usual) / (table.sum(1, keepdims=True) + 5)
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    return ClassModel(vocabulary, np.log10(table), total, types, total - int(counts.sum()), types - len(rank), discount), words
+    # Words seen once tell how often the next token is a new word.
+    return ClassModel(vocabulary, np.log10(table), total, types, total - int(counts.sum()), (once + 1) / (total + 2)), words
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -250,30 +248,31 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
                 move = model.moves[own.history(kinds, starts), np.where(known, kinds, CLASSES)]
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (
                     known.astype(np.int64), np.where(known, base[at] if len(base) else 0.0, 0.0),
-                    move + np.where(known, emitted[at] if len(base) else 0.0, 0.0))]
+                    np.where(known, move + (emitted[at] if len(base) else 0.0) + np.log10(1 - model.unseen), 0.0))]
                 rows = batch.column("row").slice(lo, hi - lo)
                 # A text's own row gets a key of its own, so that these rows spread over the join.
                 yield pa.RecordBatch.from_arrays([
                     rows, rows, pa.array(np.zeros(hi - lo, np.int64)), pa.array(np.diff(starts)), *map(pa.array, sums)], names)
                 text = np.repeat(np.arange(hi - lo), np.diff(starts))[~known]
                 rare = np.rec.fromarrays([text, tokens[~known]])
-                rare, n = np.unique(rare, return_counts=True) if len(rare) else (rare, np.zeros(0, np.int64))
+                rare, which, n = np.unique(rare, return_inverse=True, return_counts=True) if len(rare) else (rare, *np.zeros((2, 0), np.int64))
+                moved = np.bincount(which, move[~known], len(rare)).astype(float)
                 zero = np.zeros(len(rare))
                 yield pa.RecordBatch.from_arrays([
                     rows.take(pa.array(rare.f0)), pa.array(np.ascontiguousarray(rare.f1).view(np.int64)), pa.array(n),
-                    pa.array(zero.astype(np.int64)), pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(zero)], names)
+                    pa.array(zero.astype(np.int64)), pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(moved)], names)
 
     names = ["row", "word", "times", "n_tokens", "n_known", "base_score", "score"]
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     parts = source.select("row", "text").mapInArrow(
         scored, "row long, word long, times long, n_tokens long, n_known long, base_score double, score double")
-    unseen = max(model.discount * model.rare_types, 0.5) / max(model.rare_tokens, 1)
-    seen = (F.col("n") - model.discount) / max(model.rare_tokens, 1)
+    seen = F.col("n") / max(model.rare_tokens, 1) * (1 - model.unseen)
+    rare_score = F.when(F.col("n") > 0, F.col("score") + F.col("times") * F.log10(seen)).otherwise(F.col("times") * np.log10(model.unseen))
     sums = parts.join(words, "word", "left").groupBy("row").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base_score") + F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / spread)).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * F.log10(F.when(F.col("n") > 0, seen).otherwise(min(unseen, 1.0)))).alias("score"))
+        F.sum(F.when(F.col("times") > 0, rare_score).otherwise(F.col("score"))).alias("score"))
     return source.select("row", "id").join(sums, "row").select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
         "base_score", "score")
