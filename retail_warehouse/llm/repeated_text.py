@@ -1,12 +1,13 @@
 """Removal of byte strings that occur more than once in a corpus.
 
-The index is a family of sparse suffix arrays whose sizes grow in powers of
-two. A new batch gets an array of its own, is merge-scanned against each
-existing level for suffixes that start alike, and then joins the family:
-levels of equal rank merge into one of the next rank, so every suffix is
+The index holds suffixes by a hash of their first bytes. Strings are equal
+only if their suffixes start alike, so equal hashes find all candidates and
+the suffixes need no order. How often each start occurs is kept in levels
+whose sizes grow in powers of two: a new batch gets a level of its own, and
+levels of equal rank merge into one of the next rank, so every count is
 rewritten only as often as the logarithm of the number of batches.
 
-The arrays are sparse: of every run of ``length`` bytes, the suffix whose
+The index is sparse: of every run of ``length`` bytes, the suffix whose
 first bytes hash lowest is kept, about one in 85. Equal runs keep the same
 suffix, so two long matches always meet in the index.
 """
@@ -20,12 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from retail_warehouse.llm.text import _power_tables, byte_buffer, chunks, mix64
 from retail_warehouse.session import new_run_dir
 
-#: Bytes at a suffix's start that order it in the arrays.
+#: Bytes at a suffix's start that it is found by.
 START = 32
 #: Bytes of context compared by one task at a time, and the most stretches
 #: that share a suffix start and are still compared in one task.
@@ -127,50 +127,46 @@ def _runs_of(table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
 
 
+def start_counts(suffixes: DataFrame) -> DataFrame:
+    """(start, n): how often each start occurs; a very common one is counted in part before it is dealt out."""
+    return suffixes.groupBy("start").agg(F.count(F.lit(1)).alias("n"))
+
+
 @dataclass
 class SuffixFamily:
-    """Levels of sparse suffix arrays, by rank, as tables (start, row, first, twin).
-
-    ``twin`` marks a suffix whose start occurs again in the same level.
-    """
+    """Tables of suffixes (start, row, first), and levels, by rank, of the counts (start, n) of their starts."""
 
     spark: SparkSession
+    suffixes: list[str] = field(default_factory=list)
     levels: dict[int, str] = field(default_factory=dict)
 
     def __post_init__(self):
         self.folder = new_run_dir(self.spark, "suffixes")
         self.written = 0
 
-    def _write(self, suffixes: DataFrame) -> str:
+    def _write(self, table: DataFrame) -> str:
         self.written += 1
-        path = f"{self.folder}/array-{self.written}"
-        alike = Window.partitionBy("start").orderBy("start")
-        (suffixes.select("start", "row", "first", (F.count(F.lit(1)).over(alike) > 1).alias("twin"))
-         .write.parquet(path))
+        path = f"{self.folder}/table-{self.written}"
+        table.write.parquet(path)
         return path
 
+    def _merged(self, *levels: str) -> DataFrame:
+        return self.spark.read.parquet(*levels).groupBy("start").agg(F.sum("n").alias("n"))
+
     def add(self, batch: DataFrame) -> None:
-        """Index a batch of suffixes; levels of equal rank merge, which finds the starts they share."""
-        path, rank = self._write(batch), 0
+        """Index a batch of suffixes; levels of equal rank merge."""
+        self.suffixes.append(self._write(batch))
+        path, rank = self._write(start_counts(self.spark.read.parquet(self.suffixes[-1]))), 0
         while rank in self.levels:
-            path = self._write(self.spark.read.parquet(path, self.levels.pop(rank)))
+            path = self._write(self._merged(path, self.levels.pop(rank)))
             rank += 1
         self.levels[rank] = path
 
     def matched(self) -> DataFrame:
         """(row, first) of all suffixes whose start occurs again in any level."""
-        arrays = [self.spark.read.parquet(path) for path in self.levels.values()]
-        found = None
-        for i, array in enumerate(arrays):
-            own = array.where("twin")
-            others = [a.select("start") for j, a in enumerate(arrays) if j != i]
-            if others:  # merge-scan of the levels that have not merged
-                starts = others[0]
-                for other in others[1:]:
-                    starts = starts.union(other)
-                own = own.union(array.where("NOT twin").join(starts, "start", "left_semi"))
-            found = own if found is None else found.union(own)
-        return found.select("row", "first")
+        again = self._write(self._merged(*self.levels.values()).where("n > 1").select("start"))
+        # Both sides are read from tables, so that Spark can split the join of a very common start.
+        return self.spark.read.parquet(*self.suffixes).join(self.spark.read.parquet(again), "start", "left_semi").select("row", "first")
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str = "text", length: int = 200,
