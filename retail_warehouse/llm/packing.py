@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -17,37 +20,69 @@ SEQUENCE_TOKENS = 4096
 MAX_SEGMENTS = 256
 #: Pieces that one task packs at a time; a piece never waits for another task's.
 PIECES_PER_TASK = 20_000
-#: Words whose ids a task remembers at a time.
-CACHED_WORDS = 1_000_000
+#: Words, and parts of words, whose ids a Python worker remembers; the oldest half goes when there are more.
+REMEMBERED = 500_000
 
 
-def _tokenized(path: str, end_id: int, longest: int):
-    """Pieces of each text: cut after every ``longest`` tokens, the end id included.
+class WordIds:
+    """Token ids of words, as little-endian 32-bit numbers, remembered between texts.
 
-    The tokenizer drops white space and treats the words between it one by
-    one, so each distinct word is tokenized once and its ids are remembered
-    as bytes.
+    The tokenizer drops white space and treats what lies between it word by
+    word. Within a word it cuts between letters, single digits and other
+    characters. Words of plain and Latin-1 letters, digits and ASCII signs are
+    cut the same way here, so that their parts are tokenized once for all
+    words that hold them; an apostrophe binds letters, and other characters
+    can combine, so words with those stay whole, as do words with a special token.
     """
-    def run(batches):
+
+    PART = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+|[0-9]|[!-&(-/:-@\[-`{-~]+")
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        ids: dict[bytes, bytes] = {}
+        self.tokenizer = Tokenizer.from_file(path)
+        special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+
+    def _cut(self, word: bytes) -> list[bytes]:
+        parts = self.PART.findall(word)
+        return parts if sum(map(len, parts)) == len(word) and not self.special.search(word) else [word]
+
+    def of(self, words: list[bytes]) -> bytes:
+        """The ids of all words in order."""
+        for known in (self.words, self.parts):
+            if len(known) > REMEMBERED:
+                for old in list(islice(known, REMEMBERED // 2)):
+                    del known[old]
+        new = set(words).difference(self.words)
+        if new:
+            cut = {w: self._cut(w) for w in new}
+            unknown = list({p for parts in cut.values() for p in parts}.difference(self.parts))
+            made = self.tokenizer.encode_batch_fast([p.decode() for p in unknown], add_special_tokens=False)
+            self.parts.update(zip(unknown, (np.array(e.ids, "<u4").tobytes() for e in made)))
+            self.words.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in cut.items())
+        return b"".join(map(self.words.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One memory for all tasks that a Python worker runs."""
+    return WordIds(path)
+
+
+def _tokenized(path: str, end_id: int, longest: int):
+    """Pieces of each text: cut after every ``longest`` tokens, the end id included."""
+    def run(batches):
+        ids = word_ids(path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for lo, hi in chunks(batch.column("text")):
                 rows = []
                 for i, text in enumerate(batch.column("text").slice(lo, hi - lo).to_pylist()):
-                    words = (text or "").encode().split()
-                    new = [w for w in set(words) if w not in ids]
-                    if new:
-                        if len(ids) > CACHED_WORDS:
-                            ids.clear()
-                            new = list(set(words))
-                        made = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                        ids.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in made)))
-                    all_ids = b"".join(map(ids.__getitem__, words)) + end
+                    all_ids = ids.of((text or "").encode().split()) + end
                     total = len(all_ids) // 4
                     rows += [(i, s, min(longest, total - s), crc32(all_ids[4 * s:4 * (s + longest)]), total)
                              for s in range(0, total, longest)]
@@ -108,7 +143,9 @@ def pack(spark: SparkSession, examples: DataFrame, tokens_col: str = "tokens", l
     rows, each of which leaves one sequence partly empty.
     """
     folder = new_run_dir(spark, "packing")
-    examples.drop("sequence_id", "offset").write.parquet(f"{folder}/examples")
+    examples = examples.drop("sequence_id", "offset")
+    share_col = "share" + "_" * max(map(len, examples.columns))  # longer than any name of the input
+    examples.write.parquet(f"{folder}/examples")
     examples = spark.read.parquet(f"{folder}/examples")
     shares = max(1, -(-examples.count() // PIECES_PER_TASK))
     limits = (max_tokens, max_segments, max_loss or max_tokens)
@@ -121,13 +158,13 @@ def pack(spark: SparkSession, examples: DataFrame, tokens_col: str = "tokens", l
         if good.any():
             sequence[good], offset[good] = place(tokens[good], loss[good], limits)
         sequence += key[0].as_py() << 32
-        return (table.drop_columns(["_share"])
+        return (table.drop_columns([share_col])
                 .append_column("sequence_id", pa.array(sequence, mask=~good))
                 .append_column("offset", pa.array(offset, mask=~good)))
 
     shape = examples.withColumn("sequence_id", F.lit(None).cast("long")).withColumn("offset", F.lit(None).cast("long")).schema
     share = F.pmod(F.xxhash64(*examples.columns), F.lit(shares))
-    return examples.withColumn("_share", share).groupBy("_share").applyInArrow(packed, shape)
+    return examples.withColumn(share_col, share).groupBy(share_col).applyInArrow(packed, shape)
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id",
