@@ -20,16 +20,17 @@ SEQUENCE_TOKENS = 4096
 MAX_SEGMENTS = 256
 #: Pieces that one task packs at a time; a piece never waits for another task's.
 PIECES_PER_TASK = 20_000
-#: Words, and parts of words, whose ids a Python worker remembers; the oldest half goes when there are more.
+#: Words, and parts of words, whose ids a Python worker remembers (some 150 bytes each); the oldest half goes when there are more.
 REMEMBERED = 500_000
+REMEMBERED_PARTS = 1_500_000
 
 
 class WordIds:
     """Token ids of words, as little-endian 32-bit numbers, remembered between texts.
 
     The tokenizer drops white space and treats what lies between it word by
-    word. Within a word it cuts between letters, single digits and other
-    characters. Words of plain and Latin-1 letters, digits and ASCII signs are
+    word. It lowers case and cuts a word between letters, single digits and
+    other characters. Words of plain and Latin-1 letters, digits and ASCII signs are
     cut the same way here, so that their parts are tokenized once for all
     words that hold them; an apostrophe binds letters, and other characters
     can combine, so words with those stay whole, as do words with a special token.
@@ -48,23 +49,28 @@ class WordIds:
         self.parts: dict[bytes, bytes] = {}
 
     def _cut(self, word: bytes) -> list[bytes]:
-        parts = self.PART.findall(word)
+        if word.isalpha():  # ASCII letters alone
+            return [word.lower()]
+        parts = self.PART.findall(word.lower())
         return parts if sum(map(len, parts)) == len(word) and not self.special.search(word) else [word]
 
     def of(self, words: list[bytes]) -> bytes:
         """The ids of all words in order."""
-        for known in (self.words, self.parts):
-            if len(known) > REMEMBERED:
-                for old in list(islice(known, REMEMBERED // 2)):
+        for known, most in ((self.words, REMEMBERED), (self.parts, REMEMBERED_PARTS)):
+            if len(known) > most:
+                for old in list(islice(known, most // 2)):
                     del known[old]
-        new = set(words).difference(self.words)
-        if new:
-            cut = {w: self._cut(w) for w in new}
+        ids = list(map(self.words.get, words))
+        missing = [i for i, known in enumerate(ids) if known is None]
+        if missing:
+            cut = {w: self._cut(w) for w in {words[i] for i in missing}}
             unknown = list({p for parts in cut.values() for p in parts}.difference(self.parts))
             made = self.tokenizer.encode_batch_fast([p.decode() for p in unknown], add_special_tokens=False)
             self.parts.update(zip(unknown, (np.array(e.ids, "<u4").tobytes() for e in made)))
             self.words.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in cut.items())
-        return b"".join(map(self.words.__getitem__, words))
+            for i in missing:
+                ids[i] = self.words[words[i]]
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=1)

@@ -23,6 +23,7 @@ def test_word_ids_equal_whole_texts(path, monkeypatch):
     from tokenizers import Tokenizer
 
     monkeypatch.setattr(packing, "REMEMBERED", 20)
+    monkeypatch.setattr(packing, "REMEMBERED_PARTS", 10)
     rng, ids, whole = random.Random(2), packing.WordIds(path), Tokenizer.from_file(path)
     for _ in range(400):
         text = " ".join("".join(rng.choices(WORDS, k=rng.randint(1, 2))) for _ in range(rng.randint(0, 12)))
