@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 
 from retail_warehouse.functions import columns as C
 from retail_warehouse.operators import arrivals as AR
+from retail_warehouse.operators import baskets as BA
 from retail_warehouse.operators import billing as BL
 from retail_warehouse.operators import checks as CH
 from retail_warehouse.operators import clients as CL
 from retail_warehouse.operators import exports as EX
+from retail_warehouse.operators import numbering as NU
 from retail_warehouse.operators import quality as Q
 from retail_warehouse.operators import reports as R
 from retail_warehouse.operators import sales as SA
 from retail_warehouse.operators import stock as ST
+from retail_warehouse.operators import transfers as TR
 from retail_warehouse.operators import warehouse as W
 from retail_warehouse.plans import build as B
+from retail_warehouse.plans import hourly as HR
 from retail_warehouse.plans import load as LD
+from retail_warehouse.plans.store import WarehouseStore
 from retail_warehouse.session import new_run_dir, shared_work_dir
 from retail_warehouse.sources import archives as AZ
 from retail_warehouse.sources import catalog as CAT
@@ -393,6 +398,21 @@ def backfill_missed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AR.backfill_missed_hours(written.withColumn("run_hour", written["run_hour"].cast("timestamp_ntz")))
 
 
+# ---------------------------------------------------------------- stock transfers, numbering and baskets
+
+
+def plan_stock_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.plan_stock_transfers(table(spark, tables_dir, "stock_levels"))
+
+
+def missing_document_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _from_warehouse(spark, tables_dir, "missing-numbers", lambda wh: NU.missing_document_numbers(wh.chosen))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BA.items_bought_together(table(spark, tables_dir, "basket_lines"))
+
+
 # ---------------------------------------------------------------- sales analytics
 
 
@@ -599,14 +619,12 @@ def merge_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot from early files, merged with the rest; returns the new dim_vendor."""
     early_files, _, late_files = _split_landing(spark, tables_dir)
     run = new_run_dir(spark, "snapshots")
-    LD.write_snapshot(LD.dimension_snapshot(W.Warehouse(early_files)), f"{run}/v1")
-    late = W.Warehouse(late_files).persist()
-    try:
-        merged = LD.merge_snapshots(LD.read_snapshot(spark, f"{run}/v1"), LD.dimension_snapshot(late))
-        LD.write_snapshot(merged, f"{run}/v2")
-    finally:
-        late.unpersist()
-    return LD.dimensions_from_snapshot(LD.read_snapshot(spark, f"{run}/v2"))["dim_vendor"]
+    LD.dimension_snapshot(W.Warehouse(early_files)).write.parquet(f"{run}/v1")
+    LD.merge_snapshots(spark.read.parquet(f"{run}/v1"), LD.dimension_snapshot(W.Warehouse(late_files))).write.parquet(f"{run}/v2")
+    merged = LD.dimensions_from_snapshot(spark.read.parquet(f"{run}/v2"))
+    for name, dimension in merged.items():
+        dimension.write.parquet(f"{run}/{name}")
+    return spark.read.parquet(f"{run}/dim_vendor")
 
 
 # Tasks that archive requests are spread over; each waits for its shops in turn.
@@ -633,6 +651,21 @@ def pull_shop_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hourly_shop_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly job over all recorded runs, into an empty store; returns every stored document.
+
+    Shops are asked through their recorded answers, whose addresses name the
+    hour they were asked for: the one before the run.
+    """
+    responses = table(spark, tables_dir, "pull_responses")
+    asked_since = C.zoneless_time(F.element_at(F.split("url", "/"), -1), "yyyyMMdd'T'HHmmss")
+    hours = responses.select((asked_since + F.expr("INTERVAL 1 HOUR")).alias("h")).where("h IS NOT NULL").distinct().orderBy("h").collect()
+    store = WarehouseStore(spark, new_run_dir(spark, "hourly"))
+    for r in hours:
+        HR.run_hourly(store, table(spark, tables_dir, "shops"), r["h"], HR.recorded_answers(responses))
+    return HR.stored_documents(store)
+
+
 # ---------------------------------------------------------------- building blocks
 
 

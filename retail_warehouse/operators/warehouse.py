@@ -33,8 +33,8 @@ def _format_rank(fmt: Column) -> Column:
     return expr.otherwise(F.lit(len(FORMAT_PREFERENCE)))
 
 
-def documents(parsed: DataFrame) -> DataFrame:
-    """Every loadable copy of both types in one projection of the parse.
+def documents(parsed: DataFrame, *extra: str) -> DataFrame:
+    """Every loadable copy of both types in one projection of the parse, with ``extra`` columns of it.
 
     Columns: the document key, doc_ts, file_id, shop_code, format,
     modified_at, and the typed document as ``receipt`` or ``invoice`` (the
@@ -48,7 +48,7 @@ def documents(parsed: DataFrame) -> DataFrame:
         F.coalesce(r.getField("vendor_name"), i.getField("vendor_name")).alias("vendor_name"),
         "doc_id",
         C.parse_document_time(F.coalesce(r.getField("receipt_date"), i.getField("invoice_date"))).alias("doc_ts"),
-        "file_id", "shop_code", "format", "modified_at",
+        "file_id", "shop_code", "format", "modified_at", *extra,
         F.when(r.isNotNull(), F.struct(*D.typed_receipt(r))).alias("receipt"),
         F.when(i.isNotNull(), F.struct(*D.typed_invoice(i))).alias("invoice"),
     )
@@ -75,16 +75,16 @@ def invoice_documents(parsed: DataFrame) -> DataFrame:
     return of_type(documents(parsed), "invoice")
 
 
-def choose_copies(docs: DataFrame) -> DataFrame:
+def choose_copies(docs: DataFrame, order: tuple[Column | str, ...] | None = None) -> DataFrame:
     """One row per document key (doc_type, vendor_vat, vendor_name, doc_id),
     nulls equal: the copy preferred by format, then earliest arrival, then
-    smallest file id, plus ``copies``, the number of parsed copies."""
+    smallest file id, or the first one by another ``order``, plus ``copies``,
+    the number of parsed copies."""
+    order = order or (_format_rank(F.col("format")), "modified_at", "file_id")
     payload = [c for c in docs.columns if c not in DOC_KEY]
     best = F.min(
         F.struct(
-            _format_rank(F.col("format")).alias("rank"),
-            F.col("modified_at").alias("arrived"),
-            F.col("file_id").alias("fid"),
+            *[C._col(c).alias(f"order_{i}") for i, c in enumerate(order)],
             F.struct(*payload).alias("doc"),
         )
     )
@@ -117,13 +117,6 @@ def dim_item_from_state(state: DataFrame) -> DataFrame:
     return state.select(C.key64("item_barcode").alias("item_id"), "item_name_brand_size", "item_barcode")
 
 
-def merge_item_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    cols = ["item_barcode", "item_name_brand_size"]
-    return old.select(*cols).unionByName(new.select(*cols)).groupBy("item_barcode").agg(
-        F.min("item_name_brand_size").alias("item_name_brand_size")
-    )
-
-
 def _preference() -> Column:
     """Order among copies of one document: best format, earliest, smallest id."""
     return F.struct(
@@ -138,10 +131,8 @@ def dimension_state(rows: DataFrame, key: tuple[str, str], values: list[str]) ->
     """Per natural key, each value column as the struct that orders it.
 
     A column's state is the max of (has time, document time, document id,
-    copy preference, value) over rows where it is not null. The max is
-    associative, so states of separate batches merge into the state of all
-    of them (``merge_dimension_states``), and the value read from it is the
-    latest non-null one.
+    copy preference, value) over rows where it is not null, so the value
+    read from it is the latest non-null one.
     """
     a, b = key
     rows = rows.where(F.col(a).isNotNull() | F.col(b).isNotNull())
@@ -152,10 +143,6 @@ def dimension_state(rows: DataFrame, key: tuple[str, str], values: list[str]) ->
     return rows.groupBy(*key).agg(*aggs)
 
 
-def merge_dimension_states(old: DataFrame, new: DataFrame, key: tuple[str, str], values: list[str]) -> DataFrame:
-    return old.unionByName(new).groupBy(*key).agg(*[F.max(v).alias(v) for v in values])
-
-
 def dimension_from_state(state: DataFrame, key: tuple[str, str], id_name: str, values: list[str]) -> DataFrame:
     a, b = key
     return state.select(C.key64(a, b).alias(id_name), *key, *[F.col(v).getField("value").alias(v) for v in values])

@@ -6,16 +6,17 @@ load that stopped after some of its writes can simply run again: missing
 rows are added and nothing is doubled. Dimensions are written before facts
 and headers before lines.
 
-Dimension snapshots keep, for every value, the document time and copy
-preference that chose it; a new batch is merged into a new snapshot folder
-instead of changing files in place.
+Dimension snapshots keep the values that each chosen document gives, with the
+document's time; a new batch is merged into a new snapshot folder instead of
+changing files in place.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_warehouse.session import path_exists
@@ -82,36 +83,29 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], store: str, w
 # ---------------------------------------------------------------- dimension snapshots
 
 
-def dimension_snapshot(wh: W.Warehouse) -> dict[str, DataFrame]:
-    """Mergeable dimension states of one input: values with their ordering."""
-    labels = W.dim_item(wh.chosen).select("item_barcode", "item_name_brand_size")
-    return {
-        "dim_item": labels,
-        "dim_vendor": W.vendor_state(wh.chosen),
-        "dim_buyer": W.buyer_state(wh.invoices),
-    }
-
-
-def merge_snapshots(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "dim_item": W.merge_item_states(old["dim_item"], new["dim_item"]),
-        "dim_vendor": W.merge_dimension_states(old["dim_vendor"], new["dim_vendor"], W.VENDOR_KEY, W.VENDOR_VALUES),
-        "dim_buyer": W.merge_dimension_states(old["dim_buyer"], new["dim_buyer"], W.BUYER_KEY, W.BUYER_VALUES),
-    }
+def dimension_snapshot(wh: W.Warehouse) -> DataFrame:
+    """What the dimensions take from each chosen document: its vendor, buyer and item labels.
 
+    A value must go again when its document gets a better copy without it, so
+    a snapshot keeps values by document and not merely the newest ones.
+    """
+    def part(doc_type: str, *fields: str) -> Column:
+        doc = F.col(doc_type)
+        items = F.transform(doc["items"], lambda i: F.struct(i["item_barcode"].alias("item_barcode"), i["item_name_brand_size"].alias("item_name_brand_size")))
+        return F.when(doc.isNotNull(), F.struct(*[doc[f].alias(f) for f in fields], items.alias("items"))).alias(doc_type)
 
-def dimensions_from_snapshot(snap: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "dim_item": W.dim_item_from_state(snap["dim_item"]),
-        "dim_vendor": W.dim_vendor_from_state(snap["dim_vendor"]),
-        "dim_buyer": W.dim_buyer_from_state(snap["dim_buyer"]),
-    }
+    return wh.chosen.select(*W.DOC_KEY, *W.COPY_COLUMNS, part("receipt", "vendor_address"),
+                            part("invoice", "vendor_eori", "vendor_regon", "vendor_address", "buyer"))
 
 
-def write_snapshot(snap: dict[str, DataFrame], folder: str) -> None:
-    for name, df in snap.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+def merge_snapshots(*snapshots: DataFrame) -> DataFrame:
+    """The snapshot of all inputs together: copies of one document are chosen from again."""
+    return W.choose_copies(reduce(DataFrame.unionByName, snapshots)).drop("copies")
 
 
-def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in DIMENSIONS}
+def dimensions_from_snapshot(snapshot: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "dim_item": W.dim_item(snapshot),
+        "dim_vendor": W.dim_vendor(snapshot),
+        "dim_buyer": W.dim_buyer(W.of_type(snapshot, "invoice")),
+    }

@@ -56,17 +56,17 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 class StoreWriter:
     """foreachBatch function: one micro-batch of landed files into the store.
 
-    Dimensions are kept as mergeable states (see ``plans.load``). Each batch
-    writes only its own state as a delta; every ``compact_every`` deltas a
+    Dimensions are kept as mergeable snapshots (see ``plans.load``). Each batch
+    writes only its own as a delta; every ``compact_every`` deltas a
     full merged snapshot is written, so a batch never rewrites more than
     its own rows plus, now and then, one snapshot. The current dimensions
     are the last full snapshot merged with the deltas written after it. A
     manifest table, appended after each write, says which folders are
-    complete; a replayed batch adds another delta with the same states,
-    which the max-merge absorbs.
+    complete; a replayed batch adds another delta with the same rows,
+    which choosing copies absorbs.
     """
 
-    def __init__(self, store: str, work: str, compact_every: int = 8):
+    def __init__(self, store: str, work: str, compact_every: int = 64):
         self.store = store
         self.work = work
         self.compact_every = compact_every
@@ -83,11 +83,7 @@ class StoreWriter:
         parts = ([fulls[-1][2]] if fulls else []) + [e[2] for e in entries if e[1] == "delta" and e[0] > start]
         if not parts:
             return None, 0
-        snaps = [LD.read_snapshot(spark, folder) for folder in parts]
-        merged = snaps[0]
-        for other in snaps[1:]:
-            merged = LD.merge_snapshots(merged, other)
-        return merged, len(parts) - (1 if fulls else 0)
+        return LD.merge_snapshots(spark.read.parquet(*parts)), len(parts) - (1 if fulls else 0)
 
     def _record(self, spark: SparkSession, batch_id: int, kind: str, folder: str) -> None:
         spark.createDataFrame([(batch_id, kind, folder)], "batch_id bigint, kind string, folder string") \
@@ -98,12 +94,12 @@ class StoreWriter:
         wh = W.Warehouse(spread_over_cores(batch)).persist()
         try:
             delta = f"{self.store}/_dimension_snapshots/{batch_id}-delta-{uuid.uuid4().hex}"
-            LD.write_snapshot(LD.dimension_snapshot(wh), delta)
+            LD.dimension_snapshot(wh).write.parquet(delta)
             self._record(spark, batch_id, "delta", delta)
             merged, deltas = self.current_snapshot(spark)
             if deltas >= self.compact_every:
                 full = f"{self.store}/_dimension_snapshots/{batch_id}-full-{uuid.uuid4().hex}"
-                LD.write_snapshot(merged, full)
+                merged.write.parquet(full)
                 self._record(spark, batch_id, "full", full)
             LD.load_tables(spark, wh.tables(), self.store, self.work, LD.FACTS + ("rejects",))
         finally:

@@ -14,7 +14,8 @@ from test_documents import INVOICE_EDIFACT, RECEIPT_JSON, enc, landing_rows
 
 def test_vendor_moves_and_gains_tax_ids_from_a_later_invoice(spark):
     older = RECEIPT_JSON.replace("ul. Testowa 1 Miasto Polska", "ul. Stara 9 Miasto Polska").replace(
-        "2025-06-23;12:20:07", "2025-01-02;08:00:00")
+        "2025-03-04;17:41:07", "2025-01-02;08:00:00")
+    assert older.count("2025-01-02;08:00:00") == 2  # its id and its date
     invoice = INVOICE_EDIFACT.replace("444-555-6666", "111-222-3333").replace(
         "Obuwie A & B", "Buty Żółw sp. z o.o.").replace("ul. Próbna 2 Gród Polska", "ul. Testowa 1 Miasto Polska")
     df = landing_rows(spark, [

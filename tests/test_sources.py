@@ -3,6 +3,7 @@
 File contents below are made up for these tests.
 """
 
+import json
 import os
 import tempfile
 from decimal import Decimal
@@ -27,7 +28,7 @@ def test_binary_file_folder_becomes_landing_rows(spark):
     assert set(rows) == {"receipt_2025_06_23__12_20_07.json", "receipt_2025_06_23__12_20_07.xml", "notes.tmp"}
     assert all(r["shop_code"] == "SHOP-A" for r in rows.values())
     assert rows["notes.tmp"]["reject_reason"] == "unknown_type"
-    assert rows["receipt_2025_06_23__12_20_07.json"]["doc_id"] == "GR-2025-06-23;12:20:07-1"
+    assert rows["receipt_2025_06_23__12_20_07.json"]["doc_id"] == json.loads(RECEIPT_JSON)["receipt_id"]
 
 
 def test_catalog_csv_typing_and_round_trip(spark):
