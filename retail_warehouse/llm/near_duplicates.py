@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,6 +28,9 @@ BROADCAST_IDS = 1_000_000
 #: Documents of a posting list that all others in it meet first.
 HEADS = 4
 
+#: Columns of 64 bits that sketch which shingles a document holds.
+MARKS = [f"marks_{i}" for i in range(16)]
+
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -67,18 +71,33 @@ def _signed(width: int):
     return run
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each shingle, by its hash."""
+    bits = np.zeros(64 * len(MARKS), bool)
+    bits[(shingles * _MULTIPLIERS[1] >> np.uint64(32)) % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _sets_of(width: int):
     def run(batches):
         for batch in batches:
             texts = batch.column(1)
             sets = _shingle_sets(texts, width)
             for lo, hi in chunks(texts):
+                part = [next(sets) for _ in range(lo, hi)]
+                marks = np.stack([_marks(s) for s in part], 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array([next(sets).tobytes() for _ in range(lo, hi)], pa.binary())],
-                    ["id", "shingles"])
+                    [batch.column(0).slice(lo, hi - lo), pa.array([s.tobytes() for s in part], pa.binary()), *map(pa.array, marks)],
+                    ["id", "shingles", *MARKS])
     return run
 
 
+def _held_by_both(n: str, marks: list[str], other: list[str]) -> Column:
+    """The most shingles a document of ``n`` can share: each of its marks that the other lacks is one it does not."""
+    missing = [F.bit_count(F.col(a).bitwiseAND(F.bitwise_not(F.col(b)))) for a, b in zip(marks, other)]
+    return F.col(n) - reduce(lambda x, y: x + y, missing)
+
+
 def _single_shingles(batches):
     """One row per document and shingle, from the sets as stored."""
     for batch in batches:
@@ -123,7 +142,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     original's do with its edited copies. Only documents that are not yet
     connected to the bulk of a list meet the others in it, and only those
     that can link: shingles found in no other document bound what a
-    document can share with any partner.
+    document can share with any partner, and a sketch of both sets bounds
+    what two documents can share.
 
     A text that is null or without words has an empty set and is linked with
     nothing. Fewer than ``width`` words count as one shingle. Rows with equal
@@ -162,7 +182,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     active = F.broadcast(active) if few else active
     signatures = written(firsts.select("id", "n", "signature").join(active, "id", "left_semi"), "signatures")
     wanted = written(source.join(active, "id", "left_semi").mapInArrow(
-        _sets_of(width), f"id {id_type}, shingles binary").dropDuplicates(["id"]), "shingles")
+        _sets_of(width), f"id {id_type}, shingles binary, {', '.join(f'{m} long' for m in MARKS)}").dropDuplicates(["id"]), "shingles")
 
     def matched(pairs: DataFrame) -> DataFrame:
         """Of pairs (a, b), those whose signatures agree often enough, with how often."""
@@ -214,21 +234,25 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
                                 F.min("least").alias("least"))
             .where("groups > 1").select("key", "least", F.col("most.component").alias("bulk")))
     members = members.join(bulk, "key")
-    lone = (wanted.join(members.select("id").distinct(), "id", "left_semi")
+    lone = (wanted.select("id", "shingles").join(members.select("id").distinct(), "id", "left_semi")
             .mapInArrow(_single_shingles, f"id {id_type}, shingle long")
             .groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("id")).where("docs = 1")
             .groupBy("id").agg(F.count(F.lit(1)).alias("lone")))
     # A link needs (100 + percent) * shared >= percent * (n + nx), and shared is at most n - lone:
     # this bounds the size of a document's partners.
     members = written(
-        members.join(lone, "id", "left").withColumn("widest", F.floor(
+        members.join(wanted.select("id", *MARKS), "id").join(lone, "id", "left").withColumn("widest", F.floor(
             (F.col("n") - F.coalesce("lone", F.lit(0))) * (100 + percent) / percent + F.lit(1e-6)) - F.col("n"))
         .where("widest >= least").drop("lone", "least"), "able")
     outside = members.where("component <> bulk").select(
-        "key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), F.col("widest").alias("wx"))
+        "key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"), F.col("widest").alias("wx"),
+        *[F.col(m).alias(f"x_{m}") for m in MARKS])
+    x_marks = [f"x_{m}" for m in MARKS]
+    most = F.least(_held_by_both("n", MARKS, x_marks), _held_by_both("nx", x_marks, MARKS))
     rest = (outside.join(members.drop("collisions"), "key")
             .where("cx <> component AND (component = bulk OR x < id) AND n <= wx AND nx <= widest")
             .where(F.least("n", "nx") * 100 >= F.greatest("n", "nx") * percent)
+            .where(most * (100 + percent) >= (F.col("n") + F.col("nx")) * percent)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
     rest = rest.join(meets, ["a", "b"], "left_anti")
     links = written(links.union(confirmed(matched(rest))), "links-2")
