@@ -18,12 +18,14 @@ from retail_warehouse.session import new_run_dir
 #: Raise it with the table: leaves hold more vectors once the sample is full.
 SAMPLE = 20_000
 BRANCHES = 12
-#: Vectors a leaf should hold, of the whole table.
+#: Vectors a leaf should hold at least, of the whole table; leaves grow with the root of its size.
 LEAF = 150
 #: Share of true neighbours to find; leaf visits widen until a sample of queries reaches it.
 RECALL = 0.98
-#: Vectors, and queries, that one task compares at a time.
-BLOCK = 4_000
+#: Vectors, and queries, that one task compares.
+BLOCK = 8_000
+#: Queries that one task sends down the tree.
+QUERIES = 500
 
 
 def _matrix(column) -> np.ndarray:
@@ -142,7 +144,7 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: Column,
     distinct = spark.read.parquet(f"{folder}/distinct")
     n = distinct.count()
     sample = _matrix(distinct.select("v").orderBy(F.xxhash64("v")).limit(SAMPLE).toArrow().column(0))
-    tree = KMeansTree.fit(sample, max(8, LEAF * len(sample) // n))
+    tree = KMeansTree.fit(sample, max(8, int(max(LEAF, n**0.5) * len(sample) / n)))
     tree.calibrate(sample, k, recall)
 
     def assigned(batches):
@@ -151,47 +153,69 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: Column,
 
     distinct.mapInArrow(assigned, distinct.withColumn("leaf", F.lit(0).cast("long")).schema).write.parquet(f"{folder}/leaves")
     leaves = spark.read.parquet(f"{folder}/leaves")
-    held = leaves.groupBy("leaf").agg(F.sum(F.size("ids")).alias("ids"), F.count(F.lit(1)).alias("n"))
-    tree.leaf_rows = {r["leaf"]: r["ids"] for r in held.collect()}  # one row per leaf of the tree
+    held = leaves.groupBy("leaf").agg(F.sum(F.size("ids")).alias("ids"), F.count(F.lit(1)).alias("n")).orderBy("leaf").collect()
+    tree.leaf_rows = {r["leaf"]: r["ids"] for r in held}  # one row per leaf of the tree
+    # Neighbouring leaves form groups of about BLOCK vectors; a group of more is cut into parts.
+    group_of = np.zeros(len(tree.children), np.int64)
+    sizes: dict[int, int] = {}
+    for r, before in zip(held, np.cumsum([0, *(r["n"] for r in held)]).tolist()):
+        group_of[r["leaf"]] = before // BLOCK
+        sizes[before // BLOCK] = sizes.get(before // BLOCK, 0) + r["n"]
+    parts = {g: -(-n // (2 * BLOCK)) for g, n in sizes.items()}
+    groups = F.broadcast(spark.createDataFrame(
+        [(r["leaf"], int(group_of[r["leaf"]]), parts[group_of[r["leaf"]]]) for r in held], "leaf long, leaves long, parts long"))
+    asked = good.where("asks").select("id", "v")
+    across = max(1, -(-asked.count() // BLOCK))
 
     def visited(batches):
         for batch in batches:
-            paths = [tree.visit(q, tree.visits, k + 1) for q in _matrix(batch.column("v"))]
-            for lo in range(0, len(paths), 500):
-                part = paths[lo:lo + 500]
-                rows = batch.slice(lo, 500).take(pa.array(np.repeat(np.arange(len(part)), [len(p) for p in part])))
-                yield rows.append_column("leaf", pa.array([leaf for p in part for leaf in p], pa.int64()))
-
-    asked = good.where("asks").select("id", "v")
-    asked = asked.repartition(F.col("id")).mapInArrow(visited, asked.withColumn("leaf", F.lit(0).cast("long")).schema)
+            at, group, part, leaf = [], [], [], []
+            for i, q in enumerate(_matrix(batch.column("v"))):
+                found = np.array(tree.visit(q, tree.visits, k + 1), np.int64)
+                for g in np.unique(group_of[found]).tolist():
+                    own = found[group_of[found] == g]
+                    for p in range(parts[g]):
+                        at, group, part, leaf = [*at, i], [*group, g], [*part, p], [*leaf, own]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.take(pa.array(at, pa.int64())).columns, pa.array(group, pa.int64()), pa.array(part, pa.int64()),
+                 pa.array(leaf, pa.list_(pa.int64()))], ["id", "v", "leaves", "part", "visits"])
+
+    asked = asked.repartition(max(1, -(-asked.count() // QUERIES)), "id").mapInArrow(
+        visited, f"id {id_type}, v {good.schema['v'].dataType.simpleString()}, leaves long, part long, visits array<long>")
     asked.write.parquet(f"{folder}/visits")
     asked = spark.read.parquet(f"{folder}/visits")
-    # Full leaves and much-visited ones are compared in blocks.
-    blocks = F.broadcast(
-        asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("across"))
-        .join(held.select("leaf", F.ceil(F.col("n") / BLOCK).alias("down")), "leaf"))
-
-    def dealt(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return df.join(blocks, "leaf").withColumn(own, F.pmod(F.xxhash64(key), F.col(own))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
 
     def compared(asks: pa.Table, own: pa.Table) -> pa.Table:
         out = []
         if asks.num_rows and own.num_rows:
-            scores = _matrix(asks.column("v")) @ _matrix(own.column("v")).T
-            ids = own.column("ids").to_pylist()
-            for q, row in zip(asks.column("id").to_pylist(), scores):
-                least = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else -np.inf
-                near = [(-row[i], c) for i in np.flatnonzero(row >= least) for c in ids[i] if c != q]
-                out += [(q, c, -s) for s, c in heapq.nsmallest(k, near)]
+            own = own.sort_by("leaf")
+            ids, vectors, queries = own.column("ids").to_pylist(), _matrix(own.column("v")), _matrix(asks.column("v"))
+            leaf, begins = np.unique(own.column("leaf").to_numpy(), return_index=True)
+            ends, names, visits = np.append(begins[1:], len(ids)), asks.column("id").to_pylist(), asks.column("visits").to_pylist()
+            for lo in range(0, len(names), 256):
+                some, scores = queries[lo:lo + 256], np.full((len(names[lo:lo + 256]), len(ids)), -np.inf)
+                visitors: dict[int, list[int]] = {}
+                for q, own_visits in enumerate(visits[lo:lo + 256]):
+                    for v in own_visits:
+                        visitors.setdefault(v, []).append(q)
+                for v, begin, end in zip(leaf.tolist(), begins, ends):
+                    if v in visitors:
+                        scores[visitors[v], begin:end] = some[visitors[v]] @ vectors[begin:end].T
+                for q, row in zip(names[lo:lo + 256], scores):
+                    least = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else -np.inf
+                    near = [(-row[i], c) for i in np.flatnonzero((row >= least) & (row > -np.inf)) for c in ids[i] if c != q]
+                    out += [(q, c, -s) for s, c in heapq.nsmallest(k, near)]
         columns = list(zip(*out)) or [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], asks.schema.field("id").type),
                          id_col: pa.array(columns[1], asks.schema.field("id").type),
                          "score": pa.array(columns[2], pa.float64())})
 
+    deal = F.pmod(F.xxhash64("id"), F.lit(across))
     found = (
-        dealt(asked, "id", "across", "down").groupBy("leaf", "across", "down")
-        .cogroup(dealt(leaves, "v", "down", "across").groupBy("leaf", "across", "down"))
+        asked.withColumn("across", deal).groupBy("leaves", "part", "across")
+        .cogroup(leaves.join(groups, "leaf").withColumn("part", F.pmod(F.xxhash64("v"), "parts"))
+                 .withColumn("across", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(across - 1).cast("long"))))
+                 .groupBy("leaves", "part", "across"))
         .applyInArrow(compared, f"query_id {id_type}, {id_col} {id_type}, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)

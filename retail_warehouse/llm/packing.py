@@ -49,10 +49,12 @@ class WordIds:
         self.parts: dict[bytes, bytes] = {}
 
     def _cut(self, word: bytes) -> list[bytes]:
+        if self.special.search(word):
+            return [word]
         if word.isalpha():  # ASCII letters alone
             return [word.lower()]
         parts = self.PART.findall(word.lower())
-        return parts if sum(map(len, parts)) == len(word) and not self.special.search(word) else [word]
+        return parts if sum(map(len, parts)) == len(word) else [word]
 
     def of(self, words: list[bytes]) -> bytes:
         """The ids of all words in order."""
