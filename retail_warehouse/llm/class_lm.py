@@ -249,32 +249,34 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (
                     known.astype(np.int64), np.where(known, base[at] if len(base) else 0.0, 0.0),
                     np.where(known, move + (emitted[at] if len(base) else 0.0) + np.log10(1 - model.unseen), 0.0))]
-                rows = batch.column("row").slice(lo, hi - lo)
+                rows, ids = (batch.column(c).slice(lo, hi - lo) for c in ("row", "id"))
                 # A text's own row gets a key of its own, so that these rows spread over the join.
                 yield pa.RecordBatch.from_arrays([
-                    rows, rows, pa.array(np.zeros(hi - lo, np.int64)), pa.array(np.diff(starts)), *map(pa.array, sums)], names)
+                    rows, ids, rows, pa.array(np.zeros(hi - lo, np.int64)), pa.array(np.diff(starts)), *map(pa.array, sums)], names)
                 text = np.repeat(np.arange(hi - lo), np.diff(starts))[~known]
                 rare = np.rec.fromarrays([text, tokens[~known]])
                 rare, which, n = np.unique(rare, return_inverse=True, return_counts=True) if len(rare) else (rare, *np.zeros((2, 0), np.int64))
                 moved = np.bincount(which, move[~known], len(rare)).astype(float)
                 zero = np.zeros(len(rare))
                 yield pa.RecordBatch.from_arrays([
-                    rows.take(pa.array(rare.f0)), pa.array(np.ascontiguousarray(rare.f1).view(np.int64)), pa.array(n),
+                    rows.take(pa.array(rare.f0)), pa.nulls(len(rare), ids.type), pa.array(np.ascontiguousarray(rare.f1).view(np.int64)), pa.array(n),
                     pa.array(zero.astype(np.int64)), pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(moved)], names)
 
-    names = ["row", "word", "times", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = source.select("row", "text").mapInArrow(
-        scored, "row long, word long, times long, n_tokens long, n_known long, base_score double, score double")
+    # The only read that row numbers come from: another one could number the rows anew.
+    parts = source.mapInArrow(
+        scored, f"row long, id {source.schema['id'].dataType.simpleString()}, word long, times long, n_tokens long, n_known long, base_score double, score double")
     seen = F.col("n") / max(model.rare_tokens, 1) * (1 - model.unseen)
     rare_score = F.when(F.col("n") > 0, F.col("score") + F.col("times") * F.log10(seen)).otherwise(F.col("times") * np.log10(model.unseen))
     sums = parts.join(words, "word", "left").groupBy("row").agg(
+        F.max("id").alias(id_col),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base_score") + F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / spread)).alias("base_score"),
         F.sum(F.when(F.col("times") > 0, rare_score).otherwise(F.col("score"))).alias("score"))
-    return source.select("row", "id").join(sums, "row").select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
+    return sums.select(
+        id_col, "n_tokens", "n_known", F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
         "base_score", "score")
 
 

@@ -248,7 +248,10 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, id_col: str = "d
                           length: int = 200) -> DataFrame:
     """Per input row: bytes, bytes removed, removed spans, and the SHA-256 of the bytes that stay."""
     folder = new_run_dir(spark, "repeated-spans")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Row numbers depend on how the input is split, so they are given once and read back.
+    (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+     .write.parquet(f"{folder}/rows"))
+    rows = spark.read.parquet(f"{folder}/rows")
     (repeated_spans(spark, rows, "text", length).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
      .write.parquet(f"{folder}/spans"))
     spans = spark.read.parquet(f"{folder}/spans")
