@@ -173,7 +173,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str = "text",
                    batches: int = 2, most_alike: int = MOST_ALIKE) -> DataFrame:
     """Spans (row, start, end) of bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
-    ``docs`` has a unique ``row`` number. Spans of a row may overlap; the
+    ``docs`` has a ``row`` number, which only equal rows share. Spans of a row may overlap; the
     same document counts as elsewhere, other documents' texts never join.
     Strings are compared by 64-bit hashes among those that share a suffix
     start. Null texts and texts shorter than ``length`` have no spans.
@@ -248,10 +248,9 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, id_col: str = "d
                           length: int = 200) -> DataFrame:
     """Per input row: bytes, bytes removed, removed spans, and the SHA-256 of the bytes that stay."""
     folder = new_run_dir(spark, "repeated-spans")
-    # Row numbers depend on how the input is split, so they are given once and read back.
-    (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-     .write.parquet(f"{folder}/rows"))
-    rows = spark.read.parquet(f"{folder}/rows")
+    # Told from the row itself, since the table is read several times and may be split differently each time.
+    # Rows with equal ids and texts share a number, and their spans.
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     (repeated_spans(spark, rows, "text", length).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
      .write.parquet(f"{folder}/spans"))
     spans = spark.read.parquet(f"{folder}/spans")
