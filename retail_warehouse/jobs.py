@@ -548,7 +548,7 @@ def pack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name",
         F.encode("content", "UTF-8").alias("content"),
     )
-    return AZ.pack_archives(grouped)
+    return AZ.pack_archives(grouped).drop("part")
 
 
 def issue_sale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,23 @@ over a whole shop.
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_warehouse.functions import columns as C
 from retail_warehouse.operators.billing import distinct_lines
 
+# Ship this module's functions to Python workers by value, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TREND_ORIGIN = "2025-01-01"
 
 
@@ -100,20 +111,42 @@ def approx_basket_value_quantiles(baskets: DataFrame, basket_lines: DataFrame, a
     )
 
 
-def approx_item_frequency(basket_lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Barcodes selling at least about ``support`` of all units.
+def _frequent(batches, counters: int):
+    """Summary of one partition: at most ``counters`` barcodes with their units, and a row with all units."""
+    kept, everything = pa.table({"item_barcode": pa.array([], pa.string()), "units": pa.array([], pa.int64())}), 0
+    for batch in batches:
+        everything += pc.sum(batch.column("units")).as_py() or 0
+        kept = pa.concat_tables([kept, pa.table(batch.columns, schema=kept.schema)])
+        kept = kept.group_by("item_barcode").aggregate([("units", "sum")]).select([0, 1]).rename_columns(kept.schema.names)
+        if len(kept) > counters:
+            # Taking the same amount from more than ``counters`` barcodes at once bounds what each can lose.
+            least = int(np.partition(kept.column("units").to_numpy(), -counters - 1)[-counters - 1])
+            kept = kept.set_column(1, "units", pc.subtract(kept.column("units"), least))
+            kept = kept.filter(pc.greater(kept.column("units"), 0))
+    yield from kept.append_column("all_units", pa.array([0] * len(kept), pa.int64())).to_batches()
+    yield pa.RecordBatch.from_pydict({"item_barcode": [None], "units": [0], "all_units": [everything]}, pa.schema(
+        [("item_barcode", pa.string()), ("units", pa.int64()), ("all_units", pa.int64())]))
 
-    Units per barcode are exact here (a partial aggregation per partition,
-    then one shuffle of at most one row per barcode and partition); a
-    barcode is reported when its units reach ``support - error/2`` of the
-    total, which meets both bounds: every barcode at ``support`` is listed,
-    none below ``support - error``.
+
+def approx_item_frequency(basket_lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Barcodes selling at least about ``support`` of all units, found in one scan.
+
+    Each partition of the distinct lines keeps a Misra-Gries summary of
+    2 / ``error`` barcodes, however many it sees, and the summaries add up.
+    An estimate is never above the true units and at most ``error`` / 2 of
+    all units below them. A barcode is reported when its estimate reaches
+    ``support - error / 2``, so every barcode at ``support`` is listed and
+    none below ``support - error``. Quantities must not be negative; a null
+    quantity counts 0 and lines without a barcode count only in the total.
     """
-    lines = distinct_lines(basket_lines)
-    per_item = lines.groupBy("item_barcode").agg(F.sum("quantity").cast("bigint").alias("units_estimate"))
-    total = lines.agg(F.sum("quantity").alias("n")).first()["n"] or 0
-    threshold = float(total) * (support - error / 2)
-    return per_item.where(F.col("units_estimate") >= F.lit(threshold)).select("item_barcode", "units_estimate")
+    counters = math.ceil(2 / error)
+    lines = distinct_lines(basket_lines).select("item_barcode", F.coalesce("quantity", F.lit(0)).cast("bigint").alias("units"))
+    summaries = lines.mapInArrow(lambda batches: _frequent(batches, counters), "item_barcode string, units bigint, all_units bigint")
+    per_item = summaries.groupBy("item_barcode").agg(F.sum("units").alias("units_estimate"), F.sum("all_units").alias("all_units"))
+    # The row without a barcode carries the total; only barcodes near the limit are compared with it.
+    total = per_item.agg(F.sum("all_units")).scalar()
+    return per_item.where(F.col("item_barcode").isNotNull() & (F.col("units_estimate") > 0)
+                          & (F.col("units_estimate") >= total * (support - error / 2))).select("item_barcode", "units_estimate")
 
 
 def revenue_trend_per_shop(baskets: DataFrame, basket_lines: DataFrame, origin: str = TREND_ORIGIN) -> DataFrame:

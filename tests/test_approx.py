@@ -46,3 +46,19 @@ def test_distinct_buyers_within_five_percent(spark, tables_dir):
     got = {(r["vendor_id"], r["month"]): r["buyers_estimate"] for r in jobs.approx_distinct_buyers(spark, tables_dir).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in exact.items())
+
+
+def test_item_frequency_summaries_are_bounded_and_keep_their_bounds(spark):
+    # Far more barcodes than a summary holds, one of them with a third of all units, and repeated lines.
+    rows = [(i, 1, f"rare{i % 3000}", 1) for i in range(6000)]
+    rows += [(10_000 + i, 1, "hot", 3) for i in range(1000)] + [(20_000 + i, 1, f"warm{i % 5}", 2) for i in range(500)]
+    rows += [(1, 1, None, 7), (2, 9, "rare2", None)]
+    lines = spark.createDataFrame(rows + rows[:300], "basket_id long, line_no int, item_barcode string, quantity int")
+    units = defaultdict(int)
+    for _, _, code, n in rows:
+        units[code] += n or 0
+    total, support, error = sum(units.values()), 0.015, 0.01
+    got = {r[0]: r[1] for r in sales.approx_item_frequency(lines, support, error).collect()}
+    assert set(got) == {"hot", *(f"warm{i}" for i in range(5))}
+    assert all(units[c] - error / 2 * total <= n <= units[c] for c, n in got.items())
+    assert sales.approx_item_frequency(lines.where("false"), support, error).count() == 0
