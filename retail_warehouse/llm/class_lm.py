@@ -1,92 +1,112 @@
 """Perplexity of texts under a class-based bigram language model.
 
-Frequent words fall into classes by exchange clustering: each word moves to
-the class that makes the corpus likeliest, until none moves. A token's
-probability is that of its class after the class of the last frequent word,
-times that of the word within its class. All other words share one class,
-whose emission counts stay distributed however large the vocabulary grows.
+Every word of the corpus belongs to a class. A token's probability is that of
+its class after the class of the word before it, times that of the word
+within its class. Classes come from exchange clustering: the most frequent
+words are exchanged one by one as seeds, then all words of the corpus, seeds
+included, move in rounds to the class that fits their neighbours best. The
+number of classes grows with the vocabulary.
+
+Texts are coded once into blocks of word numbers. A block then needs only the
+classes of its own words, so no task or driver ever holds the vocabulary.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_warehouse.llm.text import chunks, word_hashes
 from retail_warehouse.session import new_run_dir
 
-#: Words with a class of their own choice, the most frequent ones; the first
-#: ``EXCHANGED`` of them are clustered by exchange, the others join the class
-#: that suits their neighbours best. Both bound what the tasks are sent.
-FREQUENT, EXCHANGED, CLASSES = 100_000, 1_000, 32
-EXCHANGE_ROUNDS = 12
+#: Words exchanged one by one to seed the classes, and rounds of it at most.
+SEEDS, SEED_ROUNDS = 1_000, 5
+
+#: Rounds in which all words move at once.
+ROUNDS = 3
+
+#: Text coded into one block, unless a single text is longer.
+BLOCK_BYTES = 8 << 20
 
 #: The token that ends every text.
 END = np.uint64(0x5EED0FE4D)
 
 
-def _tokens(texts: pa.Array):
-    """Hashes of the tokens of each run of texts, the start of each text in them, and the run."""
-    for lo, hi in chunks(texts):
-        words, at = word_hashes(texts.slice(lo, hi - lo))
-        tokens = np.insert(words, at[1:], END)
-        yield lo, hi, tokens, at + np.arange(len(at))
+def class_count(types: int) -> int:
+    """Classes for a vocabulary: its cube root, so that their square stays far smaller than it."""
+    return max(2, round(types ** (1 / 3)))
 
 
-@dataclass
-class Vocabulary:
-    """The frequent words: hashes in ascending order, with counts and classes."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
-
-    def find(self, tokens: np.ndarray) -> np.ndarray:
-        """The index of each token's word, -1 for the others."""
-        if not len(self.hashes):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, at, -1)
-
-    def history(self, kinds: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each token, the class of the last frequent word before it in its text; CLASSES at the start."""
-        at = np.arange(len(kinds))
-        seen = np.where(kinds >= 0, at + 1, 0)
-        first = np.zeros(len(kinds), np.int64)
-        first[starts[:-1]] = starts[:-1]
-        last = np.concatenate(([0], np.maximum.accumulate(seen)[:-1]))
-        return np.where(last > np.maximum.accumulate(first), kinds[last - 1], CLASSES)
-
-
-def _summed(df: DataFrame, count, size: int) -> DataFrame:
-    """(cell, n): sums of the count arrays of length ``size`` that ``count`` adds up over texts."""
-    def run(batches):
-        total = np.zeros(size, np.int64)
+def _lists(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """One row that holds each array whole."""
+    return pa.RecordBatch.from_pydict({
+        name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x))
+        for name, x in columns.items()})
+
+
+def code_texts(docs: DataFrame) -> DataFrame:
+    """Blocks of the texts in (id, text, learned): word numbers, the words they stand for, and their training counts."""
+    def coded(batches):
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for _, _, tokens, starts in _tokens(batch.column(0)):
-                cells = count(tokens, starts)
-                total += np.bincount(cells, minlength=size)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
-    return df.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+            texts = batch.column("text")
+            for lo, hi in chunks(texts, BLOCK_BYTES):
+                tokens, lengths = [], []
+                for a, b in chunks(texts.slice(lo, hi - lo)):
+                    words, at = word_hashes(texts.slice(lo + a, b - a))
+                    tokens.append(np.insert(words, at[1:], END))
+                    lengths.append(np.diff(at) + 1)
+                lengths = np.concatenate(lengths).astype(np.int32)
+                words, codes = np.unique(np.concatenate(tokens).view(np.int64), return_inverse=True)
+                learned = batch.column("learned").slice(lo, hi - lo).to_numpy(zero_copy_only=False)
+                counts = np.bincount(codes[np.repeat(learned, lengths)], minlength=len(words))
+                row = _lists(ids=pa.concat_arrays([batch.column("id").slice(lo, hi - lo)]), learned=learned, lengths=lengths,
+                             codes=codes.astype(np.int32), words=words, counts=counts)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *row.columns], ["block", *row.schema.names])
+                block += 1
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(coded, f"block long, ids array<{kind}>, learned array<boolean>, lengths array<int>, "
+                                  "codes array<int>, words array<long>, counts array<long>")
+
+
+def _only(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
-def _dense(df: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    out = np.zeros(int(np.prod(shape)))
-    table = df.toArrow()
-    out[table.column("cell").to_numpy()] = table.column("n").to_numpy()
-    return out.reshape(shape)
+def _per_block(coded: DataFrame, words: DataFrame, run, schema: str) -> DataFrame:
+    """``run(block, its words' rows of the table words)`` for every block."""
+    own = coded.select(F.col("block").alias("home"), F.explode("words").alias("word")).join(words, "word")
+    return coded.groupBy("block").cogroup(own.groupBy("home")).applyInArrow(run, schema)
+
+
+def _of_words(block: pa.Table, own: pa.Table, name: str, missing: int) -> np.ndarray:
+    """A column of the words table, in the order of the block's words."""
+    words = _only(block, "words")
+    out = np.full(len(words), missing)
+    out[np.searchsorted(words, own.column("word").to_numpy())] = own.column(name).to_numpy()
+    return out
+
+
+def history(kinds: np.ndarray, lengths: np.ndarray, classes: int) -> np.ndarray:
+    """For each token, the class of the last word before it in its text that has one; ``classes`` if none has."""
+    at, first = np.arange(len(kinds)), np.repeat(np.cumsum(lengths) - lengths, lengths)
+    last = np.concatenate(([0], np.maximum.accumulate(np.where(kinds >= 0, at + 1, 0))[:-1]))
+    return np.where(last > first, kinds[last - 1], classes)
 
 
 def _f(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-12))
 
 
-def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = EXCHANGE_ROUNDS) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int, rounds: int = SEED_ROUNDS) -> np.ndarray:
     """A class for each word that maximises the class bigram likelihood of ``pairs``.
 
     ``pairs[a, b]`` counts word b after word a. Words start in classes dealt
@@ -127,98 +147,164 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = EXCHANGE_R
     return of
 
 
+def _seed_classes(coded: DataFrame, words: DataFrame, classes: int) -> DataFrame:
+    """The most frequent words with the classes that exchange gives them."""
+    seeds = np.sort(words.orderBy(F.desc("n"), "word").limit(SEEDS).toArrow().column("word").to_numpy())
+    size = len(seeds)
+
+    def follows(batches):
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for i in range(len(batch)):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                own = _only(row, "words")
+                near = np.minimum(np.searchsorted(seeds, own), size - 1)
+                lengths, learned = _only(row, "lengths"), _only(row, "learned")
+                at = np.where(seeds[near] == own, near, -1)[_only(row, "codes")]
+                at[~np.repeat(learned, lengths)] = -1
+                both = (at[1:] >= 0) & (at[:-1] >= 0)
+                both[np.cumsum(lengths)[:-1] - 1] = False
+                total += np.bincount(at[:-1][both] * size + at[1:][both], minlength=size * size)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    found = (coded.select("lengths", "learned", "codes", "words").mapInArrow(follows, "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    pairs = np.zeros(size * size)
+    pairs[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    of = exchange(pairs.reshape(size, size), classes)
+    return words.sparkSession.createDataFrame(pa.table({"word": seeds, "class": of.astype(np.int32)}))
+
+
+NEIGHBOURS = "word long, class int, cells array<short>, times array<int>"
+
+
+def _neighbours(coded: DataFrame, words: DataFrame, classes: int, by_class: bool = False) -> DataFrame:
+    """How often each class stands before and after each word (or class) in the training texts, block by block.
+
+    Cells below ``classes`` count the class before, the next two a start of
+    text and a word without a class; the rest count the class after.
+    """
+    width = 2 * classes + 2
+
+    def run(block: pa.Table, own: pa.Table) -> pa.Table:
+        kinds = _of_words(block, own, "class", -1)
+        lengths, learned = _only(block, "lengths"), _only(block, "learned")
+        codes = _only(block, "codes")[np.repeat(learned, lengths)].astype(np.int64)
+        lengths, of = lengths[learned], kinds[codes]
+        keys = of if by_class else codes
+        before = np.concatenate(([classes], np.where(of < 0, classes + 1, of)[:-1])) if len(of) else of
+        starts = np.cumsum(lengths) - lengths
+        before[starts] = classes
+        inner = of[1:] >= 0
+        inner[starts[1:] - 1] = False
+        cells, times = np.unique(np.concatenate((keys * width + before, keys[:-1][inner] * width + classes + 2 + of[1:][inner])),
+                                 return_counts=True)
+        key, at = np.unique(cells // width, return_index=True)
+        offsets = pa.array(np.append(at, len(cells)).astype(np.int32))
+        return pa.table({
+            "word": key if by_class else _only(block, "words")[key], "class": (key if by_class else kinds[key]).astype(np.int32),
+            "cells": pa.ListArray.from_arrays(offsets, pa.array((cells % width).astype(np.int16))),
+            "times": pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))})
+
+    return _per_block(coded, words, run, NEIGHBOURS)
+
+
+def _counts(batch: pa.RecordBatch, rows: np.ndarray, size: int, width: int) -> np.ndarray:
+    """The neighbour counts of a batch, summed into the given rows of a matrix."""
+    lists = batch.column("cells")
+    cell = np.repeat(rows, lists.value_lengths().to_numpy()) * width + lists.flatten().to_numpy()
+    return np.bincount(cell, batch.column("times").flatten().to_numpy(), size * width).reshape(size, width)
+
+
+def _moves(neighbours: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each class, or a start of text (the last row)."""
+    width = 2 * classes + 2
+
+    def run(batches):
+        total = np.zeros((classes, width))
+        for batch in batches:
+            batch = batch.filter(pc.greater_equal(batch.column("class"), 0))
+            total += _counts(batch, batch.column("class").to_numpy().astype(np.int64), classes, width)
+        moved = total[:, :classes + 1].T.ravel()
+        cells = np.flatnonzero(moved)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(moved[cells].astype(np.int64))], ["cell", "n"])
+
+    found = neighbours.select("class", "cells", "times").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros((classes + 1) * classes)
+    out[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return out.reshape(classes + 1, classes)
+
+
+def _exchanged(neighbours: DataFrame, moves: np.ndarray, types: int) -> DataFrame:
+    """(word, class, n): every word in the class that its neighbours make likeliest, and its training count.
+
+    With all other words left in place, moving a word changes the corpus
+    likelihood by its neighbour counts times the classes' mutual information.
+    """
+    classes = moves.shape[1]
+    width = 2 * classes + 2
+    table = moves + 0.1 * np.outer(moves.sum(1) + 1, moves.sum(0) + 1) / (moves.sum() + 1) + 1e-3
+    mutual = np.log(table * table.sum() / np.outer(table.sum(1), table.sum(0)))
+    # Rows as the cells of a word: classes before, start, no class, classes after; the last column counts the word.
+    weights = np.concatenate((mutual, np.zeros((1, classes)), mutual[:classes].T))
+    weights = np.column_stack((weights, np.arange(width) < classes + 2))
+
+    def run(batches):
+        words, sums = np.zeros(0, np.int64), np.zeros((0, classes + 1))
+        for batch in batches:
+            for lo in range(0, len(batch), 4096):
+                part = batch.slice(lo, 4096)
+                own, row = np.unique(part.column("word").to_numpy(), return_inverse=True)
+                score = _counts(part, row, len(own), width) @ weights
+                both = np.union1d(words, own)
+                if len(both) > len(words):
+                    grown = np.zeros((len(both), classes + 1))
+                    grown[np.searchsorted(both, words)] = sums
+                    words, sums = both, grown
+                sums[np.searchsorted(words, own)] += score
+        yield pa.RecordBatch.from_arrays([
+            pa.array(words), pa.array(sums[:, :classes].argmax(1).astype(np.int32)),
+            pa.array(np.rint(sums[:, classes]).astype(np.int64))], ["word", "class", "n"])
+
+    shares = max(1, math.ceil(types / 20_000))
+    spread = neighbours.select("word", "cells", "times").repartition(max(shares, 8), "word")
+    return spread.mapInArrow(run, "word long, class int, n long")
+
+
 @dataclass
 class ClassModel:
-    """What scoring needs besides the table of word counts."""
+    """What scoring needs besides the table of words with their classes and counts."""
 
-    words: Vocabulary
-    moves: np.ndarray  # log10 probability of each class, the shared one last, after each history
+    moves: np.ndarray  # log10 probability of each class after each class and, last, at the start of a text
+    sizes: np.ndarray  # training tokens of each class
     tokens: int
     types: int
-    rare_tokens: int
     unseen: float  # probability set aside for words never seen in training
 
 
-def fit_classes(spark: SparkSession, texts: DataFrame, folder: str) -> tuple[ClassModel, DataFrame]:
-    """Learn the model from a one-column table of texts; also returns the counts of all words."""
-    def counted(batches):
-        held, size = [], 0
-
-        def merged():
-            words, which = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-            n = np.bincount(which, np.concatenate([h[1] for h in held])).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-        for batch in batches:
-            for _, _, tokens, _ in _tokens(batch.column(0)):
-                held.append(np.unique(tokens, return_counts=True))
-                size += len(held[-1][0])
-                if size > 2_000_000:
-                    yield merged()
-                    held, size = [], 0
-        if held:
-            yield merged()
-
-    texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
+def fit_classes(spark: SparkSession, coded: DataFrame, folder: str) -> tuple[ClassModel, DataFrame]:
+    """Learn the model from coded texts; also returns (word, class, n) of all training words."""
+    counted = coded.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    counted.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     total, types, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    hashes, counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    rank = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[rank], counts[rank], np.full(len(rank), -1))
-    leading = min(EXCHANGED, len(rank))
-    place = np.where(rank < leading, rank, -1)  # of each frequent word among the exchanged ones
-
-    def follows(tokens, starts):
-        at = vocabulary.find(tokens)
-        at = np.where(at >= 0, place[at] if len(place) else -1, -1)
-        both = (at[1:] >= 0) & (at[:-1] >= 0)
-        both[starts[1:-1] - 1] = False
-        return at[:-1][both] * leading + at[1:][both]
-
-    pairs = _dense(_summed(texts, follows, max(1, leading * leading)), (leading, leading)) if leading else np.zeros((0, 0))
-    of = exchange(pairs)
-    vocabulary.classes[place >= 0] = of[place[place >= 0]]
-    member = np.eye(CLASSES)[of].reshape(-1, CLASSES)
-    table = member.T @ pairs @ member + 0.01
-    into, out_of = np.log(table / table.sum(0, keepdims=True)), np.log(table / table.sum(1, keepdims=True))
-
-    def neighbours(tokens, starts):
-        at = vocabulary.find(tokens)
-        kinds = np.where(at >= 0, vocabulary.classes[at] if len(place) else -1, -1)
-        inner = np.ones(max(0, len(tokens) - 1), bool)
-        inner[starts[1:-1] - 1] = False
-        after = inner & (at[1:] >= 0) & (kinds[1:] < 0) & (kinds[:-1] >= 0)
-        before = inner & (at[:-1] >= 0) & (kinds[:-1] < 0) & (kinds[1:] >= 0)
-        return np.concatenate((at[1:][after] * 2 * CLASSES + kinds[:-1][after],
-                               at[:-1][before] * 2 * CLASSES + CLASSES + kinds[1:][before]))
-
-    # A word's fit to class g: how likely g is after the classes before it, and before those after it.
-    weights = np.concatenate((out_of, into.T))
-
-    def joined(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        cell, n = cells.column("cell").to_numpy(), cells.column("n").to_numpy()
-        found, row = np.unique(cell // (2 * CLASSES), return_inverse=True)
-        seen = np.zeros((len(found), 2 * CLASSES))
-        seen[row, cell % (2 * CLASSES)] = n
-        return pa.table({"cell": found, "n": (seen @ weights).argmax(1)})
-
-    if len(rank) > leading:
-        joins = (_summed(texts, neighbours, len(rank) * 2 * CLASSES)
-                 .groupBy(F.pmod(F.floor(F.col("cell") / (2 * CLASSES)), F.lit(64))).applyInArrow(joined, "cell long, n long").toArrow())
-        vocabulary.classes[joins.column("cell").to_numpy()] = joins.column("n").to_numpy()
-    vocabulary.classes[vocabulary.classes < 0] = 0
-
-    def moves(tokens, starts):
-        at = vocabulary.find(tokens)
-        kinds = np.where(at >= 0, vocabulary.classes[at] if len(place) else -1, -1)
-        return vocabulary.history(kinds, starts) * (CLASSES + 1) + np.where(kinds >= 0, kinds, CLASSES)
-
-    table = _dense(_summed(texts, moves, (CLASSES + 1) ** 2), (CLASSES + 1, CLASSES + 1))
-    usual = (table.sum(0) + 1) / (table.sum() + CLASSES + 1)
+    classes = class_count(types)
+    if types:
+        words = _seed_classes(coded, words, classes)
+        for turn in range(ROUNDS):
+            _neighbours(coded, words.select("word", "class"), classes).write.parquet(f"{folder}/neighbours-{turn}")
+            near = spark.read.parquet(f"{folder}/neighbours-{turn}")
+            _exchanged(near, _moves(near, classes), types).write.parquet(f"{folder}/classes-{turn}")
+            words = spark.read.parquet(f"{folder}/classes-{turn}")
+        table = _moves(_neighbours(coded, words.select("word", "class"), classes, by_class=True), classes)
+    else:
+        words, table = words.select("word", F.lit(0).alias("class"), "n"), np.zeros((classes + 1, classes))
+    sizes = table.sum(0)
+    usual = (sizes + 1) / (sizes.sum() + classes)
     table = (table + 5 * usual) / (table.sum(1, keepdims=True) + 5)
     # Words seen once tell how often the next token is a new word.
-    return ClassModel(vocabulary, np.log10(table), total, types, total - int(counts.sum()), (once + 1) / (total + 2)), words
+    return ClassModel(np.log10(table), sizes, total, types, (once + 1) / (total + 2)), words
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -232,52 +318,28 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
     null text is empty; with no training rows every token is unseen.
     """
     folder = new_run_dir(spark, "class-lm")
-    model, words = fit_classes(spark, docs.where(training).select(text_col), folder)
-    own = model.words
-    size = np.bincount(own.classes, own.counts, minlength=CLASSES) if len(own.counts) else np.zeros(CLASSES)
-    spread = model.tokens + 0.1 * (model.types + 1)
-    base = np.log10((own.counts + 0.1) / spread)
-    emitted = np.log10(own.counts / np.maximum(size[own.classes], 1))
-
-    def scored(batches):
-        for batch in batches:
-            for lo, hi, tokens, starts in _tokens(batch.column("text")):
-                at = own.find(tokens)
-                known = at >= 0
-                kinds = np.where(known, own.classes[at] if len(base) else -1, -1)
-                move = model.moves[own.history(kinds, starts), np.where(known, kinds, CLASSES)]
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (
-                    known.astype(np.int64), np.where(known, base[at] if len(base) else 0.0, 0.0),
-                    np.where(known, move + (emitted[at] if len(base) else 0.0) + np.log10(1 - model.unseen), 0.0))]
-                rows, ids = (batch.column(c).slice(lo, hi - lo) for c in ("row", "id"))
-                # A text's own row gets a key of its own, so that these rows spread over the join.
-                yield pa.RecordBatch.from_arrays([
-                    rows, ids, rows, pa.array(np.zeros(hi - lo, np.int64)), pa.array(np.diff(starts)), *map(pa.array, sums)], names)
-                text = np.repeat(np.arange(hi - lo), np.diff(starts))[~known]
-                rare = np.rec.fromarrays([text, tokens[~known]])
-                rare, which, n = np.unique(rare, return_inverse=True, return_counts=True) if len(rare) else (rare, *np.zeros((2, 0), np.int64))
-                moved = np.bincount(which, move[~known], len(rare)).astype(float)
-                zero = np.zeros(len(rare))
-                yield pa.RecordBatch.from_arrays([
-                    rows.take(pa.array(rare.f0)), pa.nulls(len(rare), ids.type), pa.array(np.ascontiguousarray(rare.f1).view(np.int64)), pa.array(n),
-                    pa.array(zero.astype(np.int64)), pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(moved)], names)
-
-    names = ["row", "id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # The only read that row numbers come from: another one could number the rows anew.
-    parts = source.mapInArrow(
-        scored, f"row long, id {source.schema['id'].dataType.simpleString()}, word long, times long, n_tokens long, n_known long, base_score double, score double")
-    seen = F.col("n") / max(model.rare_tokens, 1) * (1 - model.unseen)
-    rare_score = F.when(F.col("n") > 0, F.col("score") + F.col("times") * F.log10(seen)).otherwise(F.col("times") * np.log10(model.unseen))
-    sums = parts.join(words, "word", "left").groupBy("row").agg(
-        F.max("id").alias(id_col),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / spread)).alias("base_score"),
-        F.sum(F.when(F.col("times") > 0, rare_score).otherwise(F.col("score"))).alias("score"))
-    return sums.select(
-        id_col, "n_tokens", "n_known", F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    # Written once, so that no later read can deal the texts to other blocks.
+    code_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("learned"))
+               ).write.parquet(f"{folder}/coded")
+    coded = spark.read.parquet(f"{folder}/coded")
+    model, words = fit_classes(spark, coded, folder)
+    classes = len(model.sizes)
+
+    def scored(block: pa.Table, own: pa.Table) -> pa.Table:
+        kinds, n = _of_words(block, own, "class", -1), _of_words(block, own, "n", 0)
+        codes, lengths = _only(block, "codes"), _only(block, "lengths")
+        base = np.log10((n + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
+        within = np.where(n > 0, np.log10(np.maximum(n, 1) / np.maximum(model.sizes[kinds], 1)) + np.log10(1 - model.unseen), np.log10(model.unseen))
+        of = kinds[codes]
+        move = np.where(of >= 0, model.moves[history(of, lengths, classes), of], 0.0)
+        known, base, score = (np.add.reduceat(x, np.cumsum(lengths) - lengths) for x in ((of >= 0).astype(np.int64), base[codes], move + within[codes]))
+        return pa.table({"id": block.column("ids").combine_chunks().flatten(), "n_tokens": lengths.astype(np.int64), "n_known": known,
+                         "base_score": base, "score": score})
+
+    kind = docs.select(id_col).schema[0].dataType.simpleString()
+    scores = _per_block(coded.drop("learned", "counts"), words, scored, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scores.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
+                         "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
