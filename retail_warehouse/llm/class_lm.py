@@ -7,8 +7,10 @@ words are exchanged one by one as seeds, then all words of the corpus, seeds
 included, move in rounds to the class that fits their neighbours best. The
 number of classes grows with the vocabulary.
 
-Texts are coded once into blocks of word numbers. A block then needs only the
-classes of its own words, so no task or driver ever holds the vocabulary.
+Texts are coded once into blocks of word numbers. Blocks send what stands next
+to their words to the shares of the vocabulary, and get the classes of their
+own words back, so no task or driver ever holds the whole vocabulary. Both
+travel as arrays, a row for each block and share, not for each word.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ ROUNDS = 3
 #: Text coded into one block, unless a single text is longer.
 BLOCK_BYTES = 8 << 20
 
+#: Training tokens for each share of the vocabulary, whose neighbours one task takes in.
+SHARE_TOKENS = 2_000_000
+
 #: The token that ends every text.
 END = np.uint64(0x5EED0FE4D)
 
@@ -68,31 +73,29 @@ def code_texts(docs: DataFrame) -> DataFrame:
                 learned = batch.column("learned").slice(lo, hi - lo).to_numpy(zero_copy_only=False)
                 counts = np.bincount(codes[np.repeat(learned, lengths)], minlength=len(words))
                 row = _lists(ids=pa.concat_arrays([batch.column("id").slice(lo, hi - lo)]), learned=learned, lengths=lengths,
-                             codes=codes.astype(np.int32), words=words, counts=counts)
-                yield pa.RecordBatch.from_arrays([pa.array([block]), *row.columns], ["block", *row.schema.names])
+                             words=words, counts=counts)
+                packed = pa.array([pa.compress(codes.astype(np.int32), "zstd", asbytes=True)])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), packed, *row.columns], ["block", "codes", *row.schema.names])
                 block += 1
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(coded, f"block long, ids array<{kind}>, learned array<boolean>, lengths array<int>, "
-                                  "codes array<int>, words array<long>, counts array<long>")
+    return docs.mapInArrow(coded, f"block long, codes binary, ids array<{kind}>, learned array<boolean>, "
+                                  "lengths array<int>, words array<long>, counts array<long>")
 
 
 def _only(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
-def _per_block(coded: DataFrame, words: DataFrame, run, schema: str) -> DataFrame:
-    """``run(block, its words' rows of the table words)`` for every block."""
-    own = coded.select(F.col("block").alias("home"), F.explode("words").alias("word")).join(words, "word")
-    return coded.groupBy("block").cogroup(own.groupBy("home")).applyInArrow(run, schema)
+def _codes(block: pa.Table) -> np.ndarray:
+    """The word number of every token of a block."""
+    size = 4 * int(_only(block, "lengths").sum())
+    return np.frombuffer(pa.decompress(block.column("codes")[0].as_buffer(), size, "zstd"), np.int32)
 
 
-def _of_words(block: pa.Table, own: pa.Table, name: str, missing: int) -> np.ndarray:
-    """A column of the words table, in the order of the block's words."""
-    words = _only(block, "words")
-    out = np.full(len(words), missing)
-    out[np.searchsorted(words, own.column("word").to_numpy())] = own.column(name).to_numpy()
-    return out
+def _in_order(found: pa.Table, name: str) -> np.ndarray:
+    """A property of a block's words, in their order, from the shares' answers to the block."""
+    return _only(found.sort_by("share"), name)
 
 
 def history(kinds: np.ndarray, lengths: np.ndarray, classes: int) -> np.ndarray:
@@ -147,8 +150,8 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = SEED_ROUNDS) -> np.n
     return of
 
 
-def _seed_classes(coded: DataFrame, words: DataFrame, classes: int) -> DataFrame:
-    """The most frequent words with the classes that exchange gives them."""
+def _seed_classes(coded: DataFrame, words: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent words, the classes that exchange gives them, and how often these follow each other."""
     seeds = np.sort(words.orderBy(F.desc("n"), "word").limit(SEEDS).toArrow().column("word").to_numpy())
     size = len(seeds)
 
@@ -156,12 +159,10 @@ def _seed_classes(coded: DataFrame, words: DataFrame, classes: int) -> DataFrame
         total = np.zeros(size * size, np.int64)
         for batch in batches:
             for i in range(len(batch)):
-                row = pa.Table.from_batches([batch.slice(i, 1)])
-                own = _only(row, "words")
-                near = np.minimum(np.searchsorted(seeds, own), size - 1)
-                lengths, learned = _only(row, "lengths"), _only(row, "learned")
-                at = np.where(seeds[near] == own, near, -1)[_only(row, "codes")]
-                at[~np.repeat(learned, lengths)] = -1
+                block = pa.Table.from_batches([batch.slice(i, 1)])
+                lengths = _only(block, "lengths")
+                at = _places(seeds, _only(block, "words"))[_codes(block)]
+                at[~np.repeat(_only(block, "learned"), lengths)] = -1
                 both = (at[1:] >= 0) & (at[:-1] >= 0)
                 both[np.cumsum(lengths)[:-1] - 1] = False
                 total += np.bincount(at[:-1][both] * size + at[1:][both], minlength=size * size)
@@ -172,109 +173,127 @@ def _seed_classes(coded: DataFrame, words: DataFrame, classes: int) -> DataFrame
              .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     pairs = np.zeros(size * size)
     pairs[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    of = exchange(pairs.reshape(size, size), classes)
-    return words.sparkSession.createDataFrame(pa.table({"word": seeds, "class": of.astype(np.int32)}))
+    pairs = pairs.reshape(size, size)
+    of = exchange(pairs, classes)
+    member = np.eye(classes)[of]
+    return seeds, of, np.concatenate((member.T @ pairs @ member, np.zeros((1, classes))))
 
 
-NEIGHBOURS = "word long, class int, cells array<short>, times array<int>"
+def _places(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The place of each word among the sorted seeds, -1 for the others."""
+    near = np.minimum(np.searchsorted(seeds, words), len(seeds) - 1)
+    return np.where(seeds[near] == words, near, -1)
 
 
-def _neighbours(coded: DataFrame, words: DataFrame, classes: int, by_class: bool = False) -> DataFrame:
-    """How often each class stands before and after each word (or class) in the training texts, block by block.
+def _learned(block: pa.Table, kinds: np.ndarray, classes: int) -> tuple[np.ndarray, ...]:
+    """Of each training token: its word number, its class, the class before it, and whether its text goes on.
 
-    Cells below ``classes`` count the class before, the next two a start of
-    text and a word without a class; the rest count the class after.
+    The class before is ``classes`` at the start of a text, and one more after a word without a class.
     """
-    width = 2 * classes + 2
+    lengths, learned = _only(block, "lengths"), _only(block, "learned")
+    codes, lengths = _codes(block)[np.repeat(learned, lengths)].astype(np.int64), lengths[learned]
+    of = kinds[codes].astype(np.int64)
+    ends = np.cumsum(lengths)
+    before = np.roll(np.where(of < 0, classes + 1, of), 1)
+    before[ends - lengths] = classes
+    goes_on = np.ones(len(of), bool)
+    goes_on[ends - 1] = False
+    return codes, of, before, goes_on
+
+
+def _moved(block: pa.Table, kinds: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each class, or a start of text (the last row), in a block."""
+    _, of, before, _ = _learned(block, kinds, classes)
+    both = (of >= 0) & (before <= classes)
+    return np.bincount(before[both] * classes + of[both], minlength=(classes + 1) * classes)
 
-    def run(block: pa.Table, own: pa.Table) -> pa.Table:
-        kinds = _of_words(block, own, "class", -1)
-        lengths, learned = _only(block, "lengths"), _only(block, "learned")
-        codes = _only(block, "codes")[np.repeat(learned, lengths)].astype(np.int64)
-        lengths, of = lengths[learned], kinds[codes]
-        keys = of if by_class else codes
-        before = np.concatenate(([classes], np.where(of < 0, classes + 1, of)[:-1])) if len(of) else of
-        starts = np.cumsum(lengths) - lengths
-        before[starts] = classes
-        inner = of[1:] >= 0
-        inner[starts[1:] - 1] = False
-        cells, times = np.unique(np.concatenate((keys * width + before, keys[:-1][inner] * width + classes + 2 + of[1:][inner])),
-                                 return_counts=True)
-        key, at = np.unique(cells // width, return_index=True)
-        offsets = pa.array(np.append(at, len(cells)).astype(np.int32))
-        return pa.table({
-            "word": key if by_class else _only(block, "words")[key], "class": (key if by_class else kinds[key]).astype(np.int32),
-            "cells": pa.ListArray.from_arrays(offsets, pa.array((cells % width).astype(np.int16))),
-            "times": pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))})
-
-    return _per_block(coded, words, run, NEIGHBOURS)
-
-
-def _counts(batch: pa.RecordBatch, rows: np.ndarray, size: int, width: int) -> np.ndarray:
-    """The neighbour counts of a batch, summed into the given rows of a matrix."""
-    lists = batch.column("cells")
-    cell = np.repeat(rows, lists.value_lengths().to_numpy()) * width + lists.flatten().to_numpy()
-    return np.bincount(cell, batch.column("times").flatten().to_numpy(), size * width).reshape(size, width)
-
-
-def _moves(neighbours: DataFrame, classes: int) -> np.ndarray:
-    """How often each class follows each class, or a start of text (the last row)."""
-    width = 2 * classes + 2
 
+NEIGHBOURS = "block long, share int, words array<long>, sizes array<int>, cells array<short>, times array<int>, moves array<long>"
+
+
+def _neighbours(block: pa.Table, kinds: np.ndarray, classes: int, shares: int) -> pa.Table:
+    """For each share of the vocabulary, how often each class stands before and after the block's words in it.
+
+    Cells are the class before, as ``_learned`` gives it, then the class
+    after. One more row, of share -1, counts the classes' moves.
+    """
+    words, width = _only(block, "words"), 2 * classes + 2
+    codes, of, before, goes_on = _learned(block, kinds, classes)
+    after = np.flatnonzero(goes_on)
+    after = after[of[after + 1] >= 0]
+    cells, times = np.unique(np.concatenate((codes * width + before, codes[after] * width + classes + 2 + of[after + 1])), return_counts=True)
+    sizes = np.bincount(cells // width, minlength=len(words))
+    # Words are hashes in ascending order, so equal ranges of hashes are shares of equal size.
+    share, at = np.unique((((words >> 32) + (1 << 31)) * shares) >> 32, return_index=True)
+    edges = np.concatenate((at, [len(words)] * 2))  # the last row has no words
+    cell_edges = np.concatenate(([0], np.cumsum(sizes)))[edges]
+    moves = _moved(block, kinds, classes)
+
+    def lists(edges, values, kind):
+        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values.astype(kind)))
+
+    return pa.table({
+        "block": np.full(len(share) + 1, block.column("block")[0].as_py()), "share": np.append(share, -1).astype(np.int32),
+        "words": lists(edges, words, np.int64), "sizes": lists(edges, sizes, np.int32),
+        "cells": lists(cell_edges, cells % width, np.int16), "times": lists(cell_edges, times, np.int32),
+        "moves": lists([0] * (len(share) + 1) + [len(moves)], moves, np.int64)})
+
+
+def _summed_moves(moves: DataFrame, classes: int) -> np.ndarray:
     def run(batches):
-        total = np.zeros((classes, width))
+        total = np.zeros((classes + 1) * classes, np.int64)
         for batch in batches:
-            batch = batch.filter(pc.greater_equal(batch.column("class"), 0))
-            total += _counts(batch, batch.column("class").to_numpy().astype(np.int64), classes, width)
-        moved = total[:, :classes + 1].T.ravel()
-        cells = np.flatnonzero(moved)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(moved[cells].astype(np.int64))], ["cell", "n"])
+            total += batch.column("moves").flatten().to_numpy().reshape(-1, len(total)).sum(0)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
-    found = neighbours.select("class", "cells", "times").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = moves.select("moves").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros((classes + 1) * classes)
     out[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     return out.reshape(classes + 1, classes)
 
 
-def _exchanged(neighbours: DataFrame, moves: np.ndarray, types: int) -> DataFrame:
-    """(word, class, n): every word in the class that its neighbours make likeliest, and its training count.
+def _exchanged(neighbours: DataFrame, moves: np.ndarray, shares: int) -> DataFrame:
+    """Answers to all blocks: the class that suits each word's neighbours best, and its training count.
 
     With all other words left in place, moving a word changes the corpus
     likelihood by its neighbour counts times the classes' mutual information.
+    A word without training tokens has class -1.
     """
     classes = moves.shape[1]
     width = 2 * classes + 2
     table = moves + 0.1 * np.outer(moves.sum(1) + 1, moves.sum(0) + 1) / (moves.sum() + 1) + 1e-3
     mutual = np.log(table * table.sum() / np.outer(table.sum(1), table.sum(0)))
-    # Rows as the cells of a word: classes before, start, no class, classes after; the last column counts the word.
     weights = np.concatenate((mutual, np.zeros((1, classes)), mutual[:classes].T))
-    weights = np.column_stack((weights, np.arange(width) < classes + 2))
 
     def run(batches):
-        words, sums = np.zeros(0, np.int64), np.zeros((0, classes + 1))
-        for batch in batches:
-            for lo in range(0, len(batch), 4096):
-                part = batch.slice(lo, 4096)
-                own, row = np.unique(part.column("word").to_numpy(), return_inverse=True)
-                score = _counts(part, row, len(own), width) @ weights
-                both = np.union1d(words, own)
-                if len(both) > len(words):
-                    grown = np.zeros((len(both), classes + 1))
-                    grown[np.searchsorted(both, words)] = sums
-                    words, sums = both, grown
-                sums[np.searchsorted(words, own)] += score
+        batches = list(batches)
+        if not batches:
+            return
+        asked = pa.Table.from_batches(batches)
+        words, row = np.unique(_only(asked, "words"), return_inverse=True)
+        owner = np.repeat(row, _only(asked, "sizes"))
+        order = np.argsort(owner, kind="stable")
+        owner, cells, times = owner[order], _only(asked, "cells")[order], _only(asked, "times")[order]
+        kinds, n = np.zeros(len(words), np.int16), np.zeros(len(words), np.int64)
+        for lo in range(0, len(words), 4096):
+            hi = min(lo + 4096, len(words))
+            a, b = np.searchsorted(owner, [lo, hi])
+            counts = np.bincount((owner[a:b] - lo) * width + cells[a:b], times[a:b], (hi - lo) * width).reshape(-1, width)
+            kinds[lo:hi], n[lo:hi] = (counts @ weights).argmax(1), counts[:, :classes + 2].sum(1)
+        kinds[n == 0] = -1
+        edges = pa.array(np.concatenate(([0], np.cumsum(pc.list_value_length(asked.column("words")).to_numpy()))).astype(np.int32))
         yield pa.RecordBatch.from_arrays([
-            pa.array(words), pa.array(sums[:, :classes].argmax(1).astype(np.int32)),
-            pa.array(np.rint(sums[:, classes]).astype(np.int64))], ["word", "class", "n"])
+            *(asked.column(c).combine_chunks() for c in ("block", "share")),
+            *(pa.ListArray.from_arrays(edges, pa.array(x[row])) for x in (kinds, n))], ["block", "share", "kinds", "n"])
 
-    shares = max(1, math.ceil(types / 20_000))
-    spread = neighbours.select("word", "cells", "times").repartition(max(shares, 8), "word")
-    return spread.mapInArrow(run, "word long, class int, n long")
+    asked = neighbours.where("share >= 0").select("block", "share", "words", "sizes", "cells", "times")
+    return asked.repartition(shares, "share").mapInArrow(run, "block long, share int, kinds array<short>, n array<long>")
 
 
 @dataclass
 class ClassModel:
-    """What scoring needs besides the table of words with their classes and counts."""
+    """What scoring needs besides the classes and counts of each block's words."""
 
     moves: np.ndarray  # log10 probability of each class after each class and, last, at the start of a text
     sizes: np.ndarray  # training tokens of each class
@@ -283,28 +302,46 @@ class ClassModel:
     unseen: float  # probability set aside for words never seen in training
 
 
+def _with_classes(coded: DataFrame, answers: DataFrame, run, schema: str) -> DataFrame:
+    """``run(block, the answers to it)`` for every block."""
+    return coded.groupBy("block").cogroup(answers.withColumnRenamed("block", "home").groupBy("home")).applyInArrow(run, schema)
+
+
 def fit_classes(spark: SparkSession, coded: DataFrame, folder: str) -> tuple[ClassModel, DataFrame]:
-    """Learn the model from coded texts; also returns (word, class, n) of all training words."""
+    """Learn the model from coded texts; also returns the classes and counts of each block's words."""
     counted = coded.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     counted.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     total, types, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    classes = class_count(types)
-    if types:
-        words = _seed_classes(coded, words, classes)
-        for turn in range(ROUNDS):
-            _neighbours(coded, words.select("word", "class"), classes).write.parquet(f"{folder}/neighbours-{turn}")
-            near = spark.read.parquet(f"{folder}/neighbours-{turn}")
-            _exchanged(near, _moves(near, classes), types).write.parquet(f"{folder}/classes-{turn}")
-            words = spark.read.parquet(f"{folder}/classes-{turn}")
-        table = _moves(_neighbours(coded, words.select("word", "class"), classes, by_class=True), classes)
-    else:
-        words, table = words.select("word", F.lit(0).alias("class"), "n"), np.zeros((classes + 1, classes))
+    classes, shares = class_count(types), max(8, math.ceil(total / SHARE_TOKENS))
+    seeds, of, moves = _seed_classes(coded, words, classes) if types else (np.zeros(1, np.int64), np.array([-1]), np.zeros((classes + 1, classes)))
+    texts = coded.select("block", "codes", "learned", "lengths", "words")
+
+    def from_seeds(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                block = pa.Table.from_batches([batch.slice(i, 1)])
+                at = _places(seeds, _only(block, "words"))
+                yield from _neighbours(block, np.where(at >= 0, of[at], -1), classes, shares).to_batches()
+
+    _exchanged(texts.mapInArrow(from_seeds, NEIGHBOURS), moves, shares).write.parquet(f"{folder}/classes-0")
+    for turn in range(1, ROUNDS):
+        _with_classes(texts, spark.read.parquet(f"{folder}/classes-{turn - 1}").drop("n"),
+                      lambda block, found: _neighbours(block, _in_order(found, "kinds"), classes, shares), NEIGHBOURS
+                      ).write.parquet(f"{folder}/neighbours-{turn}")
+        near = spark.read.parquet(f"{folder}/neighbours-{turn}")
+        _exchanged(near, _summed_moves(near.where("share < 0"), classes), shares).write.parquet(f"{folder}/classes-{turn}")
+    answers = spark.read.parquet(f"{folder}/classes-{ROUNDS - 1}")
+
+    def moved(block: pa.Table, found: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_lists(moves=_moved(block, _in_order(found, "kinds"), classes))])
+
+    table = _summed_moves(_with_classes(texts.drop("words"), answers.drop("n"), moved, "moves array<long>"), classes)
     sizes = table.sum(0)
     usual = (sizes + 1) / (sizes.sum() + classes)
     table = (table + 5 * usual) / (table.sum(1, keepdims=True) + 5)
     # Words seen once tell how often the next token is a new word.
-    return ClassModel(np.log10(table), sizes, total, types, (once + 1) / (total + 2)), words
+    return ClassModel(np.log10(table), sizes, total, types, (once + 1) / (total + 2)), answers
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -322,12 +359,12 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
     code_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("learned"))
                ).write.parquet(f"{folder}/coded")
     coded = spark.read.parquet(f"{folder}/coded")
-    model, words = fit_classes(spark, coded, folder)
+    model, answers = fit_classes(spark, coded, folder)
     classes = len(model.sizes)
 
-    def scored(block: pa.Table, own: pa.Table) -> pa.Table:
-        kinds, n = _of_words(block, own, "class", -1), _of_words(block, own, "n", 0)
-        codes, lengths = _only(block, "codes"), _only(block, "lengths")
+    def scored(block: pa.Table, found: pa.Table) -> pa.Table:
+        kinds, n = _in_order(found, "kinds"), _in_order(found, "n")
+        codes, lengths = _codes(block), _only(block, "lengths")
         base = np.log10((n + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
         within = np.where(n > 0, np.log10(np.maximum(n, 1) / np.maximum(model.sizes[kinds], 1)) + np.log10(1 - model.unseen), np.log10(model.unseen))
         of = kinds[codes]
@@ -337,7 +374,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
                          "base_score": base, "score": score})
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    scores = _per_block(coded.drop("learned", "counts"), words, scored, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    scores = _with_classes(coded.drop("learned", "counts", "words"), answers, scored, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scores.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
                          "base_score", "score")
 

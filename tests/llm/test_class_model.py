@@ -28,7 +28,16 @@ def fitted(spark, texts, monkeypatch, tmp_path):
     monkeypatch.setattr(class_lm, "BLOCK_BYTES", 2000)
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
     class_lm.code_texts(docs.withColumn("learned", F.col("id") != len(texts) - 1)).write.parquet(f"{tmp_path}/coded")
-    return class_lm.fit_classes(spark, spark.read.parquet(f"{tmp_path}/coded"), str(tmp_path))
+    coded = spark.read.parquet(f"{tmp_path}/coded")
+    model, answers = class_lm.fit_classes(spark, coded, str(tmp_path))
+    of_block, words = {r["block"]: r["words"] for r in coded.collect()}, {}
+    for block, own in of_block.items():
+        found = answers.where(F.col("block") == block).orderBy("share").collect()
+        kinds, n = ([x for r in found for x in r[c]] for c in ("kinds", "n"))
+        assert len(kinds) == len(n) == len(own)
+        for word, *entry in zip(own, kinds, n):
+            assert words.setdefault(word, entry) == entry  # all blocks are told the same
+    return model, {w: {"class": kind, "n": n} for w, (kind, n) in words.items() if n}
 
 
 def _hash(word):
@@ -44,8 +53,7 @@ def _tokens(text):
 
 
 def test_every_word_has_a_class_and_its_count(fitted, texts):
-    model, words = fitted
-    rows = {r["word"]: r for r in words.collect()}
+    model, rows = fitted
     counts = Counter(w for t in texts[:-1] for w in _tokens(t))
     assert {w: r["n"] for w, r in rows.items()} == counts and len(counts) > 20 * 3
     assert len(model.sizes) == class_lm.class_count(len(counts)) and all(0 <= r["class"] < len(model.sizes) for r in rows.values())
@@ -66,8 +74,8 @@ def test_every_word_has_a_class_and_its_count(fitted, texts):
 
 
 def test_words_used_alike_share_classes(fitted):
-    _, words = fitted
-    kinds = {r["word"]: r["class"] for r in words.collect()}
+    _, rows = fitted
+    kinds = {w: r["class"] for w, r in rows.items()}
     of = {kind: Counter(kinds[_hash(f"{kind}{i}")] for i in range(40) if _hash(f"{kind}{i}") in kinds) for kind in "svo"}
     for kind, classes in of.items():
         others = Counter()
@@ -78,11 +86,9 @@ def test_words_used_alike_share_classes(fitted):
 
 
 def test_scores_are_products_of_class_and_word_probabilities(spark, texts, fitted, monkeypatch):
-    model, words = fitted
-    monkeypatch.setattr(class_lm, "fit_classes", lambda *_: fitted)
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r["doc_id"]: r["score"] for r in class_lm.score_texts(spark, docs, F.lit(True)).collect()}
-    rows = {r["word"]: r for r in words.collect()}
+    model, rows = fitted
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in class_lm.score_texts(spark, docs, F.col("doc_id") != len(texts) - 1).collect()}
     for i, text in enumerate(texts):
         want, before = 0.0, len(model.sizes)
         for w in _tokens(text):
