@@ -38,7 +38,7 @@ ROUNDS = 3
 BLOCK_BYTES = 8 << 20
 
 #: Training tokens for each share of the vocabulary, whose neighbours one task takes in.
-SHARE_TOKENS = 2_000_000
+SHARE_TOKENS = 1_000_000
 
 #: The token that ends every text.
 END = np.uint64(0x5EED0FE4D)
@@ -326,11 +326,15 @@ def fit_classes(spark: SparkSession, coded: DataFrame, folder: str) -> tuple[Cla
 
     _exchanged(texts.mapInArrow(from_seeds, NEIGHBOURS), moves, shares).write.parquet(f"{folder}/classes-0")
     for turn in range(1, ROUNDS):
+        asked = new_run_dir(spark, "class-lm-neighbours")
         _with_classes(texts, spark.read.parquet(f"{folder}/classes-{turn - 1}").drop("n"),
                       lambda block, found: _neighbours(block, _in_order(found, "kinds"), classes, shares), NEIGHBOURS
-                      ).write.parquet(f"{folder}/neighbours-{turn}")
-        near = spark.read.parquet(f"{folder}/neighbours-{turn}")
+                      ).write.option("compression", "zstd").parquet(asked)
+        near = spark.read.parquet(asked)
         _exchanged(near, _summed_moves(near.where("share < 0"), classes), shares).write.parquet(f"{folder}/classes-{turn}")
+        # The classes are stored; the larger table they came from, made just above, is not read again.
+        made = spark._jvm.org.apache.hadoop.fs.Path(asked)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
     answers = spark.read.parquet(f"{folder}/classes-{ROUNDS - 1}")
 
     def moved(block: pa.Table, found: pa.Table) -> pa.Table:
