@@ -7,35 +7,29 @@ replayed by the stream with the same files and adds only what is missing.
 The stream's checkpoint records consumed files, so a restart never reads
 them again.
 
-``stream_hourly_revenue`` keeps, per document key, the copy chosen so far
-in the state store (``applyInPandasWithState``) and emits revenue deltas
-when a better copy arrives; the deltas go to an exactly-once file sink and
-the running totals are their sums. Nothing uses a watermark, so a late file
-is never dropped.
+``stream_hourly_revenue`` keeps the copies met so far of each document and
+adds a revenue delta per batch, also when a better copy arrives. Copies,
+deltas and the batch's number become current in one commit, so a replayed
+batch counts once; the running totals are the sums of the deltas. Nothing
+uses a watermark, so a late file is never dropped.
 """
 
 from __future__ import annotations
 
-import sys
 import uuid
-from decimal import Decimal
 from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retail_warehouse.functions import columns as C
 from retail_warehouse.operators import warehouse as W
 from retail_warehouse.plans import load as LD
 from retail_warehouse.plans.build import ALL_TABLES, read_table
+from retail_warehouse.plans.store import WarehouseStore, only
 from retail_warehouse.sources import documents as D
 from retail_warehouse.sources.landing import spread_over_cores
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LANDING_SCHEMA = (
     "file_id bigint, shop_code string, path string, file_name string, modified_at timestamp_ntz, "
     "length bigint, content binary"
@@ -145,79 +139,68 @@ def stored_table_counts(spark: SparkSession, store: str, work: str) -> DataFrame
 
 # ---------------------------------------------------------------- running revenue
 
-DELTA_SCHEMA = "vendor_id bigint, doc_hour timestamp_ntz, documents bigint, revenue decimal(18,2)"
-CHOICE_STATE = "rank int, arrived bigint, file_id bigint, vendor_id bigint, doc_hour bigint, amount string"
-
-
-def _micros(ts) -> F.Column:
-    """Microseconds of a zoneless time since 1970-01-01 00:00, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+#: What decides between copies of one document; the least is preferred.
+COPY_ORDER = ("rank", "modified_at", "file_id")
 
 
 def document_amounts(landing: DataFrame) -> DataFrame:
     """Each parsed copy with its key, preference, vendor, sale hour and total."""
-    docs = W.documents(D.parse_landing_files(landing)).withColumn(
-        "amount", F.coalesce(F.col("receipt.value_sum"), F.col("invoice.value_sum_gross"))
-    )
-    return docs.select(
+    return W.documents(D.parse_landing_files(landing)).select(
         *W.DOC_KEY,
         W._format_rank(F.col("format")).alias("rank"),
-        _micros(F.col("modified_at")).alias("arrived"),
-        "file_id",
+        "modified_at", "file_id",
         W._vendor_id(),
-        _micros(C.truncate_time("hour", "doc_ts")).alias("doc_hour"),
-        F.col("amount").cast("string").alias("amount"),
+        C.truncate_time("hour", "doc_ts").alias("doc_hour"),
+        F.coalesce(F.col("receipt.value_sum"), F.col("invoice.value_sum_gross")).alias("amount"),
     )
 
 
-def _choose_and_emit(key, pdfs, state):
-    """Keep the preferred copy of one document; emit -old/+new when it changes."""
-    best = None
-    if state.exists:
-        best = tuple(state.get)
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False):
-            cand = (int(r.rank), int(r.arrived), int(r.file_id),
-                    None if pd.isna(r.vendor_id) else int(r.vendor_id),
-                    None if pd.isna(r.doc_hour) else int(r.doc_hour),
-                    None if r.amount is None or (isinstance(r.amount, float) and pd.isna(r.amount)) else str(r.amount))
-            if best is None or cand[:3] < best[:3]:
-                previous, best = best, cand
-                rows = []
-                for sign, c in ((-1, previous), (1, best)):
-                    if c is None or c[3] is None or c[4] is None:
-                        continue
-                    rows.append({
-                        "vendor_id": c[3],
-                        "doc_hour": pd.Timestamp(c[4], unit="us"),
-                        "documents": sign,
-                        "revenue": Decimal(0) if c[5] is None else sign * Decimal(c[5]),
-                    })
-                if rows:
-                    yield pd.DataFrame(rows, columns=["vendor_id", "doc_hour", "documents", "revenue"])
-    if best is not None:
-        state.update(best)
+def add_revenue(store: WarehouseStore, files: DataFrame, batch_id: int) -> None:
+    """Add what one batch of landed files changes in the running totals, once.
+
+    A document counts with its best copy so far: the batch takes back what
+    its documents counted before and adds what they count now.
+    """
+    batches = store.read("batches")
+    if batches is not None and not batches.where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    arrived = store.stage(W.choose_copies(document_amounts(files), COPY_ORDER).drop("copies"))
+    now, signed = arrived, []
+    known = store.read("copies")
+    if known is not None:
+        before = store.stage(W.choose_copies(only(known.select(*arrived.columns), arrived, W.DOC_KEY), COPY_ORDER).drop("copies"))
+        now = W.choose_copies(before.unionByName(arrived), COPY_ORDER).drop("copies")
+        signed = [before.withColumn("sign", F.lit(-1))]
+    counted = reduce(DataFrame.unionByName, signed, now.withColumn("sign", F.lit(1)))
+    deltas = counted.where("vendor_id IS NOT NULL AND doc_hour IS NOT NULL").groupBy("vendor_id", "doc_hour").agg(
+        F.sum("sign").cast("bigint").alias("documents"),
+        F.coalesce(F.sum(F.col("sign") * F.col("amount")), F.lit(0)).cast(C.MONEY).alias("revenue"))
+    store.commit({
+        "copies": arrived,
+        "deltas": deltas.where("documents != 0 OR revenue != 0"),
+        "batches": store.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")),
+    })
 
 
 def stream_hourly_revenue(spark: SparkSession, landing_folder: str, deltas: str, checkpoint: str,
                           files_per_batch: int | None = None) -> None:
     """Bring the revenue deltas up to date with every file in the landing folder."""
-    amounts = document_amounts(landing_stream(spark, landing_folder, files_per_batch))
-    deltas_stream = amounts.groupBy(*W.DOC_KEY).applyInPandasWithState(
-        _choose_and_emit, DELTA_SCHEMA, CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    store = WarehouseStore(spark, deltas)
     q = (
-        deltas_stream.writeStream.format("parquet")
+        landing_stream(spark, landing_folder, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: add_revenue(store, spread_over_cores(batch), batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(deltas)
+        .start()
     )
     q.awaitTermination()
 
 
 def hourly_revenue(spark: SparkSession, deltas: str) -> DataFrame:
     """Running revenue per (vendor, sale hour): the sum of all deltas so far."""
-    d = spark.read.parquet(deltas)
+    d = WarehouseStore(spark, deltas).read("deltas")
+    if d is None:
+        d = spark.createDataFrame([], "vendor_id bigint, doc_hour timestamp_ntz, documents bigint, revenue decimal(18,2)")
     return d.groupBy("vendor_id", "doc_hour").agg(
         F.sum("documents").cast("bigint").alias("documents"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
